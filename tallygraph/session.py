@@ -2,12 +2,15 @@
 
 Jobs that cut lineage, keep streaming checkpoints or write intermediate tables
 put them under the folder the cluster names in ``spark.checkpoint.dir``.  The
-folder must be on storage every executor can reach; a job refuses to run
-without it rather than falling back to a machine-local path.
+folder must be on storage every executor can reach; on a cluster a job
+refuses to run without it rather than falling back to a machine-local path.
+Only a local-mode session, whose executors share one machine, gets a
+temporary folder of its own when none is set.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +34,11 @@ def work_dir(spark: SparkSession) -> str:
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir() or d
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is reachable by all of its executor threads.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallygraph-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage"
