@@ -120,7 +120,9 @@ def word_count_normalized(
 
 # ------------------------------------------------------------ frequency rank
 
-RANK_ORDER = (F.desc("cnt"), F.asc("word"))
+def rank_order():
+    """Count descending, then word ascending by code point."""
+    return [F.desc("cnt"), F.asc("word")]
 
 
 def word_frequency_table(lines: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def word_frequency_table(lines: DataFrame) -> DataFrame:
 
 
 def _write_ranking(spark: SparkSession, counts: DataFrame, out: str, mode: str, inputs: list[str]) -> DataFrame:
-    sinks.write_sorted_file(counts, out, RANK_ORDER, mode, input_paths=inputs)
+    sinks.write_sorted_file(counts, out, rank_order(), mode, input_paths=inputs)
     return sinks.split_first_tab(sinks.read_records(spark, out), "cnt", "word")
 
 
@@ -240,7 +242,7 @@ def top_words_per_collection(spark: SparkSession, base: str, k: int = 20) -> Dat
     """collection, rank, word, cnt: the ``k`` most frequent tokens of each collection."""
     lines = corpus_lines(spark, base, ("line", "collection")).where(F.col("collection").isNotNull())
     counts = count_tokens(lines, _ranking_tokens, keep=["collection"])
-    top = top_k_per_group(counts, ["collection"], list(RANK_ORDER), k, spread=F.col("word"))
+    top = top_k_per_group(counts, ["collection"], rank_order(), k, spread=F.col("word"))
     return top.select("collection", F.col("rank").cast("int"), "word", "cnt")
 
 
@@ -319,7 +321,7 @@ def write_sorted_ranking(spark: SparkSession, base: str, out: str | None = None)
     """line_no, record: the frequency ranking as one ordered file, numbered by position."""
     out = out or run_folder(spark, "write_sorted_ranking")
     counts = word_frequency_table(corpus_lines(spark, base))
-    sinks.write_sorted_file(counts, out, RANK_ORDER, sinks.OVERWRITE, input_paths=[table_path(base, "doc_lines")])
+    sinks.write_sorted_file(counts, out, rank_order(), sinks.OVERWRITE, input_paths=[table_path(base, "doc_lines")])
     return sinks.numbered_lines(spark, out).select("line_no", F.col("value").alias("record"))
 
 
@@ -329,3 +331,90 @@ def tally_file_round_trip(spark: SparkSession, base: str, out: str | None = None
     write_int_tally_file(word_count_table(spark, base), out)
     return read_int_tally_file(spark, out)
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views under their names.
+# They restate each result independently of Spark and are compared with the
+# jobs in the tests.  DuckDB lower-cases with simple case mappings, so the
+# two full mappings the jobs rely on are spelled out: capital dotted I becomes
+# 'i' plus a combining dot, and a capital sigma ending a word becomes 'ς'.
+
+def sql_lower(x: str) -> str:
+    """DuckDB expression lower-casing ``x`` like Java's locale-free full mapping."""
+    return (
+        "lower(regexp_replace(replace(" + x + ", 'İ', 'i' || chr(775)), "
+        "'(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))"
+    )
+
+
+CORPUS_CTES = (
+    "lines AS (SELECT DISTINCT line_id, path, line, collection, written_at, arrived_at "
+    "FROM doc_lines WHERE line IS NOT NULL), "
+    "ws AS (SELECT line_id, path, collection, "
+    "unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM lines), "
+    "sp AS (SELECT line_id, path, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' "
+    "THEN []::VARCHAR[] ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM lines), "
+    "dl AS (SELECT line_id, path, collection, written_at, " + sql_lower("t") + " AS word FROM "
+    "(SELECT line_id, path, collection, written_at, "
+    "unnest(regexp_extract_all(line, '[^ ,.\":\\t\\n]+')) AS t FROM lines))"
+)
+
+WORD_COUNT_SQL = "WITH " + CORPUS_CTES + " SELECT word, count(*) AS cnt FROM ws GROUP BY word"
+WORD_COUNT_SPACE_SPLIT_SQL = "WITH " + CORPUS_CTES + " SELECT word, count(*) AS cnt FROM sp GROUP BY word"
+DISTINCT_WORDS_SQL = "WITH " + CORPUS_CTES + " SELECT DISTINCT word FROM sp"
+LINE_WORD_TOTALS_SQL = (
+    "WITH " + CORPUS_CTES + " SELECT (SELECT count(*) FROM lines) AS n_lines, "
+    "(SELECT count(*) FROM sp) AS n_words"
+)
+FILE_LINE_WORD_TOTALS_SQL = (
+    "WITH " + CORPUS_CTES + ", nl AS (SELECT path, count(*) AS n_lines FROM lines GROUP BY path), "
+    "nw AS (SELECT path, count(*) AS n_words FROM sp GROUP BY path) "
+    "SELECT nl.path, nl.n_lines, coalesce(nw.n_words, 0) AS n_words FROM nl LEFT JOIN nw USING (path)"
+)
+PER_FILE_WORD_COUNTS_SQL = (
+    "WITH " + CORPUS_CTES + " SELECT path, word, count(*) AS cnt FROM ws GROUP BY path, word"
+)
+WORD_FREQUENCY_SQL = (
+    "WITH " + CORPUS_CTES + " SELECT count(*) AS cnt, word FROM dl GROUP BY word ORDER BY cnt DESC, word"
+)
+WORD_FREQUENCY_MULTI_INPUT_SQL = (
+    "WITH " + CORPUS_CTES + " SELECT count(*) AS cnt, word FROM ("
+    "SELECT word FROM dl WHERE collection = 'forum' UNION ALL "
+    "SELECT word FROM dl WHERE collection IN ('forum', 'news')) GROUP BY word ORDER BY cnt DESC, word"
+)
+DOCUMENT_FREQUENCY_SQL = (
+    "WITH " + CORPUS_CTES + " SELECT word, count(DISTINCT path) AS n_files FROM dl GROUP BY word"
+)
+WORD_INVERTED_INDEX_SQL = (
+    "WITH " + CORPUS_CTES + " SELECT word, list_sort(list(DISTINCT path)) AS paths FROM dl GROUP BY word"
+)
+TOP_WORDS_PER_COLLECTION_SQL = (
+    "WITH " + CORPUS_CTES + ", c AS (SELECT collection, word, count(*) AS cnt FROM dl "
+    "WHERE collection IS NOT NULL GROUP BY collection, word), "
+    "r AS (SELECT collection, CAST(row_number() OVER (PARTITION BY collection ORDER BY cnt DESC, word) AS INTEGER) "
+    "AS rank, word, cnt FROM c) SELECT collection, rank, word, cnt FROM r WHERE rank <= 20"
+)
+DAILY_WORD_COUNTS_SQL = (
+    "WITH " + CORPUS_CTES + " SELECT strftime(timezone('UTC', written_at), '%Y-%m-%d') AS day, word, "
+    "count(*) AS cnt FROM dl GROUP BY day, word"
+)
+BIGRAM_COUNT_SQL = (
+    "WITH " + CORPUS_CTES + ", w AS (SELECT regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS w FROM lines), "
+    "p AS (SELECT unnest(list_zip(w[:len(w) - 1], w[2:])) AS p FROM w WHERE len(w) >= 2) "
+    "SELECT p[1] AS first, p[2] AS second, count(*) AS cnt FROM p GROUP BY 1, 2"
+)
+SHARED_VOCABULARY_SQL = (
+    "WITH " + CORPUS_CTES + ", v AS (SELECT DISTINCT collection, word FROM ws WHERE collection IS NOT NULL) "
+    "SELECT a.collection AS collection_a, b.collection AS collection_b, count(*) AS n_shared "
+    "FROM v a JOIN v b ON a.word = b.word AND a.collection < b.collection GROUP BY 1, 2"
+)
+WRITE_KEY_VALUE_SQL = (
+    "WITH " + CORPUS_CTES + " SELECT word || chr(9) || CAST(count(*) AS VARCHAR) AS record FROM ws GROUP BY word"
+)
+WRITE_SORTED_RANKING_SQL = (
+    "WITH " + CORPUS_CTES + ", c AS (SELECT count(*) AS cnt, word FROM dl GROUP BY word) "
+    "SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS BIGINT) AS line_no, "
+    "CAST(cnt AS VARCHAR) || chr(9) || word AS record FROM c"
+)
+TALLY_FILE_ROUND_TRIP_SQL = WORD_COUNT_SQL

@@ -19,6 +19,7 @@ from tallygraph.functions.text import (
     whitespace_words,
 )
 from tallygraph.operators.counting import count_tokens, line_and_field_totals
+from tallygraph.plans.corpus import sql_lower
 from tallygraph.session import table_path
 
 
@@ -54,3 +55,28 @@ def document_line_word_totals(spark: SparkSession, base: str) -> DataFrame:
     """n_lines, n_words (single-space fields) over all document lines."""
     return line_and_field_totals(_lines(spark, base), space_fields("line"))
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over ``documents`` registered as a view, compared with the
+# jobs in the tests.
+
+DOCUMENT_CTES = (
+    "raw AS (SELECT doc_id, lang, string_split_regex(text, '\\r\\n|\\r|\\n') AS a FROM documents "
+    "WHERE text IS NOT NULL), "
+    "dlines AS (SELECT doc_id, lang, unnest(CASE WHEN a[-1] = '' THEN a[1:len(a) - 1] ELSE a END) AS line FROM raw)"
+)
+DOCUMENT_WORD_COUNT_SQL = (
+    "WITH " + DOCUMENT_CTES + " SELECT word, count(*) AS cnt FROM "
+    "(SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM dlines) GROUP BY word"
+)
+DOCUMENT_LINE_WORD_TOTALS_SQL = (
+    "WITH " + DOCUMENT_CTES + ", sp AS (SELECT unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' "
+    "THEN []::VARCHAR[] ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM dlines) "
+    "SELECT (SELECT count(*) FROM dlines) AS n_lines, (SELECT count(*) FROM sp) AS n_words"
+)
+DOCUMENT_WORD_FREQUENCY_BY_LANG_SQL = (
+    "WITH " + DOCUMENT_CTES + " SELECT lang, word, count(*) AS cnt FROM (SELECT lang, " + sql_lower("t")
+    + " AS word FROM (SELECT lang, unnest(regexp_extract_all(line, '[^ ,.\":\\t\\n]+')) AS t FROM dlines)) "
+    "GROUP BY lang, word ORDER BY lang NULLS FIRST, cnt DESC, word"
+)

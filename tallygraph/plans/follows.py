@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.operators.changes import apply_changes
-from tallygraph.plans.friends import common_neighbors_table, mutual_counts_table, raw_edges
+from tallygraph.plans.friends import (
+    ADJACENCY_CTES,
+    common_neighbors_table,
+    mutual_counts_table,
+    raw_edges,
+)
 from tallygraph.session import run_folder
 from tallygraph.sources import versioned
 from tallygraph.sources.adjacency import simple_edges
@@ -110,3 +115,26 @@ def link_prediction(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
         "person", "candidate", F.col("n_common").cast("bigint"), "jaccard",
         vector_to_array("probability")[1].alias("score"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views, compared with the
+# jobs in the tests.
+
+CURRENT_GRAPH_CTES = (
+    ADJACENCY_CTES + ", "
+    "base_edges AS (SELECT person, friend FROM sets WHERE person <> ''), "
+    "ev AS (SELECT DISTINCT change_id, person, friend, op, changed_at FROM follow_changes "
+    "WHERE person <> friend AND person <> '' AND friend <> ''), "
+    "last AS (SELECT person, friend, op FROM (SELECT *, row_number() OVER (PARTITION BY person, friend "
+    "ORDER BY changed_at DESC, change_id DESC) AS rn FROM ev) WHERE rn = 1), "
+    "cur AS (SELECT person, friend FROM base_edges b WHERE NOT EXISTS (SELECT 1 FROM last l "
+    "WHERE l.person = b.person AND l.friend = b.friend) UNION ALL "
+    "SELECT person, friend FROM last WHERE op = 'add')"
+)
+APPLY_FOLLOW_CHANGES_SQL = "WITH " + CURRENT_GRAPH_CTES + " SELECT person, friend FROM cur"
+COMMON_NEIGHBORS_CURRENT_SQL = (
+    "WITH " + CURRENT_GRAPH_CTES + " SELECT a.person AS person_a, b.person AS person_b, "
+    "list_sort(list(a.friend)) AS friends FROM cur a JOIN cur b ON a.friend = b.friend "
+    "AND a.person < b.person GROUP BY 1, 2"
+)

@@ -256,3 +256,90 @@ def hops_to_popular(spark: SparkSession, base: str, target: str = POPULAR_ACCOUN
 def label_propagation_communities(spark: SparkSession, base: str, rounds: int = 5) -> DataFrame:
     """vertex, community from majority-label propagation."""
     return graph.label_propagation(friend_sets(spark, base), rounds)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views under their names,
+# compared with the jobs in the tests.  Ids order by code point in both.
+
+ADJACENCY_CTES = (
+    "fl AS (SELECT DISTINCT list_id, source, line_no, line FROM friend_lists), "
+    "parts AS (SELECT list_id, source, line_no, line, CASE WHEN line <> '' AND rtrim(line, ':') = '' "
+    "THEN []::VARCHAR[] ELSE string_split(rtrim(line, ':'), ':') END AS f FROM fl), "
+    "adj AS (SELECT list_id, f[1] AS person, CASE WHEN f[2] <> '' AND rtrim(f[2], ',') = '' "
+    "THEN []::VARCHAR[] ELSE string_split(rtrim(f[2], ','), ',') END AS friends FROM parts WHERE len(f) >= 2), "
+    "edges AS (SELECT person, unnest(friends) AS friend FROM adj), "
+    "sets AS (SELECT DISTINCT person, friend FROM edges WHERE friend <> '' AND person <> friend), "
+    "pos AS (SELECT person, friend, row_number() OVER (PARTITION BY friend ORDER BY person) AS i FROM edges), "
+    "mutual AS (SELECT a.person AS person_a, b.person AS person_b, count(*) AS n_common "
+    "FROM sets a JOIN sets b ON a.friend = b.friend AND a.person < b.person GROUP BY 1, 2)"
+)
+
+
+def _with(body: str) -> str:
+    return "WITH " + ADJACENCY_CTES + " " + body
+
+
+ADJACENCY_EDGES_SQL = _with("SELECT person, friend FROM edges")
+READ_ADJACENCY_SQL = _with("SELECT list_id, person, friends FROM adj")
+VALIDATE_FRIEND_LISTS_SQL = _with("SELECT list_id, source, line_no, line FROM parts WHERE len(f) < 2")
+INVERT_ADJACENCY_SQL = _with("SELECT friend, list_sort(list(person)) AS persons FROM edges GROUP BY friend")
+NEIGHBOR_PAIRS_SQL = _with(
+    "SELECT a.person AS person_a, b.person AS person_b, a.friend FROM pos a JOIN pos b "
+    "ON a.friend = b.friend AND a.i < b.i"
+)
+COMMON_NEIGHBORS_SQL = _with(
+    "SELECT a.person AS person_a, b.person AS person_b, list_sort(list(a.friend)) AS friends "
+    "FROM pos a JOIN pos b ON a.friend = b.friend AND a.i < b.i GROUP BY 1, 2"
+)
+COMMON_NEIGHBORS_DISTINCT_SQL = _with(
+    ", de AS (SELECT DISTINCT person, friend FROM edges) "
+    "SELECT a.person AS person_a, b.person AS person_b, list_sort(list(a.friend)) AS friends "
+    "FROM de a JOIN de b ON a.friend = b.friend AND a.person < b.person GROUP BY 1, 2"
+)
+FORMAT_COMMON_NEIGHBORS_SQL = _with(
+    ", cn AS (SELECT a.person AS person_a, b.person AS person_b, list_sort(list(a.friend)) AS friends "
+    "FROM pos a JOIN pos b ON a.friend = b.friend AND a.i < b.i GROUP BY 1, 2) "
+    "SELECT person_a || '-' || person_b || chr(9) || array_to_string(friends, ' ') || ' ' AS record FROM cn"
+)
+MUTUAL_FRIEND_COUNTS_SQL = _with("SELECT person_a, person_b, n_common FROM mutual")
+FRIEND_JACCARD_SQL = _with(
+    ", deg AS (SELECT person, count(*) AS d FROM sets GROUP BY person) "
+    "SELECT m.person_a, m.person_b, m.n_common / (da.d + db.d - m.n_common) AS jaccard FROM mutual m "
+    "JOIN deg da ON da.person = m.person_a JOIN deg db ON db.person = m.person_b"
+)
+FRIEND_RECOMMENDATIONS_SQL = _with(
+    ", both_ways AS (SELECT person_a AS person, person_b AS candidate, n_common FROM mutual "
+    "UNION ALL SELECT person_b, person_a, n_common FROM mutual), "
+    "fresh AS (SELECT * FROM both_ways w WHERE NOT EXISTS (SELECT 1 FROM sets s "
+    "WHERE s.person = w.person AND s.friend = w.candidate)), "
+    "r AS (SELECT person, CAST(row_number() OVER (PARTITION BY person ORDER BY n_common DESC, candidate) AS INTEGER) "
+    "AS rank, candidate, n_common FROM fresh) SELECT * FROM r WHERE rank <= 10"
+)
+RECIPROCAL_PAIRS_SQL = _with(
+    "SELECT a.person AS person_a, a.friend AS person_b FROM sets a JOIN sets b "
+    "ON a.person = b.friend AND a.friend = b.person WHERE a.person < a.friend"
+)
+FRIEND_DEGREES_SQL = _with(
+    ", o AS (SELECT person AS id, count(*) AS out_degree FROM sets GROUP BY 1), "
+    "i AS (SELECT friend AS id, count(*) AS in_degree FROM sets GROUP BY 1) "
+    "SELECT coalesce(o.id, i.id) AS id, coalesce(out_degree, 0) AS out_degree, "
+    "coalesce(in_degree, 0) AS in_degree FROM o FULL OUTER JOIN i ON o.id = i.id"
+)
+MOST_LISTED_FRIENDS_SQL = _with(
+    ", n AS (SELECT friend, count(*) AS n_listers FROM sets GROUP BY friend), "
+    "r AS (SELECT CAST(row_number() OVER (ORDER BY n_listers DESC, friend) AS INTEGER) AS rank, friend, n_listers "
+    "FROM n) SELECT * FROM r WHERE rank <= 100"
+)
+TRIANGLE_COUNT_SQL = _with(
+    ", und AS (SELECT person AS a, friend AS b FROM sets UNION SELECT friend, person FROM sets), "
+    "t AS (SELECT e1.a AS id, count(*) AS triangles FROM und e1 JOIN und e2 ON e1.a = e2.a AND e1.b < e2.b "
+    "JOIN und e3 ON e3.a = e1.b AND e3.b = e2.b GROUP BY 1) "
+    "SELECT v.a AS id, coalesce(t.triangles, 0) AS triangles FROM (SELECT DISTINCT a FROM und) v "
+    "LEFT JOIN t ON t.id = v.a"
+)
+TWO_HOP_REACH_SQL = _with(
+    ", r AS (SELECT person AS p, friend AS r FROM sets UNION "
+    "SELECT s1.person, s2.friend FROM sets s1 JOIN sets s2 ON s1.friend = s2.person) "
+    "SELECT p AS person, count(*) AS n_reach FROM r WHERE r <> p GROUP BY p"
+)

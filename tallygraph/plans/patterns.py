@@ -16,3 +16,9 @@ def read_skip_patterns(spark: SparkSession, base: str) -> DataFrame:
 def validate_skip_patterns(spark: SparkSession, base: str) -> DataFrame:
     """pattern_id, set_name, pattern of rows that are not valid Java regular expressions."""
     return invalid_patterns(skip_pattern_rows(spark, base))
+
+
+# Reference SQL for DuckDB over ``skip_patterns`` registered as a view.
+READ_SKIP_PATTERNS_SQL = (
+    "SELECT set_name, pattern, CAST(min(line_no) AS INTEGER) AS first_line_no FROM skip_patterns GROUP BY 1, 2"
+)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.text import whitespace_words
 from tallygraph.operators.counting import count_tokens
-from tallygraph.plans.corpus import RANK_ORDER
+from tallygraph.plans.corpus import rank_order
 from tallygraph.session import run_folder, table_path
 from tallygraph.sources import sinks, versioned
 from tallygraph.sources.tables import corpus_lines, word_tallies
@@ -33,7 +33,7 @@ def stored_totals(spark: SparkSession, base: str) -> DataFrame:
 def word_frequency_from_tallies(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """cnt, word ranking of stored totals, written as one ordered file."""
     out = out or run_folder(spark, "word_frequency_from_tallies")
-    sinks.write_sorted_file(stored_totals(spark, base).select("cnt", "word"), out, RANK_ORDER,
+    sinks.write_sorted_file(stored_totals(spark, base).select("cnt", "word"), out, rank_order(),
                             sinks.OVERWRITE, input_paths=[table_path(base, "word_tallies")])
     return sinks.split_first_tab(sinks.read_records(spark, out), "cnt", "word")
 
@@ -75,3 +75,22 @@ def merge_word_tallies(spark: SparkSession, base: str, table: str | None = None)
     table = table or run_folder(spark, "word_totals")
     merge_new_lines(spark, base, table)
     return versioned.read_latest(spark, table).select("word", "cnt")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables registered as views, compared with the
+# jobs in the tests.
+
+WORD_FREQUENCY_FROM_TALLIES_SQL = (
+    "SELECT CAST(sum(cnt) AS BIGINT) AS cnt, word FROM word_tallies GROUP BY word ORDER BY cnt DESC, word"
+)
+MERGE_WORD_TALLIES_SQL = (
+    "WITH stored AS (SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM word_tallies GROUP BY word), "
+    "cutoff AS (SELECT max(computed_at) AS c FROM word_tallies), "
+    "fresh_lines AS (SELECT DISTINCT line_id, line FROM doc_lines WHERE line IS NOT NULL "
+    "AND arrived_at > (SELECT c FROM cutoff)), "
+    "fresh AS (SELECT word, count(*) AS cnt FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) "
+    "AS word FROM fresh_lines) GROUP BY word) "
+    "SELECT coalesce(s.word, f.word) AS word, CAST(coalesce(s.cnt, 0) + coalesce(f.cnt, 0) AS BIGINT) AS cnt "
+    "FROM stored s FULL OUTER JOIN fresh f ON s.word = f.word"
+)

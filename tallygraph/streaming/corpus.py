@@ -252,3 +252,19 @@ def stream_trending_words(spark: SparkSession, base: str, root: str | None = Non
     query = run_available(hourly.writeStream.outputMode("append").foreachBatch(append), ckpt)
     closed = read_parts(spark, table, TRENDING_SCHEMA)
     return closed.unionByName(_top3(_open_hours(spark, base, _watermark_micros(query))))
+
+
+# ------------------------------------------------------------ reference SQL
+# What the streams hold once the whole table has been consumed, as DuckDB
+# statements over ``doc_lines`` registered as a view.
+
+STREAM_COLLECTION_TOTALS_SQL = (
+    "WITH lines AS (SELECT DISTINCT line_id, line, collection FROM doc_lines WHERE line IS NOT NULL) "
+    "SELECT collection, count(*) AS n_lines, "
+    "CAST(sum(len(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+'))) AS BIGINT) AS n_words "
+    "FROM lines GROUP BY collection"
+)
+STREAM_LATE_LINES_SQL = (
+    "SELECT DISTINCT line_id, path, CAST(floor((epoch_us(arrived_at) - epoch_us(written_at)) / 1000000) AS BIGINT) "
+    "AS delay_seconds FROM doc_lines WHERE epoch_us(arrived_at) - epoch_us(written_at) > 172800000000"
+)

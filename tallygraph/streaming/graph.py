@@ -169,3 +169,17 @@ def stream_ingest_friend_lists(spark: SparkSession, base: str, root: str | None
 
     run_available(parsed.writeStream.outputMode("append").foreachBatch(split), f"{root}/checkpoint")
     return read_parts(spark, parsed_root, LIST_SCHEMA)
+
+
+# ------------------------------------------------------------ reference SQL
+# What the stream holds once every event has been consumed, as a DuckDB
+# statement over ``follow_changes`` registered as a view.
+
+STREAM_MUTUAL_FRIEND_COUNTS_SQL = (
+    "WITH ev AS (SELECT DISTINCT change_id, person, friend, op, changed_at FROM follow_changes), "
+    "last AS (SELECT person, friend, op FROM (SELECT *, row_number() OVER (PARTITION BY person, friend "
+    "ORDER BY changed_at DESC, change_id DESC) AS rn FROM ev) WHERE rn = 1), "
+    "cur AS (SELECT person, friend FROM last WHERE op = 'add') "
+    "SELECT a.person AS person_a, b.person AS person_b, count(*) AS n_common FROM cur a JOIN cur b "
+    "ON a.friend = b.friend AND a.person < b.person GROUP BY 1, 2"
+)
