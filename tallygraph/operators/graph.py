@@ -68,15 +68,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
+    tol: float = 1e-7,
     max_rounds: int = 300,
+    checkpoint_every: int = 4,
 ) -> DataFrame:
     """vertex, rank: the stationary PageRank, dangling mass spread evenly.
 
     PR(v) = (1-d)/N + d * (sum over u->v of PR(u)/out(u) + S/N), S the rank
     held by vertices without out-edges.  Stops when the largest change of a
-    rank, relative to the rank, is below ``tol``.  The edge table is hash
-    partitioned by source once and kept, so each round shuffles only ranks.
+    rank, relative to the rank, is below ``tol``; the remaining error is then
+    about ``tol * d / (1 - d)``.  The edge table is hash partitioned by source
+    once and kept, so each round shuffles only ranks.  Ranks are kept in memory
+    between rounds and checkpointed every ``checkpoint_every`` rounds.
     """
     spark = edges.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -98,7 +101,8 @@ def pagerank(
         return verts.select(F.col("v").alias("vertex"), F.lit(0.0).alias("rank"))
     ranks = _checkpoint(verts.withColumn("rank", F.lit(1.0 / n)))
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    kept = None
+    for round_no in range(1, max_rounds + 1):
         contrib = (
             weighted.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
             .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
@@ -109,11 +113,17 @@ def pagerank(
             .select("v", "dangling", F.col("rank").alias("old"),
                     (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
         )
-        new = _checkpoint(new)
+        if round_no % checkpoint_every == 0:
+            new = _checkpoint(new)
+        else:
+            new = new.persist()
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("s"),
         ).first()
+        if kept is not None:
+            kept.unpersist()
+        kept = new
         ranks = new.drop("old")
         dangling_mass = stats["s"]
         if stats["delta"] is None or stats["delta"] < tol:
