@@ -15,17 +15,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for; cluster defaults win where already set.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables."""
     d = spark.sparkContext.getCheckpointDir()

@@ -45,8 +45,25 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
     )
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to disk) unless a provider was chosen.
+
+    De-duplication state grows with every id ever seen, which the default
+    in-memory provider would hold on the heap.
+    """
+    current = spark.conf.get(STATE_STORE, DEFAULT_STATE_STORE)
+    if current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+
+
 def run_available(writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; resumes from ``checkpoint``."""
+    prefer_rocksdb_state(SparkSession.getActiveSession())
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
