@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygraph.session import stage_table
+
 # Left rows per task above which a group is split.
 HOT_GROUP_ROWS = 20_000
 # Largest number of groups split; this bounds the broadcast hot-group table.
@@ -50,6 +52,25 @@ def hot_groups(
     )
 
 
+def tag_salts(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """``df`` with ``_n_salt``: the pieces its key is split into (1 unless hot)."""
+    return df.join(F.broadcast(hot), list(keys), "left").withColumn(
+        "_n_salt", F.coalesce(F.col("_n_salt"), F.lit(1))
+    )
+
+
+def spread_side(tagged: DataFrame, spread: str) -> DataFrame:
+    """Each row of a hot key goes to one salt, chosen by a hash of ``spread``."""
+    return tagged.withColumn(
+        "_salt", F.pmod(F.xxhash64(F.col(spread)), F.col("_n_salt").cast("bigint")).cast("int")
+    ).drop("_n_salt")
+
+
+def copied_side(tagged: DataFrame) -> DataFrame:
+    """Each row of a hot key is copied to every salt of its key."""
+    return tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salt") - 1))).drop("_n_salt")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -65,14 +86,9 @@ def salted_join(
     ``left.join(right, keys)``.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_groups(left, keys, hot_rows, max_hot_groups))
-    n_salt = F.coalesce(F.col("_n_salt"), F.lit(1))
-    lt = left.join(hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(F.col(spread)), n_salt.cast("bigint")).cast("int")
-    ).drop("_n_salt")
-    rt = right.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_salt - 1))
-    ).drop("_n_salt")
+    hot = hot_groups(left, keys, hot_rows, max_hot_groups)
+    lt = spread_side(tag_salts(left, keys, hot), spread)
+    rt = copied_side(tag_salts(right, keys, hot))
     return lt.join(rt, [*keys, "_salt"]).drop("_salt")
 
 
@@ -103,15 +119,20 @@ def member_pairs(
     else:
         weighted = members.select(*cols).distinct().withColumn("_m", F.lit(1).cast("bigint"))
 
-    a = weighted.select(
-        *group, *carry, F.col(member).alias("person_a"), F.col("_m").alias("_ma"),
+    # The aggregated members feed the group sizes and both join sides.  They
+    # are written once to the shared work folder, so the input is read,
+    # parsed and shuffled once instead of once per use.
+    weighted = stage_table(weighted, "pair_members")
+    tagged = tag_salts(weighted, group, hot_groups(weighted, group, hot_rows))
+    a = spread_side(tagged, member).select(
+        *group, "_salt", *carry, F.col(member).alias("person_a"), F.col("_m").alias("_ma"),
         *[F.col(c).alias(f"{c}_a") for c in member_extra],
     )
-    b = weighted.select(
-        *group, F.col(member).alias("person_b"), F.col("_m").alias("_mb"),
+    b = copied_side(tagged).select(
+        *group, "_salt", F.col(member).alias("person_b"), F.col("_m").alias("_mb"),
         *[F.col(c).alias(f"{c}_b") for c in member_extra],
     )
-    joined = salted_join(a, b, group, "person_a", hot_rows=hot_rows)
+    joined = a.join(b, [*group, "_salt"]).drop("_salt")
     same = F.col("person_a") == F.col("person_b")
     keep = F.col("person_a") < F.col("person_b")
     if with_repeats:

@@ -43,3 +43,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Path of a table stored as ``<name>.parquet`` under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
+
+
+def stage_table(df, job: str):
+    """Write ``df`` as a Parquet table under the shared work folder and read it back.
+
+    Cuts the lineage: every later use reads the written files once instead
+    of recomputing the input, and a lost executor costs no recomputation of
+    what came before.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
