@@ -97,3 +97,14 @@ def union_inputs(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
+
+
+def swap_key_value(df: DataFrame) -> DataFrame:
+    """The two columns of a key/value table in the other order."""
+    key, value = df.columns
+    return df.select(value, key)
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows ordered by the key's code points, the order a sorted shuffle produces."""
+    return df.orderBy(F.asc(key))

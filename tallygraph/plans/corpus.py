@@ -36,7 +36,7 @@ from tallygraph.sources import sinks
 from tallygraph.sources.files import read_int_tally_file, write_int_tally_file
 from tallygraph.sources.patterns import load_pattern_set
 from tallygraph.sources.tables import corpus_lines, skip_pattern_rows
-from tallygraph.session import run_folder, table_path
+from tallygraph.session import run_folder, stage_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -225,7 +225,9 @@ def word_inverted_index(spark: SparkSession, base: str) -> DataFrame:
 
 def tf_idf_per_file(spark: SparkSession, base: str) -> DataFrame:
     """path, word, tf_idf = tf * ln(N / df) over lower-cased tokens."""
-    counts = sum_by_key(_path_tokens(spark, base), ["path", "word"])
+    # The per-file counts feed three aggregates and a file count; staging them
+    # once keeps the corpus from being tokenized again for each.
+    counts = stage_table(sum_by_key(_path_tokens(spark, base), ["path", "word"]), "tf_idf_counts")
     totals = counts.groupBy("path").agg(F.sum("cnt").alias("total"))
     dfreq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = totals.count()

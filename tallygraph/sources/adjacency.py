@@ -8,10 +8,11 @@ the colon) is malformed: it is set aside instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions.text import split_fields
+from tallygraph.sources.files import read_text_files
 
 
 def parse_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -52,3 +53,19 @@ def simple_edges(edges: DataFrame, drop_empty_person: bool = False) -> DataFrame
     if drop_empty_person:
         cond = cond & (F.col("person") != F.lit(""))
     return edges.where(cond).distinct()
+
+
+def read_adjacency_files(spark: SparkSession, *paths: str, malformed: str = "fail") -> DataFrame:
+    """person, friends of adjacency text files.
+
+    ``malformed="fail"`` stops the job at the first line that cannot be
+    parsed, naming it; ``"skip"`` leaves such lines out (see
+    ``malformed_lines`` for quarantining them instead).
+    """
+    parsed = parse_adjacency(read_text_files(spark, *paths))
+    if malformed == "fail":
+        bad = F.raise_error(F.concat(F.lit("malformed adjacency line: "), F.col("line")))
+        parsed = parsed.where(F.when(F.col("well_formed"), F.lit(True)).otherwise(bad.cast("boolean")))
+    elif malformed != "skip":
+        raise ValueError("malformed must be 'fail' or 'skip'")
+    return parsed.where("well_formed").select("person", "friends")

@@ -137,3 +137,13 @@ def read_int_tally_file(spark: SparkSession, path: str) -> DataFrame:
         [T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())]
     )
     return spark.createDataFrame(rdd, schema)
+
+
+def read_key_value_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``key<TAB>v1,v2,`` records of text files as ``key``, ``values``."""
+    return parse_key_values(read_text_files(spark, *paths)).select("key", "values")
+
+
+def read_pattern_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Distinct patterns of pattern files, one Java regular expression per line, untrimmed."""
+    return read_text_files(spark, *paths).select(F.col("line").alias("pattern")).distinct()

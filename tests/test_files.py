@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygraph.sources import sinks
+from tallygraph.sources.adjacency import read_adjacency_files
 from tallygraph.sources.files import (
     parse_key_values,
     read_int_tally_file,
+    read_key_value_files,
+    read_pattern_files,
     read_text_files,
     upload_lines,
     write_int_tally_file,
@@ -110,3 +113,26 @@ def test_int_tally_file(spark, scratch):
     big = spark.createDataFrame([("big", 2**31)], "word string, cnt long")
     with pytest.raises(Exception, match="32-bit"):
         write_int_tally_file(big, f"{scratch}/seq2")
+
+
+def write_text(path, data: bytes):
+    with open(path, "wb") as fh:
+        fh.write(data)
+    return path
+
+
+def test_adjacency_files(spark, scratch):
+    good = write_text(f"{scratch}/good.txt", b"p:x,y,q\nq:y,x\nr:y,p\ns:z\n")
+    got = sorted((r.person, tuple(r.friends)) for r in read_adjacency_files(spark, good).collect())
+    assert got == [("p", ("x", "y", "q")), ("q", ("y", "x")), ("r", ("y", "p")), ("s", ("z",))]
+    bad = write_text(f"{scratch}/bad.txt", b"p:x\nbroken\n")
+    with pytest.raises(Exception, match="malformed adjacency line"):
+        read_adjacency_files(spark, bad).collect()
+    assert [r.person for r in read_adjacency_files(spark, bad, malformed="skip").collect()] == ["p"]
+
+
+def test_key_value_and_pattern_files(spark, scratch):
+    kv = write_text(f"{scratch}/kv.txt", b"x\tp,q,\n")
+    assert [(r.key, r["values"]) for r in read_key_value_files(spark, kv).collect()] == [("x", ["p", "q"])]
+    pats = write_text(f"{scratch}/pats.txt", b"ab\nab \nab\n\n")
+    assert sorted(r.pattern for r in read_pattern_files(spark, pats).collect()) == ["", "ab", "ab "]
