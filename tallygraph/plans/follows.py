@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph.operators.changes import apply_changes
@@ -73,48 +73,103 @@ def common_neighbors_current(spark: SparkSession, base: str) -> DataFrame:
     return common_neighbors_table(current_graph(spark, base), distinct=True)
 
 
-def link_prediction(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
-    """person, candidate, score: how likely ``person`` starts following ``candidate``.
-
-    Candidates are people sharing at least one friend with ``person`` in the
-    stored graph but not yet listed by them.  Features are the number of
-    common friends, their Jaccard similarity, the person's out-degree and the
-    candidate's in-degree.  A pair is positive when the change log's latest
-    event for it is an add.  A logistic regression is fitted on a hash split of
-    the candidates; the held-out area under the ROC curve is logged, and every
-    candidate is scored.
+def pair_features(pairs: DataFrame, graph: DataFrame) -> DataFrame:
+    """person, candidate plus n_common, jaccard, out_deg, in_deg in ``graph``.
+
+    Common friends are found by looking each of the person's friends up in
+    the candidate's friend set, so pairs sharing nobody get n_common = 0.
     """
-    graph = stored_graph(spark, base)
-    counts = mutual_counts_table(graph)
-    both = counts.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"), "n_common") \
-        .unionByName(counts.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"), "n_common"))
-    cands = both.join(graph.select("person", F.col("friend").alias("candidate")), ["person", "candidate"], "left_anti")
     out_deg = graph.groupBy("person").agg(F.count(F.lit(1)).alias("out_deg"))
     in_deg = graph.groupBy(F.col("friend").alias("candidate")).agg(F.count(F.lit(1)).alias("in_deg"))
     cand_out = out_deg.select(F.col("person").alias("candidate"), F.col("out_deg").alias("cand_out"))
-    feats = (
-        cands.join(out_deg, "person").join(cand_out, "candidate", "left").join(in_deg, "candidate", "left")
-        .fillna(0, ["cand_out", "in_deg"])
-        .withColumn("jaccard", F.col("n_common") / (F.col("out_deg") + F.col("cand_out") - F.col("n_common")))
+    shared = (
+        pairs.join(graph, "person")
+        .join(graph.select(F.col("person").alias("candidate"), "friend"), ["candidate", "friend"], "left_semi")
+        .groupBy("person", "candidate").agg(F.count(F.lit(1)).alias("n_common"))
+    )
+    return (
+        pairs.join(shared, ["person", "candidate"], "left")
+        .join(out_deg, "person", "left").join(cand_out, "candidate", "left").join(in_deg, "candidate", "left")
+        .fillna(0, ["n_common", "out_deg", "cand_out", "in_deg"])
+        .withColumn("jaccard", F.coalesce(F.try_divide(
+            F.col("n_common").cast("double"), F.col("out_deg") + F.col("cand_out") - F.col("n_common")), F.lit(0.0)))
+    )
+
+
+def negative_pairs(positives: DataFrame, graph: DataFrame, seed: int, bucket_rows: int = 100_000) -> DataFrame:
+    """As many non-edges as positives: each person paired with another positive's target.
+
+    Positives are shuffled by a hash into buckets of about ``bucket_rows``
+    rows; inside a bucket each person takes the target of the next row.
+    Pairs that are edges, positives or self-pairs are dropped.
+    """
+    n = positives.count()
+    buckets = max(1, n // bucket_rows)
+    keyed = positives.select(
+        "person", "candidate",
+        F.pmod(F.xxhash64("person", "candidate", F.lit(seed)), F.lit(buckets)).alias("_b"),
+        F.xxhash64("candidate", "person", F.lit(seed + 1)).alias("_r"),
+    )
+    w = Window.partitionBy("_b").orderBy("_r")
+    shifted = keyed.select(
+        "person",
+        F.coalesce(F.lead("candidate", 1).over(w), F.first("candidate").over(w)).alias("candidate"),
+    )
+    edges = graph.select("person", F.col("friend").alias("candidate"))
+    return (
+        shifted.where(F.col("person") != F.col("candidate")).distinct()
+        .join(edges, ["person", "candidate"], "left_anti")
+        .join(positives, ["person", "candidate"], "left_anti")
     )
+
+
+def link_prediction_model(spark: SparkSession, base: str, seed: int = 7):
+    """Fit the follow model; returns (scored candidates, held-out area under ROC).
+
+    Training pairs are the follows the change log adds to the stored graph
+    (positives) and as many sampled non-edges (negatives), all described by
+    their features in the stored graph.  A logistic regression is fitted on a
+    hash split of them and evaluated on the rest.  Candidates are people
+    sharing at least one friend with ``person`` in the stored graph but not yet
+    listed by them; every candidate is scored.
+    """
+    graph = stored_graph(spark, base)
     current = current_graph(spark, base)
-    labels = current.select("person", F.col("friend").alias("candidate"), F.lit(1.0).alias("label"))
-    data = feats.join(labels, ["person", "candidate"], "left").fillna(0.0, ["label"])
-    data = data.withColumn("_fold", F.pmod(F.xxhash64("person", "candidate", F.lit(seed)), F.lit(5)))
+    positives = (
+        current.join(graph, ["person", "friend"], "left_anti")
+        .select("person", F.col("friend").alias("candidate"))
+    )
+    negatives = negative_pairs(positives, graph, seed)
+    training = pair_features(
+        positives.withColumn("label", F.lit(1.0)).unionByName(negatives.withColumn("label", F.lit(0.0))),
+        graph,
+    ).withColumn("_fold", F.pmod(F.xxhash64("person", "candidate", F.lit(seed)), F.lit(5)))
     cols = ["n_common", "jaccard", "out_deg", "in_deg"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, labelCol="label"),
-    ]).fit(data.where(F.col("_fold") != 0))
-    held_out = model.transform(data.where(F.col("_fold") == 0))
+    ]).fit(training.where(F.col("_fold") != 0))
+    held_out = model.transform(training.where(F.col("_fold") == 0))
+    auc = None
     if held_out.select("label").distinct().limit(2).count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held_out)
         log.info("link_prediction held-out AUC=%.4f", auc)
-    scored = model.transform(data)
-    return scored.select(
+
+    counts = mutual_counts_table(graph)
+    both = counts.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate")).unionByName(
+        counts.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate")))
+    cands = both.join(graph.select("person", F.col("friend").alias("candidate")), ["person", "candidate"], "left_anti")
+    scored = model.transform(pair_features(cands, graph))
+    result = scored.select(
         "person", "candidate", F.col("n_common").cast("bigint"), "jaccard",
         vector_to_array("probability")[1].alias("score"),
     )
+    return result, auc
+
+
+def link_prediction(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
+    """person, candidate, n_common, jaccard, score: how likely the person follows the candidate next."""
+    return link_prediction_model(spark, base, seed)[0]
 
 
 # ------------------------------------------------------------ reference SQL
