@@ -107,14 +107,16 @@ def word_count_normalized(
 ) -> DataFrame:
     """Word count after lower-casing and deleting a pattern set's matches.
 
-    Writes ``word<TAB>count`` lines (failing if the output exists) and logs the
-    ``input_words`` counter.
+    Writes ``word<TAB>count`` lines (failing if the output exists) and reports
+    the ``input_words`` counter in ``<out>/_COUNTERS`` and the log.
     """
     patterns = load_pattern_set(skip_pattern_rows(spark, base), pattern_set)
     counts, obs = normalized_word_counts(corpus_lines(spark, base), patterns, case_sensitive)
     out = out or run_folder(spark, "word_count_normalized")
     sinks.write_key_value(counts, out, sinks.FAIL_IF_EXISTS, input_paths=[table_path(base, "doc_lines")])
-    log.info("word_count_normalized input_words=%s", obs.get.get("input_words"))
+    counters = {"input_words": obs.get.get("input_words", 0)}
+    sinks.write_counters(spark, out, counters)
+    log.info("word_count_normalized input_words=%s", counters["input_words"])
     return sinks.split_last_tab(sinks.read_records(spark, out), "word", "cnt")
 
 

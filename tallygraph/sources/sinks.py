@@ -121,3 +121,20 @@ def split_first_tab(records: DataFrame, first: str, second: str, first_type: str
         F.substring_index(v, "\t", 1).cast(first_type).alias(first),
         F.regexp_extract(v, r"^[^\t]*\t([\s\S]*)$", 1).alias(second),
     )
+
+
+def write_counters(spark: SparkSession, folder: str, counters: dict) -> str:
+    """Write job counters as ``name<TAB>value`` lines to ``<folder>/_COUNTERS``.
+
+    The leading underscore keeps Spark's readers from taking the file as data.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_COUNTERS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    text = "".join(f"{k}\t{v}\n" for k, v in sorted(counters.items()))
+    stream = fs.create(path, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    return f"{folder.rstrip('/')}/_COUNTERS"

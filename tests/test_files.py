@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallygraph.plans.corpus import word_count_normalized
 from tallygraph.sources import sinks
 from tallygraph.sources.adjacency import read_adjacency_files
 from tallygraph.sources.files import (
@@ -136,3 +137,11 @@ def test_key_value_and_pattern_files(spark, scratch):
     assert [(r.key, r["values"]) for r in read_key_value_files(spark, kv).collect()] == [("x", ["p", "q"])]
     pats = write_text(f"{scratch}/pats.txt", b"ab\nab \nab\n\n")
     assert sorted(r.pattern for r in read_pattern_files(spark, pats).collect()) == ["", "ab", "ab "]
+
+
+def test_normalized_count_reports_counter(spark, small, scratch):
+    out = f"{scratch}/normalized"
+    counts = word_count_normalized(spark, small, out=out)
+    total = sum(r.cnt for r in counts.collect())
+    with open(f"{out}/_COUNTERS") as fh:
+        assert fh.read() == f"input_words\t{total}\n"
