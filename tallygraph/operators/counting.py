@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,10 +55,14 @@ def line_and_field_totals(lines: DataFrame, fields: Column, keys: Sequence[str]
     return lines.agg(*aggs)
 
 
-def observe_totals(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach job counters to ``df``; read them after a full action on the result."""
-    obs = Observation(name)
-    return df.observe(obs, *[c.alias(k) for k, c in metrics.items()]), obs
+def column_total(df: DataFrame, column: str) -> int:
+    """Sum of one column as a job counter: one partial sum per task, one number to the driver.
+
+    Counters are computed as one-row aggregates rather than Spark observations:
+    in Spark 4.1 a session that has run an observed query can no longer
+    serialize ML model transforms.
+    """
+    return int(df.agg(F.coalesce(F.sum(column), F.lit(0))).first()[0])
 
 
 def rank_desc(df: DataFrame, count_col: str = "cnt", key_col: str = "word") -> DataFrame:

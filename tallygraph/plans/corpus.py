@@ -22,10 +22,10 @@ from tallygraph.functions.text import (
     whitespace_words,
 )
 from tallygraph.operators.counting import (
+    column_total,
     count_tokens,
     explode_words,
     line_and_field_totals,
-    observe_totals,
     sum_by_key,
     top_k_per_group,
     union_inputs,
@@ -85,17 +85,16 @@ def word_count_space_split(spark: SparkSession, base: str, out: str | None = Non
     return sinks.split_last_tab(sinks.read_records(spark, out), "word", "cnt")
 
 
-def normalized_word_counts(lines: DataFrame, patterns: list[str], case_sensitive: bool = True):
-    """Counts after optional lower-casing and pattern deletion, and the counter.
-
-    Returns ``(counts, observation)``; ``observation.get["input_words"]`` is
-    the number of words counted, read after an action on ``counts``.
-    """
+def normalized_word_counts(lines: DataFrame, patterns: list[str], case_sensitive: bool = True) -> DataFrame:
+    """word, cnt after optional lower-casing and deletion of each pattern's matches."""
     text = F.col("line") if case_sensitive else fold_case("line")
     text = strip_patterns(text, patterns)
-    words = explode_words(lines, whitespace_words(text))
-    words, obs = observe_totals(words, "input_words", input_words=F.count(F.lit(1)))
-    return sum_by_key(words, "word"), obs
+    return sum_by_key(explode_words(lines, whitespace_words(text)), "word")
+
+
+def input_words(counts: DataFrame) -> int:
+    """The ``input_words`` counter: the number of words counted, i.e. the sum of ``cnt``."""
+    return column_total(counts, "cnt")
 
 
 def word_count_normalized(
@@ -111,13 +110,14 @@ def word_count_normalized(
     the ``input_words`` counter in ``<out>/_COUNTERS`` and the log.
     """
     patterns = load_pattern_set(skip_pattern_rows(spark, base), pattern_set)
-    counts, obs = normalized_word_counts(corpus_lines(spark, base), patterns, case_sensitive)
+    counts = normalized_word_counts(corpus_lines(spark, base), patterns, case_sensitive)
     out = out or run_folder(spark, "word_count_normalized")
     sinks.write_key_value(counts, out, sinks.FAIL_IF_EXISTS, input_paths=[table_path(base, "doc_lines")])
-    counters = {"input_words": obs.get.get("input_words", 0)}
+    written = sinks.split_last_tab(sinks.read_records(spark, out), "word", "cnt")
+    counters = {"input_words": input_words(written)}
     sinks.write_counters(spark, out, counters)
     log.info("word_count_normalized input_words=%s", counters["input_words"])
-    return sinks.split_last_tab(sinks.read_records(spark, out), "word", "cnt")
+    return written
 
 
 # ------------------------------------------------------------ frequency rank
@@ -180,15 +180,8 @@ def line_word_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def line_word_counters(spark: SparkSession, base: str) -> dict:
-    """The same totals reported as job counters of one pass over the lines."""
-    lines = _present(corpus_lines(spark, base))
-    observed, obs = observe_totals(
-        lines, "line_word_totals",
-        n_lines=F.count(F.lit(1)),
-        n_words=F.coalesce(F.sum(F.size(space_fields("line"))), F.lit(0)),
-    )
-    observed.write.format("noop").mode("overwrite").save()
-    return obs.get
+    """The same totals as job counters: {"n_lines": ..., "n_words": ...}."""
+    return line_word_totals(spark, base).first().asDict()
 
 
 def file_line_word_totals(spark: SparkSession, base: str) -> DataFrame:

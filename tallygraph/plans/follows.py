@@ -12,7 +12,6 @@ import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -123,6 +122,33 @@ def negative_pairs(positives: DataFrame, graph: DataFrame, seed: int, bucket_row
     )
 
 
+def binned_auc(scored: DataFrame, bins: int = 10_000) -> float | None:
+    """Area under the ROC curve of (score in [0, 1], label) rows, or None without both labels.
+
+    Scores are counted per bin on the executors; only ``bins`` rows of counts
+    reach the driver.  Pairs inside one bin count as ties (half), so the
+    result is exact up to the bin width.
+    """
+    counts = (
+        scored.select(F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("b"), "label")
+        .groupBy("b").agg(
+            F.sum(F.when(F.col("label") > 0.5, 1).otherwise(0)).alias("pos"),
+            F.sum(F.when(F.col("label") > 0.5, 0).otherwise(1)).alias("neg"),
+        )
+        .orderBy(F.desc("b"))
+        .collect()
+    )
+    total_pos = sum(r.pos for r in counts)
+    total_neg = sum(r.neg for r in counts)
+    if not total_pos or not total_neg:
+        return None
+    area, pos_above = 0.0, 0
+    for r in counts:
+        area += r.neg * (pos_above + r.pos / 2.0)
+        pos_above += r.pos
+    return area / (total_pos * total_neg)
+
+
 def link_prediction_model(spark: SparkSession, base: str, seed: int = 7):
     """Fit the follow model; returns (scored candidates, held-out area under ROC).
 
@@ -150,9 +176,8 @@ def link_prediction_model(spark: SparkSession, base: str, seed: int = 7):
         LogisticRegression(maxIter=50, regParam=0.01, labelCol="label"),
     ]).fit(training.where(F.col("_fold") != 0))
     held_out = model.transform(training.where(F.col("_fold") == 0))
-    auc = None
-    if held_out.select("label").distinct().limit(2).count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held_out)
+    auc = binned_auc(held_out.select(vector_to_array("probability")[1].alias("score"), "label"))
+    if auc is not None:
         log.info("link_prediction held-out AUC=%.4f", auc)
 
     counts = mutual_counts_table(graph)

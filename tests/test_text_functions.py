@@ -17,7 +17,12 @@ from tallygraph.functions.text import (
     whitespace_words,
 )
 from tallygraph.operators.counting import count_tokens, line_and_field_totals
-from tallygraph.plans.corpus import multi_input_frequency, normalized_word_counts, word_frequency_table
+from tallygraph.plans.corpus import (
+    input_words,
+    multi_input_frequency,
+    normalized_word_counts,
+    word_frequency_table,
+)
 
 # Lines that tell the three tokenizers apart: doubled and trailing spaces,
 # an empty and a blank line, a leading space with a tab, glued punctuation.
@@ -97,9 +102,9 @@ def test_totals(spark, lines):
     ],
 )
 def test_normalized_counts_and_counter(lines, case_sensitive, patterns, expected, total):
-    counts, obs = normalized_word_counts(lines, patterns, case_sensitive)
+    counts = normalized_word_counts(lines, patterns, case_sensitive)
     assert as_dict(counts) == expected
-    assert obs.get["input_words"] == total
+    assert input_words(counts) == total
     assert sum(expected.values()) == total
 
 
@@ -142,5 +147,5 @@ def test_format_list_trailing_separator(spark):
 def test_laws_between_jobs(lines):
     fields = count_tokens(lines, space_fields)
     assert sum(r.cnt for r in fields.collect()) == line_and_field_totals(lines, space_fields("line")).first().n_words
-    assert Counter(as_dict(normalized_word_counts(lines, [], True)[0])) == Counter(
+    assert Counter(as_dict(normalized_word_counts(lines, [], True))) == Counter(
         as_dict(count_tokens(lines, whitespace_words)))
