@@ -10,8 +10,14 @@ hot group: the left side of a hot group is spread over ``n`` salts by a hash
 of one column, and the right side is copied to each of the ``n`` salts.  No
 row is dropped and no group is capped; only the work is spread.
 
-The hot-group table is the top groups by size, at most ``max_hot_groups``
-rows, which is the proven bound that makes broadcasting it safe.
+For a self-join of a group with ``d`` members (``member_pairs``) the split
+is a square grid: each member goes to one row of an ``s x s`` grid on the
+left and one column on the right and is copied ``s`` times per side, so every
+pair meets in exactly one cell and each cell holds about ``(d/s)**2`` pairs.
+
+The hot-group table is broadcast only after its row count is checked against
+``max_hot_groups``; a larger table is joined by a shuffle instead, so every
+hot group is split whatever their number.
 """
 
 from __future__ import annotations
@@ -23,9 +29,9 @@ from pyspark.sql import functions as F
 
 from tallygraph.session import stage_table
 
-# Left rows per task above which a group is split.
-HOT_GROUP_ROWS = 20_000
-# Largest number of groups split; this bounds the broadcast hot-group table.
+# Rows of one side per task above which a group is split.
+HOT_GROUP_ROWS = 5_000
+# Largest hot-group table that is broadcast; a larger one is shuffled.
 MAX_HOT_GROUPS = 10_000
 # Largest number of pieces one group is split into.
 MAX_SALTS = 1_024
@@ -35,26 +41,28 @@ def hot_groups(
     df: DataFrame,
     keys: Sequence[str],
     hot_rows: int = HOT_GROUP_ROWS,
-    max_hot_groups: int = MAX_HOT_GROUPS,
 ) -> DataFrame:
-    """Groups of ``df`` with more than ``hot_rows`` rows and the salts for each.
+    """Groups of ``df`` with more than ``hot_rows`` rows and the pieces to split each into.
 
-    At most ``max_hot_groups`` rows (the largest groups), so it is safe to
-    broadcast.  The row count per group is aggregated map-side first.
+    The row count per group is aggregated map-side first.
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(MAX_SALTS)).cast("int")
-    return (
-        sizes.where(F.col("_rows") > F.lit(hot_rows))
-        .orderBy(F.desc("_rows"))
-        .limit(max_hot_groups)
-        .select(*keys, salts.alias("_n_salt"))
-    )
+    pieces = F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(MAX_SALTS)).cast("int")
+    return sizes.where(F.col("_rows") > F.lit(hot_rows)).select(*keys, pieces.alias("_n_salt"))
+
+
+def hot_side(hot: DataFrame, max_hot_groups: int = MAX_HOT_GROUPS) -> DataFrame:
+    """The hot-group table marked for broadcast when it has at most ``max_hot_groups`` rows.
+
+    A larger table is left to a shuffle join, so no hot group goes unsplit.
+    """
+    small = hot.limit(max_hot_groups + 1).count() <= max_hot_groups
+    return F.broadcast(hot) if small else hot
 
 
 def tag_salts(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """``df`` with ``_n_salt``: the pieces its key is split into (1 unless hot)."""
-    return df.join(F.broadcast(hot), list(keys), "left").withColumn(
+    return df.join(hot, list(keys), "left").withColumn(
         "_n_salt", F.coalesce(F.col("_n_salt"), F.lit(1))
     )
 
@@ -86,7 +94,7 @@ def salted_join(
     ``left.join(right, keys)``.
     """
     keys = list(keys)
-    hot = hot_groups(left, keys, hot_rows, max_hot_groups)
+    hot = hot_side(hot_groups(left, keys, hot_rows), max_hot_groups)
     lt = spread_side(tag_salts(left, keys, hot), spread)
     rt = copied_side(tag_salts(right, keys, hot))
     return lt.join(rt, [*keys, "_salt"]).drop("_salt")
@@ -100,6 +108,7 @@ def member_pairs(
     member_extra: Sequence[str] = (),
     with_repeats: bool = True,
     hot_rows: int = HOT_GROUP_ROWS,
+    max_hot_groups: int = MAX_HOT_GROUPS,
 ) -> DataFrame:
     """Every two members of a group: group..., carry..., person_a, person_b, k.
 
@@ -123,16 +132,23 @@ def member_pairs(
     # are written once to the shared work folder, so the input is read,
     # parsed and shuffled once instead of once per use.
     weighted = stage_table(weighted, "pair_members")
-    tagged = tag_salts(weighted, group, hot_groups(weighted, group, hot_rows))
-    a = spread_side(tagged, member).select(
-        *group, "_salt", *carry, F.col(member).alias("person_a"), F.col("_m").alias("_ma"),
+    tagged = tag_salts(weighted, group, hot_side(hot_groups(weighted, group, hot_rows), max_hot_groups))
+    # Grid cell of a pair: the row of its left member, the column of its right one.
+    n = F.col("_n_salt")
+    every = F.explode(F.sequence(F.lit(0), n - 1))
+    a = tagged.select(
+        *group, *carry, F.col(member).alias("person_a"), F.col("_m").alias("_ma"),
         *[F.col(c).alias(f"{c}_a") for c in member_extra],
+        F.pmod(F.xxhash64(F.col(member), F.lit(1)), n.cast("bigint")).cast("int").alias("_i"),
+        every.alias("_j"),
     )
-    b = copied_side(tagged).select(
-        *group, "_salt", F.col(member).alias("person_b"), F.col("_m").alias("_mb"),
+    b = tagged.select(
+        *group, F.col(member).alias("person_b"), F.col("_m").alias("_mb"),
         *[F.col(c).alias(f"{c}_b") for c in member_extra],
+        every.alias("_i"),
+        F.pmod(F.xxhash64(F.col(member), F.lit(2)), n.cast("bigint")).cast("int").alias("_j"),
     )
-    joined = a.join(b, [*group, "_salt"]).drop("_salt")
+    joined = a.join(b, [*group, "_i", "_j"]).drop("_i", "_j")
     same = F.col("person_a") == F.col("person_b")
     keep = F.col("person_a") < F.col("person_b")
     if with_repeats:

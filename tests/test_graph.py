@@ -119,6 +119,9 @@ def test_hot_friends_are_split_without_changing_results(spark):
     plain = member_pairs(edges, ["friend"], "person", hot_rows=10_000_000)
     salted = member_pairs(edges, ["friend"], "person", hot_rows=5)
     assert rows(plain) == rows(salted)
+    # More hot groups than may be broadcast: the hot-group table is shuffled instead.
+    shuffled = member_pairs(edges, ["friend"], "person", hot_rows=2, max_hot_groups=1)
+    assert rows(plain) == rows(shuffled)
     got = {(r.person_a, r.person_b): " ".join(r.friends)
            for r in common_neighbors_table(edges).collect()}
     assert got == brute_common(lines)
@@ -127,7 +130,9 @@ def test_hot_friends_are_split_without_changing_results(spark):
 def test_salted_join_equals_join(spark):
     left = spark.createDataFrame([(i % 3, f"l{i}") for i in range(200)], "k int, a string")
     right = spark.createDataFrame([(i % 4, f"r{i}") for i in range(30)], "k int, b string")
-    assert rows(salted_join(left, right, ["k"], "a", hot_rows=7)) == rows(left.join(right, "k"))
+    want = rows(left.join(right, "k"))
+    assert rows(salted_join(left, right, ["k"], "a", hot_rows=7)) == want
+    assert rows(salted_join(left, right, ["k"], "a", hot_rows=7, max_hot_groups=1)) == want
 
 
 def random_sets(seed=3, n=40):
