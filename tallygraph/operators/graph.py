@@ -9,12 +9,16 @@ never vertex data.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.operators.pairs import salted_join
 from tallygraph.session import work_dir
 
+log = logging.getLogger(__name__)
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
@@ -103,15 +107,18 @@ def pagerank(
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     kept = None
     for round_no in range(1, max_rounds + 1):
-        contrib = (
-            weighted.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        # Incoming shares and each vertex's own row (old rank, dangling flag)
+        # meet in one aggregation, so a round is one join and one shuffle.
+        shares = weighted.join(ranks.select(F.col("v").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("v"), (F.col("rank") * F.col("w")).alias("c"),
+            F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"),
         )
+        own = ranks.select("v", F.lit(0.0).alias("c"), F.col("rank").alias("old"), "dangling")
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (
-            ranks.join(contrib, ranks.v == contrib.dst, "left")
-            .select("v", "dangling", F.col("rank").alias("old"),
-                    (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
+            shares.unionByName(own).groupBy("v")
+            .agg(F.sum("c").alias("c"), F.max("old").alias("old"), F.max("dangling").alias("dangling"))
+            .select("v", "dangling", "old", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
         )
         if round_no % checkpoint_every == 0:
             new = _checkpoint(new)
@@ -128,6 +135,7 @@ def pagerank(
         dangling_mass = stats["s"]
         if stats["delta"] is None or stats["delta"] < tol:
             break
+    log.info("pagerank stopped after %d rounds, largest relative change %s", round_no, stats["delta"])
     weighted.unpersist()
     return ranks.select(F.col("v").alias("vertex"), "rank")
 
