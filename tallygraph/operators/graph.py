@@ -74,70 +74,69 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-7,
     max_rounds: int = 300,
-    checkpoint_every: int = 4,
+    rounds_per_check: int = 8,
 ) -> DataFrame:
     """vertex, rank: the stationary PageRank, dangling mass spread evenly.
 
     PR(v) = (1-d)/N + d * (sum over u->v of PR(u)/out(u) + S/N), S the rank
-    held by vertices without out-edges.  Stops when the largest change of a
-    rank, relative to the rank, is below ``tol``; the remaining error is then
-    about ``tol * d / (1 - d)``.  The edge table is hash partitioned by source
-    once and kept, so each round shuffles only ranks.  Ranks are kept in memory
-    between rounds and checkpointed every ``checkpoint_every`` rounds.
+    held by vertices without out-edges.  Because the dangling mass is spread
+    like the teleport term, PR is exactly x / sum(x) for the solution of
+    x = (1-d)/N + d * sum over u->v of x(u)/out(u), which needs no global
+    scalar per round.  Rounds are therefore chained in one plan,
+    ``rounds_per_check`` at a time, then checkpointed into the shared folder;
+    the driver reads one number per batch, the largest change of a value
+    relative to the value between the last two rounds.  It stops below
+    ``tol``; the remaining error is then about ``tol * d / (1 - d)``.  The
+    edge table is hash partitioned by source once and kept, so each round
+    shuffles only the values.
     """
     spark = edges.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    verts = _checkpoint(vertices(edges))
+    n = verts.count()
+    if n == 0:
+        return verts.select(F.col("v").alias("vertex"), F.lit(0.0).alias("rank"))
+    teleport = (1.0 - damping) / n
     outdeg = edges.groupBy("person").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = (
+    # Every vertex also gets a self-row of weight 0 that carries its own
+    # value through the round, so a round reads the values once: one join,
+    # one aggregation, and vertices nobody lists keep their teleport term.
+    links = (
         edges.join(outdeg, "person")
         .select(F.col("person").alias("src"), F.col("friend").alias("dst"),
-                (F.lit(1.0) / F.col("outdeg")).alias("w"))
+                (F.lit(1.0) / F.col("outdeg")).alias("w"), F.lit(False).alias("own"))
+        .unionByName(verts.select(F.col("v").alias("src"), F.col("v").alias("dst"),
+                                  F.lit(0.0).alias("w"), F.lit(True).alias("own")))
         .repartition(n_parts, "src")
         .persist()
     )
-    verts = vertices(edges).join(
-        outdeg.select(F.col("person").alias("v"), F.lit(False).alias("dangling")), "v", "left"
-    ).select("v", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    verts = _checkpoint(verts)
-    n = verts.count()
-    if n == 0:
-        weighted.unpersist()
-        return verts.select(F.col("v").alias("vertex"), F.lit(0.0).alias("rank"))
-    ranks = _checkpoint(verts.withColumn("rank", F.lit(1.0 / n)))
-    dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    kept = None
-    for round_no in range(1, max_rounds + 1):
-        # Incoming shares and each vertex's own row (old rank, dangling flag)
-        # meet in one aggregation, so a round is one join and one shuffle.
-        shares = weighted.join(ranks.select(F.col("v").alias("src"), "rank"), "src").select(
-            F.col("dst").alias("v"), (F.col("rank") * F.col("w")).alias("c"),
-            F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"),
-        )
-        own = ranks.select("v", F.lit(0.0).alias("c"), F.col("rank").alias("old"), "dangling")
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (
-            shares.unionByName(own).groupBy("v")
-            .agg(F.sum("c").alias("c"), F.max("old").alias("old"), F.max("dangling").alias("dangling"))
-            .select("v", "dangling", "old", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
+
+    def step(x: DataFrame, keep_old: bool) -> DataFrame:
+        old = F.when(F.col("own"), F.col("x")) if keep_old else F.lit(None)
+        return (
+            links.join(x.select(F.col("v").alias("src"), "x").hint("shuffle_hash"), "src")
+            .select(F.col("dst").alias("v"), (F.col("x") * F.col("w")).alias("c"),
+                    old.cast("double").alias("old"))
+            .groupBy("v").agg(F.sum("c").alias("c"), F.max("old").alias("old"))
+            .select("v", (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("x"), "old")
         )
-        if round_no % checkpoint_every == 0:
-            new = _checkpoint(new)
-        else:
-            new = new.persist()
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("s"),
-        ).first()
-        if kept is not None:
-            kept.unpersist()
-        kept = new
-        ranks = new.drop("old")
-        dangling_mass = stats["s"]
-        if stats["delta"] is None or stats["delta"] < tol:
+
+    x = _checkpoint(verts.select("v", F.lit(1.0 / n).alias("x")))
+    done = 0
+    delta = None
+    while done < max_rounds:
+        batch = min(rounds_per_check, max_rounds - done)
+        for i in range(batch):
+            x = step(x.select("v", "x"), keep_old=i == batch - 1)
+        x = _checkpoint(x)
+        done += batch
+        delta = x.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
+        if delta is None or delta < tol:
             break
-    log.info("pagerank stopped after %d rounds, largest relative change %s", round_no, stats["delta"])
-    weighted.unpersist()
-    return ranks.select(F.col("v").alias("vertex"), "rank")
+    log.info("pagerank stopped after %d rounds, largest relative change %s", done, delta)
+    total = x.agg(F.sum("x")).first()[0]
+    links.unpersist()
+    return x.select(F.col("v").alias("vertex"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def hops_to(edges: DataFrame, target: str, max_rounds: int = 10_000) -> DataFrame:
