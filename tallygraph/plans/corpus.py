@@ -415,3 +415,11 @@ WRITE_SORTED_RANKING_SQL = (
     "CAST(cnt AS VARCHAR) || chr(9) || word AS record FROM c"
 )
 TALLY_FILE_ROUND_TRIP_SQL = WORD_COUNT_SQL
+TF_IDF_PER_FILE_SQL = (
+    "WITH " + CORPUS_CTES + ", c AS (SELECT path, word, count(*) AS cnt FROM dl GROUP BY path, word), "
+    "t AS (SELECT path, sum(cnt) AS total FROM c GROUP BY path), "
+    "f AS (SELECT word, count(*) AS df FROM c GROUP BY word), "
+    "n AS (SELECT count(*) AS n FROM t) "
+    "SELECT c.path, c.word, (c.cnt / t.total) * ln((SELECT n FROM n) / f.df) AS tf_idf "
+    "FROM c JOIN t ON c.path = t.path JOIN f ON c.word = f.word"
+)

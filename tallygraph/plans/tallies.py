@@ -94,3 +94,7 @@ MERGE_WORD_TALLIES_SQL = (
     "SELECT coalesce(s.word, f.word) AS word, CAST(coalesce(s.cnt, 0) + coalesce(f.cnt, 0) AS BIGINT) AS cnt "
     "FROM stored s FULL OUTER JOIN fresh f ON s.word = f.word"
 )
+CONSOLIDATE_WORD_TALLIES_SQL = (
+    "SELECT run_name, word, CAST(sum(cnt) AS BIGINT) AS cnt, timezone('UTC', max(computed_at)) AS computed_at "
+    "FROM word_tallies GROUP BY run_name, word"
+)

@@ -26,6 +26,7 @@ CASES = [
     (corpus.daily_word_counts, corpus.DAILY_WORD_COUNTS_SQL),
     (corpus.bigram_count, corpus.BIGRAM_COUNT_SQL),
     (corpus.shared_vocabulary, corpus.SHARED_VOCABULARY_SQL),
+    (corpus.tf_idf_per_file, corpus.TF_IDF_PER_FILE_SQL),
     (corpus.write_key_value, corpus.WRITE_KEY_VALUE_SQL),
     (corpus.write_sorted_ranking, corpus.WRITE_SORTED_RANKING_SQL),
     (corpus.tally_file_round_trip, corpus.TALLY_FILE_ROUND_TRIP_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (patterns.read_skip_patterns, patterns.READ_SKIP_PATTERNS_SQL),
     (tallies.word_frequency_from_tallies, tallies.WORD_FREQUENCY_FROM_TALLIES_SQL),
     (tallies.merge_word_tallies, tallies.MERGE_WORD_TALLIES_SQL),
+    (tallies.consolidate_word_tallies, tallies.CONSOLIDATE_WORD_TALLIES_SQL),
     (friends.adjacency_edges, friends.ADJACENCY_EDGES_SQL),
     (friends.read_adjacency, friends.READ_ADJACENCY_SQL),
     (friends.validate_friend_lists, friends.VALIDATE_FRIEND_LISTS_SQL),
