@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.operators.pairs import salted_join
+from tallygraph.operators.pairs import HOT_GROUP_ROWS, member_pairs, salted_join
 from tallygraph.session import work_dir
 
 log = logging.getLogger(__name__)
@@ -191,13 +191,15 @@ def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("community"))
 
 
-def triangle_counts(edges: DataFrame) -> DataFrame:
+def triangle_counts(edges: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """id, triangles: triangles of the undirected simple graph through each id.
 
     Edges are oriented from the endpoint of lower (degree, id) to the higher
     one, so every vertex has at most about sqrt(2E) oriented out-neighbours.
     Each triangle is found once, at its lowest vertex, from a pair of its
-    out-neighbours closed by an oriented edge.
+    out-neighbours closed by an oriented edge.  The pairs of out-neighbours
+    come from ``member_pairs``, which splits a vertex with many of them over
+    a grid of tasks instead of pairing them all in one.
     """
     und = undirected(edges)
     deg = und.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("d"))
@@ -207,12 +209,16 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
     lower_first = (F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col("src") < F.col("dst")))
     oriented = ranked.where(lower_first).select(
-        "src", "dst", F.struct("ds", "src").alias("rs"), F.struct("dd", "dst").alias("rd")
-    ).persist()
-    a = oriented.select(F.col("src").alias("u"), F.col("dst").alias("v"), F.col("rd").alias("rv"))
-    b = oriented.select(F.col("src").alias("u"), F.col("dst").alias("w"), F.col("rd").alias("rw"))
-    wedges = a.join(b, "u").where(F.col("rv") < F.col("rw")).select("u", "v", "w")
-    closing = oriented.select(F.col("src").alias("v"), F.col("dst").alias("w"))
+        F.col("src").alias("u"), F.col("dst").alias("n"), F.struct("dd", "dst").alias("r")
+    )
+    pairs = member_pairs(oriented, ["u"], "n", member_extra=["r"], with_repeats=False, hot_rows=hot_rows)
+    a_low = F.col("r_a") < F.col("r_b")
+    wedges = pairs.select(
+        "u",
+        F.when(a_low, F.col("person_a")).otherwise(F.col("person_b")).alias("v"),
+        F.when(a_low, F.col("person_b")).otherwise(F.col("person_a")).alias("w"),
+    )
+    closing = oriented.select(F.col("u").alias("v"), F.col("n").alias("w"))
     tri = wedges.join(closing, ["v", "w"])
     per_vertex = (
         tri.select(F.explode(F.array("u", "v", "w")).alias("id"))

@@ -227,8 +227,10 @@ def test_pagerank_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
-def test_triangles_brute_force(spark):
-    got = {r.id: r.triangles for r in graph.triangle_counts(simple_graph(spark, GRAPH)).collect()}
+@pytest.mark.parametrize("hot_rows", [5_000, 1])
+def test_triangles_brute_force(spark, hot_rows):
+    # hot_rows=1 splits every vertex's out-neighbour pairs over a grid.
+    got = {r.id: r.triangles for r in graph.triangle_counts(simple_graph(spark, GRAPH), hot_rows=hot_rows).collect()}
     und = defaultdict(set)
     for p, f in GRAPH:
         und[p].add(f)
