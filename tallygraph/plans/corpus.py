@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph.functions.text import (
@@ -270,6 +270,65 @@ def shared_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_shared"))
 
 
+def word_collocations(spark: SparkSession, base: str, min_count: int = 3) -> DataFrame:
+    """first, second, cnt, pmi: adjacent lower-cased words scored by pointwise mutual information.
+
+    pmi = ln(P(first, second) / (P(first) * P(second))), with P of a pair its
+    share of all adjacent pairs and P of a word its share of all tokens.
+    Pairs seen fewer than ``min_count`` times are left out, since their
+    estimate is noise.  Rows come ranked by descending pmi, then count.
+
+    Words and pairs are counted in one aggregation (a word is a pair with a
+    NULL second part), so the corpus is scanned and shuffled once; the counts
+    are staged because the totals and both joins read them.
+    """
+    lines = _present(corpus_lines(spark, base)).select(_ranking_tokens(F.col("line")).alias("w"))
+    n = F.size("w")
+    unigrams = F.transform("w", lambda x: F.struct(x.alias("first"), F.lit(None).cast("string").alias("second")))
+    bigrams = F.when(
+        n >= 2,
+        F.transform(F.slice("w", 1, n - 1), lambda x, i: F.struct(x.alias("first"), F.col("w")[i + 1].alias("second"))),
+    ).otherwise(F.array().cast("array<struct<first:string,second:string>>"))
+    grams = lines.select(F.explode(F.concat(unigrams, bigrams)).alias("g")).select("g.first", "g.second")
+    counts = stage_table(sum_by_key(grams, ["first", "second"]), "collocation_counts")
+    totals = counts.agg(
+        F.sum(F.when(F.col("second").isNull(), F.col("cnt"))).alias("n_words"),
+        F.sum(F.when(F.col("second").isNotNull(), F.col("cnt"))).alias("n_pairs"),
+    ).first()
+    words = counts.where(F.col("second").isNull()).select(F.col("first").alias("word"), F.col("cnt").alias("c"))
+    pairs = counts.where(F.col("second").isNotNull() & (F.col("cnt") >= F.lit(min_count)))
+    if not totals["n_pairs"]:
+        return pairs.select("first", "second", "cnt", F.lit(None).cast("double").alias("pmi"))
+    n_words, n_pairs = float(totals["n_words"]), float(totals["n_pairs"])
+    scored = (
+        pairs.join(words.select(F.col("word").alias("first"), F.col("c").alias("c1")), "first")
+        .join(words.select(F.col("word").alias("second"), F.col("c").alias("c2")), "second")
+        .select("first", "second", "cnt",
+                F.log((F.col("cnt") / F.lit(n_pairs))
+                      / ((F.col("c1") / F.lit(n_words)) * (F.col("c2") / F.lit(n_words)))).alias("pmi"))
+    )
+    return scored.orderBy(F.desc("pmi"), F.desc("cnt"), "first", "second")
+
+
+def collection_vocabulary_growth(spark: SparkSession, base: str) -> DataFrame:
+    """collection, day, new_words, vocabulary: vocabulary growth of each collection.
+
+    A lower-cased word is new on the UTC day of the earliest line of the
+    collection that contains it; ``vocabulary`` is the running number of
+    distinct words up to and including that day.  The first-seen time is a
+    map-side combined minimum per (collection, word); the running sum runs
+    over one row per collection and day.
+    """
+    lines = corpus_lines(spark, base, ("line", "collection", "written_at")).where(F.col("collection").isNotNull())
+    words = explode_words(lines, _ranking_tokens(F.col("line")), keep=["collection", "written_at"])
+    first_seen = words.groupBy("collection", "word").agg(F.min("written_at").alias("first_at"))
+    per_day = first_seen.groupBy("collection", utc_day("first_at").alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("new_words")
+    )
+    running = Window.partitionBy("collection").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select("collection", "day", "new_words", F.sum("new_words").over(running).cast("bigint").alias("vocabulary"))
+
+
 # ------------------------------------------------------------- sketch jobs
 
 def approx_distinct_words(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
@@ -423,3 +482,22 @@ TF_IDF_PER_FILE_SQL = (
     "SELECT c.path, c.word, (c.cnt / t.total) * ln((SELECT n FROM n) / f.df) AS tf_idf "
     "FROM c JOIN t ON c.path = t.path JOIN f ON c.word = f.word"
 )
+WORD_COLLOCATIONS_SQL = (
+    "WITH " + CORPUS_CTES + ", "
+    "t AS (SELECT list_transform(regexp_extract_all(line, '[^ ,.\":\\t\\n]+'), lambda x: " + sql_lower("x") + ") AS w "
+    "FROM lines), "
+    "uni AS (SELECT word, count(*) AS c FROM dl GROUP BY word), "
+    "bi AS (SELECT p[1] AS a, p[2] AS b, count(*) AS c FROM "
+    "(SELECT unnest(list_zip(w[:len(w) - 1], w[2:])) AS p FROM t WHERE len(w) >= 2) GROUP BY 1, 2) "
+    "SELECT bi.a AS first, bi.b AS second, bi.c AS cnt, "
+    "ln((bi.c / (SELECT sum(c) FROM bi)) / ((ua.c / (SELECT sum(c) FROM uni)) * (ub.c / (SELECT sum(c) FROM uni)))) AS pmi "
+    "FROM bi JOIN uni ua ON ua.word = bi.a JOIN uni ub ON ub.word = bi.b WHERE bi.c >= 3"
+)
+COLLECTION_VOCABULARY_GROWTH_SQL = (
+    "WITH " + CORPUS_CTES + ", "
+    "f AS (SELECT collection, word, min(written_at) AS first_at FROM dl WHERE collection IS NOT NULL GROUP BY 1, 2), "
+    "d AS (SELECT collection, strftime(timezone('UTC', first_at), '%Y-%m-%d') AS day, count(*) AS new_words "
+    "FROM f GROUP BY 1, 2) "
+    "SELECT collection, day, new_words, CAST(sum(new_words) OVER (PARTITION BY collection ORDER BY day "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS vocabulary FROM d"
+)

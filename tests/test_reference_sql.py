@@ -27,6 +27,8 @@ CASES = [
     (corpus.bigram_count, corpus.BIGRAM_COUNT_SQL),
     (corpus.shared_vocabulary, corpus.SHARED_VOCABULARY_SQL),
     (corpus.tf_idf_per_file, corpus.TF_IDF_PER_FILE_SQL),
+    (corpus.word_collocations, corpus.WORD_COLLOCATIONS_SQL),
+    (corpus.collection_vocabulary_growth, corpus.COLLECTION_VOCABULARY_GROWTH_SQL),
     (corpus.write_key_value, corpus.WRITE_KEY_VALUE_SQL),
     (corpus.write_sorted_ranking, corpus.WRITE_SORTED_RANKING_SQL),
     (corpus.tally_file_round_trip, corpus.TALLY_FILE_ROUND_TRIP_SQL),
