@@ -14,8 +14,17 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.operators.pairs import HOT_GROUP_ROWS, member_pairs, salted_join
-from tallygraph.session import work_dir
+from tallygraph.operators.pairs import (
+    HOT_GROUP_ROWS,
+    copied_side,
+    hot_groups,
+    hot_side,
+    member_pairs,
+    salted_join,
+    spread_side,
+    tag_salts,
+)
+from tallygraph.session import stage_table, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -41,28 +50,60 @@ def vertices(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def spread_sources(links: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """``links`` (src, dst, ...) ready for the per-round join, and the hot-source table.
+
+    Iterative jobs join the edge table with one row per vertex on the source
+    every round.  A source with more than ``hot_rows`` edges would put all of
+    them in one task each round, so its edges are spread over salts
+    (``_salt``) by a hash of the destination, once, before the loop;
+    ``to_salts`` copies the vertex rows to match.  The hot-source table is
+    written once and broadcast only after its size is checked.  Without hot
+    sources the edges are returned as they are and the table is None.
+    """
+    hot = stage_table(hot_groups(links, ["src"], hot_rows), "hot_sources")
+    if hot.limit(1).count() == 0:
+        return links, None
+    hot = hot_side(hot)
+    return spread_side(tag_salts(links, ["src"], hot), "dst"), hot
+
+
+def to_salts(values: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Rows keyed by ``src`` copied to every salt of a hot source."""
+    return values if hot is None else copied_side(tag_salts(values, ["src"], hot))
+
+
+def source_keys(hot: DataFrame | None) -> list[str]:
+    """Join keys of the per-round join: the source, and its salt when sources are spread."""
+    return ["src"] if hot is None else ["src", "_salt"]
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 200, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """vertex, component: the smallest id reachable ignoring direction.
 
     Min-label propagation with a shortcut step: after neighbours exchange
     labels, every vertex also takes the label of its label, which roughly
-    halves the remaining distance each round.
+    halves the remaining distance each round.  Each vertex row carries its
+    label from the round before, so the stopping test reads the new table
+    alone.
     """
-    und = undirected(edges).persist()
+    und, hot = spread_sources(undirected(edges), hot_rows)
+    und = und.persist()
     labels = _checkpoint(vertices(edges).select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
-        msgs = und.join(labels, und.src == labels.v).select(F.col("dst").alias("v"), "label")
-        best = msgs.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
+        sent = to_salts(labels.select(F.col("v").alias("src"), "label"), hot)
+        msgs = und.join(sent, source_keys(hot)).select(
+            F.col("dst").alias("v"), "label", F.lit(None).cast("string").alias("old")
+        )
+        own = labels.select("v", "label", F.col("label").alias("old"))
+        best = msgs.unionByName(own).groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         parent = best.select(F.col("v").alias("p"), F.col("label").alias("plabel"))
         jumped = best.join(parent, best.label == parent.p, "left").select(
-            "v", F.least("label", F.coalesce("plabel", "label")).alias("label")
+            "v", F.least("label", F.coalesce("plabel", "label")).alias("label"), "old"
         )
         new = _checkpoint(jumped)
-        changed = (
-            new.alias("n").join(labels.alias("o"), "v")
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = new
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("v", "label")
         if changed == 0:
             break
     und.unpersist()
@@ -75,6 +116,7 @@ def pagerank(
     tol: float = 1e-7,
     max_rounds: int = 300,
     rounds_per_check: int = 8,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """vertex, rank: the stationary PageRank, dangling mass spread evenly.
 
@@ -88,7 +130,8 @@ def pagerank(
     relative to the value between the last two rounds.  It stops below
     ``tol``; the remaining error is then about ``tol * d / (1 - d)``.  The
     edge table is hash partitioned by source once and kept, so each round
-    shuffles only the values.
+    shuffles only the values; sources with many edges are spread over salts
+    as in ``spread_sources``.
     """
     spark = edges.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -107,14 +150,14 @@ def pagerank(
                 (F.lit(1.0) / F.col("outdeg")).alias("w"), F.lit(False).alias("own"))
         .unionByName(verts.select(F.col("v").alias("src"), F.col("v").alias("dst"),
                                   F.lit(0.0).alias("w"), F.lit(True).alias("own")))
-        .repartition(n_parts, "src")
-        .persist()
     )
+    links, hot = spread_sources(links, hot_rows)
+    links = links.repartition(n_parts, *source_keys(hot)).persist()
 
     def step(x: DataFrame, keep_old: bool) -> DataFrame:
         old = F.when(F.col("own"), F.col("x")) if keep_old else F.lit(None)
         return (
-            links.join(x.select(F.col("v").alias("src"), "x").hint("shuffle_hash"), "src")
+            links.join(to_salts(x.select(F.col("v").alias("src"), "x"), hot).hint("shuffle_hash"), source_keys(hot))
             .select(F.col("dst").alias("v"), (F.col("x") * F.col("w")).alias("c"),
                     old.cast("double").alias("old"))
             .groupBy("v").agg(F.sum("c").alias("c"), F.max("old").alias("old"))
@@ -168,18 +211,21 @@ def hops_to(edges: DataFrame, target: str, max_rounds: int = 10_000) -> DataFram
     return reached
 
 
-def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:
+def label_propagation(edges: DataFrame, rounds: int = 5, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """vertex, community: synchronous majority-label propagation.
 
     Every vertex starts with its own id; each round it takes the label most
     common among its neighbours (ignoring direction), ties to the smallest
-    label.  The per-(vertex, label) counts are aggregated map-side.
+    label.  The per-(vertex, label) counts are aggregated map-side, and hot
+    sources are spread over salts as in ``spread_sources``.
     """
-    und = undirected(edges).persist()
+    und, hot = spread_sources(undirected(edges), hot_rows)
+    und = und.persist()
     labels = _checkpoint(vertices(edges).select("v", F.col("v").alias("label")))
     for _ in range(rounds):
+        sent = to_salts(labels.select(F.col("v").alias("src"), "label"), hot)
         votes = (
-            und.join(labels, und.src == labels.v)
+            und.join(sent, source_keys(hot))
             .groupBy(F.col("dst").alias("v"), "label").agg(F.count(F.lit(1)).alias("n"))
         )
         best = votes.groupBy("v").agg(F.min(F.struct((-F.col("n")).alias("k"), "label")).alias("b"))

@@ -185,8 +185,11 @@ GRAPH = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("x", "y"),
          ("e", "c"), ("f", "e"), ("a", "d")]
 
 
-def test_connected_components(spark):
-    got = {r.vertex: r.component for r in graph.connected_components(simple_graph(spark, GRAPH)).collect()}
+# hot_rows=1 spreads every source's edges over salts in the iterative jobs.
+@pytest.mark.parametrize("hot_rows", [5_000, 1])
+def test_connected_components(spark, hot_rows):
+    got = {r.vertex: r.component
+           for r in graph.connected_components(simple_graph(spark, GRAPH), hot_rows=hot_rows).collect()}
     assert got == {v: ("a" if v in "abcdef" else "x") for v in "abcdefxy"}
 
 
@@ -205,8 +208,9 @@ def test_hops_bfs(spark):
     assert got == want
 
 
-def test_pagerank_power_iteration(spark):
-    got = {r.vertex: r.rank for r in graph.pagerank(simple_graph(spark, GRAPH)).collect()}
+@pytest.mark.parametrize("hot_rows", [5_000, 1])
+def test_pagerank_power_iteration(spark, hot_rows):
+    got = {r.vertex: r.rank for r in graph.pagerank(simple_graph(spark, GRAPH), hot_rows=hot_rows).collect()}
     ids = sorted({v for e in GRAPH for v in e})
     idx = {v: i for i, v in enumerate(ids)}
     n, d = len(ids), 0.85
@@ -258,7 +262,20 @@ def test_two_hop_reach_brute_force(spark):
     assert got == want
 
 
-def test_label_propagation_labels_every_vertex(spark):
-    got = graph.label_propagation(simple_graph(spark, GRAPH), rounds=3).collect()
-    assert {r.vertex for r in got} == {v for e in GRAPH for v in e}
-    assert {r.community for r in got if r.vertex in "xy"} <= {"x", "y"}
+@pytest.mark.parametrize("hot_rows", [5_000, 1])
+def test_label_propagation_brute_force(spark, hot_rows):
+    got = {r.vertex: r.community
+           for r in graph.label_propagation(simple_graph(spark, GRAPH), rounds=3, hot_rows=hot_rows).collect()}
+    und = defaultdict(set)
+    for p, f in GRAPH:
+        if p != f:
+            und[p].add(f)
+            und[f].add(p)
+    labels = {v: v for e in GRAPH for v in e}
+    for _ in range(3):
+        nxt = {}
+        for v, own in labels.items():
+            votes = Counter(labels[u] for u in und[v])
+            nxt[v] = min(votes, key=lambda lab: (-votes[lab], lab)) if votes else own
+        labels = nxt
+    assert got == labels
