@@ -182,31 +182,35 @@ def pagerank(
     return x.select(F.col("v").alias("vertex"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def hops_to(edges: DataFrame, target: str, max_rounds: int = 10_000) -> DataFrame:
+def hops_to(edges: DataFrame, target: str, max_rounds: int = 10_000, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """vertex, hops: fewest edges on a directed path from the vertex to ``target``.
 
     Breadth-first search backwards from the target; each round follows edges
     into the current frontier and keeps only vertices not reached before.
+    The reversed edges are keyed by the vertex they point to, and a vertex
+    listed by many people (the target itself, typically) is spread over salts
+    as in ``spread_sources``.
     """
-    rev = edges.select(F.col("friend").alias("v"), F.col("person").alias("u")).persist()
-    present = rev.where((F.col("v") == target) | (F.col("u") == target)).limit(1).count() > 0
+    rev = edges.select(F.col("friend").alias("src"), F.col("person").alias("dst"))
+    present = rev.where((F.col("src") == target) | (F.col("dst") == target)).limit(1).count() > 0
     spark = edges.sparkSession
     reached = spark.createDataFrame([(target, 0)], "vertex string, hops int")
     if not present:
-        rev.unpersist()
         return reached.limit(0)
+    rev, hot = spread_sources(rev, hot_rows)
+    rev = rev.persist()
     reached = _checkpoint(reached)
-    frontier = reached.select(F.col("vertex").alias("v"))
+    frontier = reached.select(F.col("vertex").alias("src"))
     for depth in range(1, max_rounds + 1):
         nxt = (
-            rev.join(frontier, "v").select(F.col("u").alias("vertex")).distinct()
+            rev.join(to_salts(frontier, hot), source_keys(hot)).select(F.col("dst").alias("vertex")).distinct()
             .join(reached, "vertex", "left_anti")
         )
         nxt = _checkpoint(nxt.withColumn("hops", F.lit(depth)))
         if nxt.limit(1).count() == 0:
             break
         reached = _checkpoint(reached.unionByName(nxt))
-        frontier = nxt.select(F.col("vertex").alias("v"))
+        frontier = nxt.select(F.col("vertex").alias("src"))
     rev.unpersist()
     return reached
 

@@ -12,10 +12,11 @@ import gzip
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tallygraph.plans import patterns, uploads
+from tallygraph.plans import friends, patterns, uploads
 from tallygraph.sources.patterns import invalid_patterns, load_pattern_set
 from tallygraph.sources.tables import skip_pattern_rows
 
@@ -132,3 +133,82 @@ def test_validate_skip_patterns_table(spark, base):
                 load_pattern_set(rows, set_name)
         else:
             assert load_pattern_set(rows, set_name)
+
+
+# ------------------------------------------------- graph jobs on the tables
+
+def java_split(s: str, sep: str) -> list[str]:
+    """Split like Java's String.split with a one-character separator: an empty input gives ['']."""
+    return [""] if s == "" else split_keep_inner(s, sep)
+
+
+def friend_sets_of(base: str) -> set[tuple[str, str]]:
+    """Distinct (person, entry) edges without empty entries or self-edges, one line per list_id."""
+    lines = {r["list_id"]: r["line"] for r in pq.read_table(f"{base}/friend_lists.parquet").to_pylist()}
+    edges = set()
+    for line in lines.values():
+        fields = java_split(line, ":")
+        if len(fields) < 2:
+            continue
+        for entry in java_split(fields[1], ","):
+            if entry != "" and entry != fields[0]:
+                edges.add((fields[0], entry))
+    return edges
+
+
+def test_hops_to_popular(spark, base):
+    rev = defaultdict(set)
+    for p, f in friend_sets_of(base):
+        rev[f].add(p)
+    want = {}
+    if any("1" in e for e in friend_sets_of(base)):
+        want, frontier, depth = {"1": 0}, ["1"], 0
+        while frontier:
+            depth += 1
+            nxt = sorted({u for v in frontier for u in rev[v] if u not in want})
+            for u in nxt:
+                want[u] = depth
+            frontier = nxt
+    got = {r.vertex: r.hops for r in friends.hops_to_popular(spark, base).collect()}
+    assert got == want
+
+
+def test_connected_components_table(spark, base):
+    parent: dict[str, str] = {}
+
+    def find(v):
+        while parent.setdefault(v, v) != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    for p, f in friend_sets_of(base):
+        a, b = find(p), find(f)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    want = {v: find(v) for v in list(parent)}
+    got = {r.vertex: r.component for r in friends.connected_components(spark, base).collect()}
+    assert got == want
+
+
+def test_pagerank_table(spark, base):
+    edges = friend_sets_of(base)
+    ids = sorted({v for e in edges for v in e})
+    idx = {v: i for i, v in enumerate(ids)}
+    n, d = len(ids), 0.85
+    out = defaultdict(list)
+    for p, f in edges:
+        out[idx[p]].append(idx[f])
+    dangling = np.array([i not in out for i in range(n)])
+    src = np.array([p for p, fs in out.items() for _ in fs], dtype=int)
+    dst = np.array([f for fs in out.values() for f in fs], dtype=int)
+    w = np.array([1.0 / len(fs) for fs in out.values() for _ in fs])
+    pr = np.full(n, 1.0 / n)
+    for _ in range(500):
+        nxt = np.full(n, (1 - d) / n + d * pr[dangling].sum() / n)
+        np.add.at(nxt, dst, d * pr[src] * w)
+        pr = nxt
+    got = {r.vertex: r.rank for r in friends.pagerank(spark, base).collect()}
+    assert set(got) == set(ids)
+    for v, i in idx.items():
+        assert abs(got[v] - pr[i]) <= 1e-4 * pr[i]

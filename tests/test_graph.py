@@ -193,8 +193,9 @@ def test_connected_components(spark, hot_rows):
     assert got == {v: ("a" if v in "abcdef" else "x") for v in "abcdefxy"}
 
 
-def test_hops_bfs(spark):
-    got = {r.vertex: r.hops for r in graph.hops_to(simple_graph(spark, GRAPH), "c").collect()}
+@pytest.mark.parametrize("hot_rows", [5_000, 1])
+def test_hops_bfs(spark, hot_rows):
+    got = {r.vertex: r.hops for r in graph.hops_to(simple_graph(spark, GRAPH), "c", hot_rows=hot_rows).collect()}
     rev = defaultdict(set)
     for p, f in GRAPH:
         rev[f].add(p)
