@@ -87,7 +87,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200, hot_rows: int
     label from the round before, so the stopping test reads the new table
     alone.
     """
-    und, hot = spread_sources(undirected(edges), hot_rows)
+    plain = undirected(edges).persist()
+    und, hot = spread_sources(plain, hot_rows)
     und = und.persist()
     labels = _checkpoint(vertices(edges).select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
@@ -107,6 +108,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200, hot_rows: int
         if changed == 0:
             break
     und.unpersist()
+    plain.unpersist()
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
 
 
@@ -223,7 +225,8 @@ def label_propagation(edges: DataFrame, rounds: int = 5, hot_rows: int = HOT_GRO
     label.  The per-(vertex, label) counts are aggregated map-side, and hot
     sources are spread over salts as in ``spread_sources``.
     """
-    und, hot = spread_sources(undirected(edges), hot_rows)
+    plain = undirected(edges).persist()
+    und, hot = spread_sources(plain, hot_rows)
     und = und.persist()
     labels = _checkpoint(vertices(edges).select("v", F.col("v").alias("label")))
     for _ in range(rounds):
@@ -238,6 +241,7 @@ def label_propagation(edges: DataFrame, rounds: int = 5, hot_rows: int = HOT_GRO
         )
         labels = _checkpoint(new)
     und.unpersist()
+    plain.unpersist()
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("community"))
 
 
