@@ -81,12 +81,16 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered 1..k.
 
-    A large group is first cut to ``k`` rows inside ``buckets`` sub-groups
-    (by a hash of ``spread``), so no task sorts a whole hot group; the final
-    ranking sees at most ``k * buckets`` rows per group.
+    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark
+    plans a partial window group limit: every map task keeps at most ``k``
+    rows per group before the shuffle, so a hot group sends at most ``k`` rows
+    per task.  Above that threshold (or with the limit switched off) a large
+    group is first cut to ``k`` rows inside ``buckets`` sub-groups (by a hash
+    of ``spread``), so no task sorts a whole hot group.
     """
     group = list(group)
-    if spread is not None and buckets > 1:
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if spread is not None and buckets > 1 and not 0 <= k <= threshold:
         sub = F.pmod(F.xxhash64(spread), F.lit(buckets))
         pre = df.withColumn("_bucket", sub)
         w_pre = Window.partitionBy(*group, "_bucket").orderBy(*order)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallygraph.operators.counting import top_k_per_group
 from tallygraph.plans import corpus, documents, follows, friends
 from tallygraph.sources.files import latest_uploads
 
@@ -51,3 +53,33 @@ def test_word_count_combines_before_shuffle(spark, small):
     text = plan(corpus.word_count_table(spark, small))
     assert text.count("HashAggregate") >= 2
     assert "partial_count" in text
+
+
+def _scored_rows(spark):
+    # One group holds most rows, with tied scores, next to small groups.
+    rows = [("hot", i % 37, f"item{i:04d}") for i in range(3000)]
+    rows += [(f"g{j}", j * i % 5, f"x{i}") for j in range(6) for i in range(j + 1)]
+    return rows, spark.createDataFrame(rows, "g string, score int, item string")
+
+
+@pytest.mark.parametrize("threshold", ["1000", "-1"])
+def test_top_k_per_group_matches_brute_force(spark, threshold):
+    rows, df = _scored_rows(spark)
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, threshold)
+    try:
+        got = top_k_per_group(df, ["g"], [F.desc("score"), F.asc("item")], 10, spread=F.col("item")).collect()
+    finally:
+        spark.conf.set(key, before)
+    want = []
+    for g in {r[0] for r in rows}:
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:10]
+        want += [(g, s, item, i + 1) for i, (_, s, item) in enumerate(ranked)]
+    assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark):
+    _, df = _scored_rows(spark)
+    text = plan(top_k_per_group(df, ["g"], [F.desc("score"), F.asc("item")], 10, spread=F.col("item")))
+    assert "WindowGroupLimit" in text and "Partial" in text
