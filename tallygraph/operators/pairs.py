@@ -17,7 +17,8 @@ pair meets in exactly one cell and each cell holds about ``(d/s)**2`` pairs.
 
 The hot-group table is broadcast only after its row count is checked against
 ``max_hot_groups``; a larger table is joined by a shuffle instead, so every
-hot group is split whatever their number.
+hot group is split whatever their number.  When no group is hot the pairs
+come from a plain self-join on the group.
 """
 
 from __future__ import annotations
@@ -132,23 +133,32 @@ def member_pairs(
     # are written once to the shared work folder, so the input is read,
     # parsed and shuffled once instead of once per use.
     weighted = stage_table(weighted, "pair_members")
-    tagged = tag_salts(weighted, group, hot_side(hot_groups(weighted, group, hot_rows), max_hot_groups))
-    # Grid cell of a pair: the row of its left member, the column of its right one.
-    n = F.col("_n_salt")
-    every = F.explode(F.sequence(F.lit(0), n - 1))
-    a = tagged.select(
-        *group, *carry, F.col(member).alias("person_a"), F.col("_m").alias("_ma"),
-        *[F.col(c).alias(f"{c}_a") for c in member_extra],
-        F.pmod(F.xxhash64(F.col(member), F.lit(1)), n.cast("bigint")).cast("int").alias("_i"),
-        every.alias("_j"),
-    )
-    b = tagged.select(
-        *group, F.col(member).alias("person_b"), F.col("_m").alias("_mb"),
-        *[F.col(c).alias(f"{c}_b") for c in member_extra],
-        every.alias("_i"),
-        F.pmod(F.xxhash64(F.col(member), F.lit(2)), n.cast("bigint")).cast("int").alias("_j"),
-    )
-    joined = a.join(b, [*group, "_i", "_j"]).drop("_i", "_j")
+    hot = hot_groups(weighted, group, hot_rows)
+    if hot.limit(1).count() == 0:
+        # No group is hot: a plain self-join on the group.
+        a = weighted.select(*group, *carry, F.col(member).alias("person_a"), F.col("_m").alias("_ma"),
+                            *[F.col(c).alias(f"{c}_a") for c in member_extra])
+        b = weighted.select(*group, F.col(member).alias("person_b"), F.col("_m").alias("_mb"),
+                            *[F.col(c).alias(f"{c}_b") for c in member_extra])
+        joined = a.join(b, group)
+    else:
+        tagged = tag_salts(weighted, group, hot_side(hot, max_hot_groups))
+        # Grid cell of a pair: the row of its left member, the column of its right one.
+        n = F.col("_n_salt")
+        every = F.explode(F.sequence(F.lit(0), n - 1))
+        a = tagged.select(
+            *group, *carry, F.col(member).alias("person_a"), F.col("_m").alias("_ma"),
+            *[F.col(c).alias(f"{c}_a") for c in member_extra],
+            F.pmod(F.xxhash64(F.col(member), F.lit(1)), n.cast("bigint")).cast("int").alias("_i"),
+            every.alias("_j"),
+        )
+        b = tagged.select(
+            *group, F.col(member).alias("person_b"), F.col("_m").alias("_mb"),
+            *[F.col(c).alias(f"{c}_b") for c in member_extra],
+            every.alias("_i"),
+            F.pmod(F.xxhash64(F.col(member), F.lit(2)), n.cast("bigint")).cast("int").alias("_j"),
+        )
+        joined = a.join(b, [*group, "_i", "_j"]).drop("_i", "_j")
     same = F.col("person_a") == F.col("person_b")
     keep = F.col("person_a") < F.col("person_b")
     if with_repeats:
