@@ -112,6 +112,58 @@ def connected_components(edges: DataFrame, max_rounds: int = 200, hot_rows: int
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
 
 
+def pagerank_links(edges: DataFrame, verts: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The cached edge table of a PageRank round, and its hot-source table.
+
+    Rows are src, dst, w = 1/out(src), own.  Every vertex also gets a
+    self-row of weight 0 (``own``) that carries its own value through the
+    round, so a round reads the values once: one join, one aggregation, and
+    vertices nobody lists keep their teleport term.  The table is hash
+    partitioned by source (and salt), kept in memory and materialized.
+    """
+    n_parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outdeg = edges.groupBy("person").agg(F.count(F.lit(1)).alias("outdeg"))
+    links = (
+        edges.join(outdeg, "person")
+        .select(F.col("person").alias("src"), F.col("friend").alias("dst"),
+                (F.lit(1.0) / F.col("outdeg")).alias("w"), F.lit(False).alias("own"))
+        .unionByName(verts.select(F.col("v").alias("src"), F.col("v").alias("dst"),
+                                  F.lit(0.0).alias("w"), F.lit(True).alias("own")))
+    )
+    links, hot = spread_sources(links, hot_rows)
+    links = links.repartition(n_parts, *source_keys(hot)).persist()
+    # Materialized before any round is planned: until then the adaptive
+    # planner cannot rely on the cached partitioning and would shuffle the
+    # edges again in every round of the first batch.
+    links.count()
+    return links, hot
+
+
+def pagerank_round(
+    links: DataFrame,
+    hot: DataFrame | None,
+    x: DataFrame,
+    teleport: float,
+    damping: float,
+    keep_old: bool = False,
+) -> DataFrame:
+    """One round: v, x = teleport + damping * incoming shares, old (the previous x when ``keep_old``).
+
+    A shuffled hash join built on the values meets the cached edge table
+    without moving it, and the shares are combined map-side before the one
+    shuffle of the round.  ``x`` is read once, so chained rounds grow the
+    plan linearly.
+    """
+    old = F.when(F.col("own"), F.col("x")) if keep_old else F.lit(None)
+    values = to_salts(x.select(F.col("v").alias("src"), "x"), hot).hint("shuffle_hash")
+    return (
+        links.join(values, source_keys(hot))
+        .select(F.col("dst").alias("v"), (F.col("x") * F.col("w")).alias("c"), old.cast("double").alias("old"))
+        .groupBy("v").agg(F.sum("c").alias("c"), F.max("old").alias("old"))
+        .select("v", (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("x"), "old")
+    )
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -135,44 +187,19 @@ def pagerank(
     shuffles only the values; sources with many edges are spread over salts
     as in ``spread_sources``.
     """
-    spark = edges.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     verts = _checkpoint(vertices(edges))
     n = verts.count()
     if n == 0:
         return verts.select(F.col("v").alias("vertex"), F.lit(0.0).alias("rank"))
     teleport = (1.0 - damping) / n
-    outdeg = edges.groupBy("person").agg(F.count(F.lit(1)).alias("outdeg"))
-    # Every vertex also gets a self-row of weight 0 that carries its own
-    # value through the round, so a round reads the values once: one join,
-    # one aggregation, and vertices nobody lists keep their teleport term.
-    links = (
-        edges.join(outdeg, "person")
-        .select(F.col("person").alias("src"), F.col("friend").alias("dst"),
-                (F.lit(1.0) / F.col("outdeg")).alias("w"), F.lit(False).alias("own"))
-        .unionByName(verts.select(F.col("v").alias("src"), F.col("v").alias("dst"),
-                                  F.lit(0.0).alias("w"), F.lit(True).alias("own")))
-    )
-    links, hot = spread_sources(links, hot_rows)
-    links = links.repartition(n_parts, *source_keys(hot)).persist()
-
-    def step(x: DataFrame, keep_old: bool) -> DataFrame:
-        old = F.when(F.col("own"), F.col("x")) if keep_old else F.lit(None)
-        return (
-            links.join(to_salts(x.select(F.col("v").alias("src"), "x"), hot).hint("shuffle_hash"), source_keys(hot))
-            .select(F.col("dst").alias("v"), (F.col("x") * F.col("w")).alias("c"),
-                    old.cast("double").alias("old"))
-            .groupBy("v").agg(F.sum("c").alias("c"), F.max("old").alias("old"))
-            .select("v", (F.lit(teleport) + F.lit(damping) * F.col("c")).alias("x"), "old")
-        )
-
+    links, hot = pagerank_links(edges, verts, hot_rows)
     x = _checkpoint(verts.select("v", F.lit(1.0 / n).alias("x")))
     done = 0
     delta = None
     while done < max_rounds:
         batch = min(rounds_per_check, max_rounds - done)
         for i in range(batch):
-            x = step(x.select("v", "x"), keep_old=i == batch - 1)
+            x = pagerank_round(links, hot, x.select("v", "x"), teleport, damping, keep_old=i == batch - 1)
         x = _checkpoint(x)
         done += batch
         delta = x.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]

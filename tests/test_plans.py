@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tallygraph.operators import graph
 from tallygraph.operators.counting import top_k_per_group
 from tallygraph.plans import corpus, documents, follows, friends
 from tallygraph.sources.files import latest_uploads
@@ -83,3 +84,29 @@ def test_top_k_limits_each_group_before_the_shuffle(spark):
     _, df = _scored_rows(spark)
     text = plan(top_k_per_group(df, ["g"], [F.desc("score"), F.asc("item")], 10, spread=F.col("item")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("hot_rows", [5_000, 1])
+def test_pagerank_round_plan(spark, hot_rows):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "person string, friend string")
+    verts = graph.vertices(edges)
+    links, hot = graph.pagerank_links(edges, verts, hot_rows)
+    start = verts.select("v", F.lit(0.25).alias("x"))
+
+    def chained(rounds):
+        x = start
+        for _ in range(rounds):
+            x = graph.pagerank_round(links, hot, x.select("v", "x"), 0.0375, 0.85)
+        return plan(x)
+
+    one, four, eight = chained(1), chained(4), chained(8)
+    links.unpersist()
+    nodes = {k: len(text.splitlines()) for k, text in ((1, one), (4, four), (8, eight))}
+    assert "ShuffledHashJoin" in one
+    if hot is None:
+        # The cached edges keep their partitioning: nothing shuffles them again.
+        assert not [line for line in one.splitlines()
+                    if "hashpartitioning(src" in line and "ENSURE_REQUIREMENTS" in line]
+    # Each round reads the values once, so the plan (one line per node) grows
+    # linearly with the rounds chained between checkpoints, not exponentially.
+    assert nodes[8] - nodes[4] < 2 * (nodes[4] - nodes[1])
