@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tallygraph.plans import friends, patterns, uploads
+from tallygraph.plans import corpus, friends, patterns, uploads
 from tallygraph.sources.patterns import invalid_patterns, load_pattern_set
 from tallygraph.sources.tables import skip_pattern_rows
 
@@ -212,3 +212,24 @@ def test_pagerank_table(spark, base):
     assert set(got) == set(ids)
     for v, i in idx.items():
         assert abs(got[v] - pr[i]) <= 1e-4 * pr[i]
+
+
+def _corpus_with_lines(spark, small, folder, lines):
+    """A doc_lines table with the given line texts, each on its own line_id (made up for the test)."""
+    template = spark.read.parquet(f"{small}/doc_lines.parquet").dropDuplicates(["line_id"]).limit(len(lines)).collect()
+    assert len(template) == len(lines)
+    rows = [r.asDict() | {"line": text} for r, text in zip(template, lines)]
+    schema = spark.read.parquet(f"{small}/doc_lines.parquet").schema
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/doc_lines.parquet")
+    return folder
+
+
+def test_word_collocations_by_hand(spark, small, tmp_path):
+    base = _corpus_with_lines(spark, small, str(tmp_path / "pairs"), ["A b", "a B.", "a, b", "c"])
+    got = corpus.word_collocations(spark, base).collect()
+    # 7 words (a x3, b x3, c), 3 adjacent pairs, all (a, b): ln((3/3) / ((3/7) * (3/7))).
+    assert [(r.first, r.second, r.cnt) for r in got] == [("a", "b", 3)]
+    assert abs(got[0].pmi - np.log(49 / 9)) < 1e-12
+
+    none = corpus.word_collocations(spark, _corpus_with_lines(spark, small, str(tmp_path / "solo"), ["solo", "", None]))
+    assert none.columns == ["first", "second", "cnt", "pmi"] and none.count() == 0
