@@ -8,6 +8,7 @@ Spark jobs.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import re
 from collections import Counter, defaultdict
@@ -233,3 +234,17 @@ def test_word_collocations_by_hand(spark, small, tmp_path):
 
     none = corpus.word_collocations(spark, _corpus_with_lines(spark, small, str(tmp_path / "solo"), ["solo", "", None]))
     assert none.columns == ["first", "second", "cnt", "pmi"] and none.count() == 0
+
+
+def test_collection_vocabulary_growth_by_hand(spark, small, tmp_path):
+    day1 = dt.datetime(2026, 3, 1, 23, 30)
+    day2 = dt.datetime(2026, 3, 2, 0, 30)
+    # Made-up lines: (collection, written_at, text); a line without collection is left out.
+    made_up = [("x", day1, "Red fox"), ("x", day2, "fox hen"), ("y", day2, "red"), ("x", day2, "RED"), (None, day1, "owl")]
+    template = spark.read.parquet(f"{small}/doc_lines.parquet").dropDuplicates(["line_id"]).limit(len(made_up)).collect()
+    schema = spark.read.parquet(f"{small}/doc_lines.parquet").schema
+    rows = [r.asDict() | {"collection": c, "written_at": w, "line": t} for r, (c, w, t) in zip(template, made_up)]
+    base = str(tmp_path / "growth")
+    spark.createDataFrame(rows, schema).write.parquet(f"{base}/doc_lines.parquet")
+    got = sorted(tuple(r) for r in corpus.collection_vocabulary_growth(spark, base).collect())
+    assert got == [("x", "2026-03-01", 2, 2), ("x", "2026-03-02", 1, 3), ("y", "2026-03-02", 1, 1)]
