@@ -1,10 +1,10 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its distinct five-word shingles.  128 minima of that
+A document is the set of its distinct five-word shingles.  512 minima of that
 set are taken.  Groups of four full minima form 32 bands, and documents that
 share a band are candidates: a pair at similarity 0.75 shares none with a
 chance of 5 in a million.  Of every minimum only the two lowest bits are
-kept; packed in four 64-bit words, they give an estimate of the similarity by
+kept; packed in 16 64-bit words, they give an estimate of the similarity by
 XOR and bit counts, corrected for bits that agree by accident.  Candidates
 whose estimate is far below the threshold go, the others are compared on
 their full shingle sets.
@@ -32,11 +32,11 @@ from tallygraph.operators.components import component_stars
 from tallygraph.session import stage_table, table_path
 
 BANDS, BAND_ROWS = 32, 4
-MINIMA = BANDS * BAND_ROWS
+MINIMA = 512
 KEPT_BITS = 2
 SIMILAR_PERCENT = 75
-#: Candidates estimated below this are not compared: over four standard errors under the threshold.
-LEAST_ESTIMATE = 0.55
+#: Candidates estimated below this are not compared: four standard errors under the threshold.
+LEAST_ESTIMATE = 0.66
 
 _seeded = np.random.default_rng(7)
 _FACTORS = _seeded.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -46,11 +46,11 @@ SIGNATURE_WORDS = MINIMA * KEPT_BITS // 64
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of 128 permutations of 32-bit numbers."""
+    """The smallest value of the set under each of 512 permutations of 32-bit numbers."""
     low = np.full(MINIMA, 0xFFFFFFFF, dtype=np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(values), 1024):
-        np.minimum(low, (_FACTORS[:, None] * values[None, at : at + 1024]).min(axis=1), out=low)
+    for at in range(0, len(values), 256):
+        np.minimum(low, (_FACTORS[:, None] * values[None, at : at + 256]).min(axis=1), out=low)
     return low
 
 
@@ -66,7 +66,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bits.append(None)
                 continue
             least = minima(shingles).astype(np.uint64)
-            bands.append(mix((least.reshape(BANDS, BAND_ROWS) * _BAND_FACTORS).sum(axis=1)).view(np.int64))
+            bands.append(mix((least[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS) * _BAND_FACTORS).sum(axis=1)).view(np.int64))
             kept = (least & np.uint64((1 << KEPT_BITS) - 1)).reshape(SIGNATURE_WORDS, -1)
             bits.append((kept << _BIT_PLACES).sum(axis=1, dtype=np.uint64).view(np.int64))
         yield pa.RecordBatch.from_arrays(
@@ -175,12 +175,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select("band", "node", F.coalesce("component", "node").alias("component"),
                 F.coalesce("first_component", "first").alias("first_component"))
     )
-    apart = stage_table(placed.where("component != first_component").join(bits, "node"), "unreached_members")
+    sketched = nodes.select("node", "bits", "bands")
+    apart = stage_table(placed.where("component != first_component").join(sketched, "node"), "unreached_members")
     if not apart.isEmpty():
-        others = placed.join(apart.select("band").distinct(), "band", "left_semi").join(bits, "node")
-        left = apart.select("band", F.col("node").alias("a"), F.col("component").alias("in_a"), F.col("bits").alias("bits_a"))
-        right = others.select("band", F.col("node").alias("b"), F.col("component").alias("in_b"), F.col("bits").alias("bits_b"))
-        across = left.join(right, "band").where((F.col("in_a") != F.col("in_b")) & close)
+        others = placed.join(apart.select("band").distinct(), "band", "left_semi").join(sketched, "node")
+        left = apart.select("band", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "bits", "bands")])
+        right = others.select("band", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "bits", "bands")])
+        # Of all bands that two members share, the first brings them together.
+        shared = F.filter(F.arrays_zip("bands_a", "bands_b"), lambda z: z["bands_a"] == z["bands_b"])
+        met = (F.col("component_a") != F.col("component_b")) & close & (shared[0]["bands_a"] == F.col("band"))
+        across = left.join(right, "band").where(met).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links = links.unionByName(_confirm(across.distinct().join(links, ["a", "b"], "left_anti"), nodes, docs))
         stars = component_stars(links)
