@@ -1,8 +1,14 @@
-"""Dropping rows of a document table by id."""
+"""Choosing rows of a document table by id."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """A stable fold of a row: the CRC-32 of its id, written as text, modulo ``folds``; 0 without an id."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, id_col: str = "doc_id") -> DataFrame:

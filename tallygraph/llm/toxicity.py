@@ -21,13 +21,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.llm.row_choice import fold
 from tallygraph.session import stage_table, table_path
 
 #: The classifier is fitted on at most this many labelled documents, and keeps at most this many cues.
 TRAINING_ROWS = 20_000
 MOST_CUES = 5_000
 #: A cue stands in at least this many toxic documents, and its likelihood ratio statistic is at least this.
-LEAST_DOCUMENTS, LEAST_RATIO = 3, 14.0
+LEAST_DOCUMENTS, LEAST_RATIO = 3, 18.0
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 THREAT_WEIGHT = 3.0
 REACH_OF_NEGATION = 3
@@ -141,11 +142,11 @@ class ToxicityModel:
 def _stems(text: Column) -> Column:
     """The distinct words of a text, and the beginnings of its words marked with ``*``."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)")))
-    starts = [
-        F.transform(F.filter(words, lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*")))
-        for n in STEM_LENGTHS
-    ]
-    return F.array_distinct(F.concat(F.filter(words, lambda w: F.length(w) >= STEM_LENGTHS[0]), *starts))
+
+    def starts(n: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+
+    return F.array_distinct(F.concat(F.filter(words, lambda w: F.length(w) >= STEM_LENGTHS[0]), *map(starts, STEM_LENGTHS)))
 
 
 def _log_odds(toxic: pd.Series, clean: pd.Series, n_toxic: int, n_clean: int) -> pd.Series:
@@ -227,17 +228,12 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def remainder(id_col: str, folds: int) -> Column:
-    """A stable fold of a row: the CRC-32 of its id, written as text, modulo ``folds``."""
-    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
-
-
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """doc_id, held_out, score, predicted for all ``documents``; a fifth of the labels is held out of the fit."""
     docs = spark.read.parquet(table_path(base, "documents"))
     labels = spark.read.parquet(table_path(base, "labels"))
-    model = learn_toxicity(docs, labels.where(remainder("doc_id", 5) != 0))
-    scored = docs.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    model = learn_toxicity(docs, labels.where(fold("doc_id", 5) != 0))
+    scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
