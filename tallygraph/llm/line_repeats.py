@@ -42,7 +42,7 @@ def _windows(lines: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: the id, the text without repeated passages, n_lines and n_removed.
+    """One row per document: the id, the text without repeated passages, and n_removed, its removed lines.
 
     The first occurrence is the one in the document with the smallest id, and
     the earliest there.  Rows equal in id and text are treated as one, so all
@@ -51,7 +51,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     own = F.xxhash64("id", "text")
-    seen = docs.select("id", own.alias("row"), F.posexplode(_windows(laid_out_lines(F.col("text")))).alias("line", "window"))
+    hashed = stage_table(docs.select("id", own.alias("row"), _windows(laid_out_lines(F.col("text"))).alias("windows")), "line_windows")
+    seen = hashed.select("id", "row", F.posexplode("windows").alias("line", "window"))
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "line")
     firsts = stage_table(
         seen.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"),
@@ -67,8 +68,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )[0]
     return found.select(
         F.col("id").alias(id_col), F.when(F.col("windows").isNull(), F.col("text")).otherwise(kept).alias(text_col),
-        F.size(lines).alias("n_lines"), F.coalesce(F.size(removed), F.lit(0)).alias("n_removed"),
-    ).withColumn("n_removed", F.greatest("n_removed", F.lit(0)))
+        F.when(F.col("windows").isNull(), 0).otherwise(F.size(removed)).alias("n_removed"),
+    )
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:

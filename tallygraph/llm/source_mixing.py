@@ -110,14 +110,13 @@ def _dealt_blocks(spark: SparkSession, quotas: list[tuple[int, int]], shard_bloc
 def drawn_documents(
     docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, **targets: object
 ) -> DataFrame:
-    """``docs`` with size, source_size, target, taken and shards, one row per document.
+    """doc, size, source_size, target, taken and shards, one row per document; ``doc`` holds the columns of ``docs``.
 
     ``taken`` is the number of words that the mix takes of a document, with
     repeats, and ``shards`` names the shard of each copy.  The words taken of
     a source equal its target, rounded: where it ends within a pass, the last
     document is cut.  Null texts have no words.  Null is a source like any
-    other.  Identical rows are treated one by one.  Columns of ``docs`` with
-    these names are replaced.
+    other.  Identical rows are treated one by one.
     """
     spark = docs.sparkSession
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
@@ -167,9 +166,7 @@ def drawn_documents(
     cut = drawn.where("cut_after is not null").withColumn(
         "taken", F.col("words") * (F.size("shards") - 1) + F.least(F.col("words"), room)
     )
-    added = ["size", "source_size", "target", "taken", "shards"]
-    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in added]
-    return whole.unionByName(cut).withColumnRenamed("words", "size").select(*kept, *added)
+    return whole.unionByName(cut).select("doc", F.col("words").alias("size"), "source_size", "target", "taken", "shards")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
@@ -178,18 +175,21 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is such a column, follows the text of a cut
     document.
     """
-    drawn = drawn_documents(docs)
-    copy = drawn.select("*", F.posexplode("shards").alias("copy", "shard"))
+    copy = drawn_documents(docs).select("*", F.posexplode("shards").alias("copy", "shard"))
     words = F.least(F.col("size"), F.greatest(F.lit(0), F.col("taken") - F.col("copy") * F.col("size")))
     copy = copy.withColumn("words", words).where("words > 0 or size = 0")
-    copy = copy.withColumn("text", F.when(F.col("words") < F.col("size"), first_words(F.col("text"), F.col("words"))).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        copy = copy.withColumn("n_chars", F.when(F.col("words") < F.col("size"), F.length("text")).otherwise(F.col("n_chars")))
-    shuffled = copy.withColumn("turn", F.xxhash64(F.lit(SEED), "copy", "doc_id", "text")).repartitionByRange("shard", "turn")
-    return shuffled.sortWithinPartitions("shard", "turn").select(*docs.columns)
+    cut, text = F.col("words") < F.col("size"), F.col("doc.text")
+    text = F.when(cut, first_words(text, F.col("words"))).otherwise(text)
+    written = {"text": text, "n_chars": F.when(cut, F.length(text)).otherwise(F.col("doc")["n_chars"]) if "n_chars" in docs.columns else None}
+    shown = copy.select(
+        "shard", F.xxhash64(F.lit(SEED), "copy", "doc.doc_id", "doc.text").alias("turn"),
+        F.struct(*[written.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]).alias("doc"),
+    )
+    shuffled = shown.repartitionByRange("shard", "turn").sortWithinPartitions("shard", "turn")
+    return shuffled.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def mixed_document_amounts(spark: SparkSession, base: str) -> DataFrame:
     """How much of every row of the ``documents`` table the mix takes."""
     docs = spark.read.parquet(table_path(base, "documents"))
-    return drawn_documents(docs).select("doc_id", "size", "source_size", "target", "taken")
+    return drawn_documents(docs).select("doc.doc_id", "size", "source_size", "target", "taken")
