@@ -11,7 +11,6 @@ from tallygraph.functions.text import (
     strip_patterns,
     text_lines,
     utc_day,
-    utc_hour_start,
     whitespace_words,
 )
 
@@ -26,6 +25,5 @@ __all__ = [
     "strip_patterns",
     "text_lines",
     "utc_day",
-    "utc_hour_start",
     "whitespace_words",
 ]

@@ -115,9 +115,3 @@ def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp as 'YYYY-MM-DD', whatever the session zone."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
     return F.date_from_unix_date(days).cast("string")
-
-
-def utc_hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour holding a timestamp."""
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / hour) * hour)

@@ -36,11 +36,6 @@ def count_tokens(
     return sum_by_key(words, [*keep, "word"])
 
 
-def distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    """One row per key."""
-    return df.select(key).distinct()
-
-
 def line_and_field_totals(lines: DataFrame, fields: Column, keys: Sequence[str] = ()) -> DataFrame:
     """Number of lines and of fields (``n_lines``, ``n_words``), without exploding.
 
@@ -65,11 +60,6 @@ def column_total(df: DataFrame, column: str) -> int:
     return int(df.agg(F.coalesce(F.sum(column), F.lit(0))).first()[0])
 
 
-def rank_desc(df: DataFrame, count_col: str = "cnt", key_col: str = "word") -> DataFrame:
-    """Total order: count descending, then key ascending by code point."""
-    return df.orderBy(F.desc(count_col), F.asc(key_col))
-
-
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],
@@ -107,12 +97,6 @@ def union_inputs(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def swap_key_value(df: DataFrame) -> DataFrame:
-    """The two columns of a key/value table in the other order."""
-    key, value = df.columns
-    return df.select(value, key)
-
-
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:
     """Rows ordered by the key's code points, the order a sorted shuffle produces."""
     return df.orderBy(F.asc(key))

@@ -10,10 +10,12 @@ never vertex data.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygraph.operators.components import component_stars
 from tallygraph.operators.pairs import (
     HOT_GROUP_ROWS,
     copied_side,
@@ -24,7 +26,7 @@ from tallygraph.operators.pairs import (
     spread_side,
     tag_salts,
 )
-from tallygraph.session import stage_table, work_dir
+from tallygraph.session import run_folder, stage_table, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -78,38 +80,12 @@ def source_keys(hot: DataFrame | None) -> list[str]:
     return ["src"] if hot is None else ["src", "_salt"]
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """vertex, component: the smallest id reachable ignoring direction.
-
-    Min-label propagation with a shortcut step: after neighbours exchange
-    labels, every vertex also takes the label of its label, which roughly
-    halves the remaining distance each round.  Each vertex row carries its
-    label from the round before, so the stopping test reads the new table
-    alone.
-    """
-    plain = undirected(edges).persist()
-    und, hot = spread_sources(plain, hot_rows)
-    und = und.persist()
-    labels = _checkpoint(vertices(edges).select("v", F.col("v").alias("label")))
-    for _ in range(max_rounds):
-        sent = to_salts(labels.select(F.col("v").alias("src"), "label"), hot)
-        msgs = und.join(sent, source_keys(hot)).select(
-            F.col("dst").alias("v"), "label", F.lit(None).cast("string").alias("old")
-        )
-        own = labels.select("v", "label", F.col("label").alias("old"))
-        best = msgs.unionByName(own).groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        parent = best.select(F.col("v").alias("p"), F.col("label").alias("plabel"))
-        jumped = best.join(parent, best.label == parent.p, "left").select(
-            "v", F.least("label", F.coalesce("plabel", "label")).alias("label"), "old"
-        )
-        new = _checkpoint(jumped)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("v", "label")
-        if changed == 0:
-            break
-    und.unpersist()
-    plain.unpersist()
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+def connected_components(edges: DataFrame) -> DataFrame:
+    """vertex, component: the smallest id reachable ignoring direction."""
+    stars = component_stars(edges.select("person", "friend"))
+    return vertices(edges).join(stars, F.col("v") == F.col("vertex"), "left").select(
+        F.col("v").alias("vertex"), F.coalesce("component", "v").alias("component")
+    )
 
 
 def pagerank_links(edges: DataFrame, verts: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> tuple[DataFrame, DataFrame | None]:
@@ -167,8 +143,7 @@ def pagerank_round(
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-7,
-    max_rounds: int = 300,
+    tol: float = 2e-6,
     rounds_per_check: int = 8,
     hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
@@ -196,12 +171,11 @@ def pagerank(
     x = _checkpoint(verts.select("v", F.lit(1.0 / n).alias("x")))
     done = 0
     delta = None
-    while done < max_rounds:
-        batch = min(rounds_per_check, max_rounds - done)
-        for i in range(batch):
-            x = pagerank_round(links, hot, x.select("v", "x"), teleport, damping, keep_old=i == batch - 1)
+    while True:
+        for i in range(rounds_per_check):
+            x = pagerank_round(links, hot, x.select("v", "x"), teleport, damping, keep_old=i == rounds_per_check - 1)
         x = _checkpoint(x)
-        done += batch
+        done += rounds_per_check
         delta = x.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         if delta is None or delta < tol:
             break
@@ -211,14 +185,15 @@ def pagerank(
     return x.select(F.col("v").alias("vertex"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def hops_to(edges: DataFrame, target: str, max_rounds: int = 10_000, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def hops_to(edges: DataFrame, target: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """vertex, hops: fewest edges on a directed path from the vertex to ``target``.
 
     Breadth-first search backwards from the target; each round follows edges
     into the current frontier and keeps only vertices not reached before.
     The reversed edges are keyed by the vertex they point to, and a vertex
     listed by many people (the target itself, typically) is spread over salts
-    as in ``spread_sources``.
+    as in ``spread_sources``.  A round adds its vertices to the folder of
+    reached ones and rewrites nothing.
     """
     rev = edges.select(F.col("friend").alias("src"), F.col("person").alias("dst"))
     present = rev.where((F.col("src") == target) | (F.col("dst") == target)).limit(1).count() > 0
@@ -228,20 +203,20 @@ def hops_to(edges: DataFrame, target: str, max_rounds: int = 10_000, hot_rows: i
         return reached.limit(0)
     rev, hot = spread_sources(rev, hot_rows)
     rev = rev.persist()
-    reached = _checkpoint(reached)
+    levels = run_folder(spark, "hops")
+    reached.write.parquet(f"{levels}/level=0")
     frontier = reached.select(F.col("vertex").alias("src"))
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         nxt = (
             rev.join(to_salts(frontier, hot), source_keys(hot)).select(F.col("dst").alias("vertex")).distinct()
-            .join(reached, "vertex", "left_anti")
+            .join(spark.read.schema(reached.schema).parquet(levels), "vertex", "left_anti")
         )
-        nxt = _checkpoint(nxt.withColumn("hops", F.lit(depth)))
-        if nxt.limit(1).count() == 0:
+        nxt.withColumn("hops", F.lit(depth)).write.parquet(f"{levels}/level={depth}")
+        frontier = spark.read.schema(reached.schema).parquet(f"{levels}/level={depth}").select(F.col("vertex").alias("src"))
+        if frontier.isEmpty():
             break
-        reached = _checkpoint(reached.unionByName(nxt))
-        frontier = nxt.select(F.col("vertex").alias("src"))
     rev.unpersist()
-    return reached
+    return spark.read.schema(reached.schema).parquet(levels).select("vertex", "hops")
 
 
 def label_propagation(edges: DataFrame, rounds: int = 5, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:

@@ -34,8 +34,6 @@ from tallygraph.session import stage_table
 HOT_GROUP_ROWS = 5_000
 # Largest hot-group table that is broadcast; a larger one is shuffled.
 MAX_HOT_GROUPS = 10_000
-# Largest number of pieces one group is split into.
-MAX_SALTS = 1_024
 
 
 def hot_groups(
@@ -48,7 +46,7 @@ def hot_groups(
     The row count per group is aggregated map-side first.
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    pieces = F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(MAX_SALTS)).cast("int")
+    pieces = F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int")
     return sizes.where(F.col("_rows") > F.lit(hot_rows)).select(*keys, pieces.alias("_n_salt"))
 
 

@@ -54,7 +54,7 @@ def heavy_hitters(words: DataFrame, k: int, capacity: int = 4096) -> DataFrame:
 
 def minhash_similar_pairs(
     sets: DataFrame,
-    bands: int = 40,
+    bands: int = 80,
     rows_per_band: int = 3,
     min_similarity: float = 0.5,
 ) -> DataFrame:
@@ -65,8 +65,8 @@ def minhash_similar_pairs(
     all values of one band agree.  Candidates are then scored by their exact
     Jaccard similarity (the sketch only prunes the pair space), and those at
     or above ``min_similarity`` are kept.  A pair with similarity ``s`` is a
-    candidate with probability ``1 - (1 - s**r)**b``; with the defaults that is
-    over 0.9999 for ``s >= 0.6``.
+    candidate with probability ``1 - (1 - s**r)**b``; with the defaults it is
+    missed at ``s = 0.6`` once in 300 million.
     """
     n_hash = bands * rows_per_band
     elems = sets.select("person", "friend").distinct()

@@ -174,14 +174,13 @@ def distinct_words(spark: SparkSession, base: str, out: str | None = None) -> Da
     return sinks.read_records(spark, out).select(F.col("value").alias("word"))
 
 
-def line_word_totals(spark: SparkSession, base: str) -> DataFrame:
-    """n_lines, n_words: one row of totals; no row is exploded or shuffled."""
-    return line_and_field_totals(_present(corpus_lines(spark, base)), space_fields("line"))
-
-
-def line_word_counters(spark: SparkSession, base: str) -> dict:
-    """The same totals as job counters: {"n_lines": ..., "n_words": ...}."""
-    return line_word_totals(spark, base).first().asDict()
+def line_word_totals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """n_lines, n_words: one row of totals, also reported as counters in ``<out>/_COUNTERS`` and the log."""
+    totals = stage_table(line_and_field_totals(_present(corpus_lines(spark, base)), space_fields("line")), "line_word_totals")
+    counters = totals.first().asDict()
+    sinks.write_counters(spark, out or run_folder(spark, "line_word_counters"), counters)
+    log.info("line_word_totals %s", counters)
+    return totals
 
 
 def file_line_word_totals(spark: SparkSession, base: str) -> DataFrame:

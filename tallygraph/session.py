@@ -10,6 +10,8 @@ temporary folder of its own when none is set.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import tempfile
 import uuid
 
@@ -45,13 +47,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def _remove_staged(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``stage_table`` wrote in this process."""
+    with contextlib.suppress(Exception):  # the session may have ended before the process
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stage_table(df, job: str):
     """Write ``df`` as a Parquet table under the shared work folder and read it back.
 
     Cuts the lineage: every later use reads the written files once instead
     of recomputing the input, and a lost executor costs no recomputation of
-    what came before.
+    what came before.  The files stay until this process ends.
     """
     path = run_folder(df.sparkSession, job)
+    atexit.register(_remove_staged, df.sparkSession, path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -125,7 +125,11 @@ def write_int_tally_file(df: DataFrame, path: str, key: str = "word", value: str
     RDD API; the records stay distributed.
     """
     rdd = df.select(key, value).rdd.map(lambda r: _checked_pair(r[0], r[1]))
-    rdd.saveAsSequenceFile(path)
+    # The classes are named, since an empty file has no record to infer them from.
+    rdd.saveAsNewAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        keyClass="org.apache.hadoop.io.Text", valueClass="org.apache.hadoop.io.IntWritable",
+    )
 
 
 def read_int_tally_file(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallygraph.session import work_dir
+
 OVERWRITE = "overwrite"
 FAIL_IF_EXISTS = "errorifexists"
 
@@ -66,13 +68,13 @@ def write_sorted_file(
 ) -> None:
     """Write the rows as one totally ordered text file.
 
-    The sort itself is a parallel range-partitioned sort; only the final write
-    is one task, because one file is one stream.  ``coalesce(1)`` reads the
-    sorted partitions in order, so the file keeps the total order.
+    A parallel sort writes its partitions to the checkpoint folder first.
+    One task then copies them in order into the file, without sorting.
     """
     refuse_overlap(path, input_paths)
     records = df.orderBy(*order).select(key_value_record(*df.columns).alias("value"))
-    write_records(records.coalesce(1), path, mode)
+    work_dir(df.sparkSession)
+    write_records(records.checkpoint().coalesce(1), path, mode)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.functions.text import text_lines
 from tallygraph.session import table_path
 
 
@@ -55,12 +54,3 @@ def skip_pattern_rows(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table_path(base, "skip_patterns")).select(
         "pattern_id", "set_name", "line_no", "pattern"
     )
-
-
-def document_lines(spark: SparkSession, base: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Lines of every ``documents`` text, one row per line, with the asked columns.
-
-    Every document is its own row, even when two texts are equal.
-    """
-    df = spark.read.parquet(table_path(base, "documents"))
-    return df.select(*columns, F.explode(text_lines("text")).alias("line"))

@@ -16,7 +16,6 @@ late can still fall into it.
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,29 +176,22 @@ def _hourly_counts(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _watermark_micros(query) -> int | None:
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return int(datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp() * 1_000_000)
-
-
-def _open_hours(spark: SparkSession, base: str, watermark: int | None) -> DataFrame:
+def _open_hours(spark: SparkSession, base: str, closed: DataFrame) -> DataFrame:
     """Hours the stream has not emitted yet, counted once the input has ended.
 
-    Append mode emits an hour when the watermark passes its end; at the end of
-    the input the remaining hours are complete and are computed from the same
-    rows with the same rules.
+    Append mode emits an hour when the watermark passes its end, earlier hours
+    first; at the end of the input the hours after the last one in ``closed``
+    are complete and are computed from the same rows with the same rules.
+    The table itself says where to go on, so a restart without new data adds
+    nothing twice.
     """
     lines = corpus_lines(spark, base, ("line", "written_at", "arrived_at")).where(~_is_late())
     hour = F.lit(3_600_000_000)
     start = F.floor(F.unix_micros("written_at") / hour) * hour
-    if watermark is not None:
-        # Hours ending after the watermark are those starting at or after the
-        # watermark's own hour; as a bound on written_at it reaches the scan.
-        first_open = (watermark // 3_600_000_000) * 3_600_000_000
-        lines = lines.where(F.col("written_at") >= F.timestamp_micros(F.lit(first_open)))
+    last = closed.agg(F.max(F.unix_micros("window_start"))).first()[0]
+    if last is not None:
+        # A bound on written_at, so that it reaches the scan.
+        lines = lines.where(F.col("written_at") >= F.timestamp_micros(F.lit(last + 3_600_000_000)))
     tokens = lines.select("written_at", F.explode(_ranking_tokens(F.col("line"))).alias("word"))
     return (
         tokens.withColumn("window_start", F.timestamp_micros(start))
@@ -219,9 +211,9 @@ def stream_windowed_word_count(spark: SparkSession, base: str, root: str | None
     def append(batch: DataFrame, batch_id: int) -> None:
         write_part(batch, table, batch_id)
 
-    query = run_available(hourly.writeStream.outputMode("append").foreachBatch(append), ckpt)
+    run_available(hourly.writeStream.outputMode("append").foreachBatch(append), ckpt)
     closed = read_parts(spark, table, WINDOW_SCHEMA)
-    return closed.unionByName(_open_hours(spark, base, _watermark_micros(query)))
+    return closed.unionByName(_open_hours(spark, base, closed))
 
 
 TRENDING_SCHEMA = T.StructType([
@@ -249,9 +241,9 @@ def stream_trending_words(spark: SparkSession, base: str, root: str | None = Non
     def append(batch: DataFrame, batch_id: int) -> None:
         write_part(_top3(batch), table, batch_id)
 
-    query = run_available(hourly.writeStream.outputMode("append").foreachBatch(append), ckpt)
+    run_available(hourly.writeStream.outputMode("append").foreachBatch(append), ckpt)
     closed = read_parts(spark, table, TRENDING_SCHEMA)
-    return closed.unionByName(_top3(_open_hours(spark, base, _watermark_micros(query))))
+    return closed.unionByName(_top3(_open_hours(spark, base, closed)))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -25,7 +25,11 @@ from pyspark.sql.types import StructType
 from tallygraph.sources import versioned
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Files that one micro-batch takes; the rest waits for the next.
+FILES_PER_BATCH = 10_000
+
+
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, one file or a folder of files, read as a stream.
 
     New files landing in the folder become new micro-batches.  A single file
@@ -40,7 +44,7 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
         source = f"{path[:-1]}[{path[-1]}]"
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(source)
     )
 
@@ -109,7 +113,8 @@ def upsert(
     if version in versioned.committed_versions(batch.sparkSession, root):
         return
     prior = [v for v in versioned.committed_versions(batch.sparkSession, root) if v < version]
-    incoming = batch.select(*columns, (present if present is not None else F.lit(True)).alias("_present"))
+    # Kept for both uses below, so the streaming state is read and written once.
+    incoming = batch.select(*columns, (present if present is not None else F.lit(True)).alias("_present")).persist()
     if prior:
         old = batch.sparkSession.read.parquet(f"{root.rstrip('/')}/v={prior[-1]:08d}")
         kept = old.alias("old").join(incoming.alias("new"), _same_keys(keys), "left_anti")
@@ -117,6 +122,7 @@ def upsert(
     else:
         merged = incoming.where("_present").select(*columns)
     merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={version:08d}")
+    incoming.unpersist()
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

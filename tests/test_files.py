@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tallygraph.plans.corpus import word_count_normalized
+from tallygraph.plans.corpus import line_word_totals, word_count_normalized
 from tallygraph.sources import sinks
 from tallygraph.sources.adjacency import read_adjacency_files
 from tallygraph.sources.files import (
@@ -145,3 +145,15 @@ def test_normalized_count_reports_counter(spark, small, scratch):
     total = sum(r.cnt for r in counts.collect())
     with open(f"{out}/_COUNTERS") as fh:
         assert fh.read() == f"input_words\t{total}\n"
+
+
+def test_tally_file_without_records(spark, scratch):
+    none = spark.createDataFrame([], "word string, cnt long")
+    write_int_tally_file(none, f"{scratch}/empty")
+    assert read_int_tally_file(spark, f"{scratch}/empty").count() == 0
+
+
+def test_line_word_totals_reports_counters(spark, small, scratch):
+    totals = line_word_totals(spark, small, out=f"{scratch}/totals").first()
+    with open(f"{scratch}/totals/_COUNTERS") as f:
+        assert f.read() == f"n_lines\t{totals.n_lines}\nn_words\t{totals.n_words}\n"

@@ -65,35 +65,6 @@ def test_common_neighbors_small_graphs(spark):
     assert common(spark, ["9:x", "10:x"]) == [("10", "9", "x")]
 
 
-# Inverted index of a fourteen-person sample graph: who lists each person.
-LISTED_BY = {
-    "A": "BCDFGHIKO", "B": "AEFJ", "C": "ABEFGHK", "D": "ACEFGHKL", "E": "ABDFGHLM",
-    "F": "ACDGLM", "G": "M", "H": "O", "I": "CO", "J": "O", "K": "BO", "L": "DE",
-    "M": "EF", "O": "AFHIJ",
-}
-
-
-def sample_lines():
-    out = defaultdict(list)
-    for friend, listers in LISTED_BY.items():
-        for p in listers:
-            out[p].append(friend)
-    return [f"{p}:{','.join(fs)}" for p, fs in sorted(out.items())]
-
-
-def test_sample_graph(spark):
-    edges = edges_of(spark, sample_lines())
-    assert edges.count() == 58
-    pairs = member_pairs(edges, ["friend"], "person")
-    assert pairs.agg(F.sum("k")).first()[0] == 148
-    got = {(a, b): f for a, b, f in common(spark, sample_lines())}
-    assert len(got) == 74
-    assert got[("A", "B")] == "C E"
-    assert got[("A", "F")] == "B C D E O"
-    assert got[("G", "H")] == "A C D E"
-    assert ("B", "J") not in got
-
-
 def brute_common(lines):
     out = defaultdict(list)
     for line in lines:
@@ -112,6 +83,11 @@ def brute_common(lines):
     return result
 
 
+def test_common_neighbors_of_a_made_up_graph(spark):
+    lines = [f"n{p}:" + ",".join(f"n{(p * p + 3 * k) % 17}" for k in range(2 + p % 5)) for p in range(17)]
+    assert {(a, b): f for a, b, f in common(spark, lines)} == brute_common(lines)
+
+
 def test_hot_friends_are_split_without_changing_results(spark):
     # Made-up graph: everyone lists the popular account '1', some twice.
     lines = [f"{p}:1,{p % 7},{'1' if p % 5 == 0 else p % 3}" for p in range(60)]
@@ -185,14 +161,18 @@ GRAPH = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("x", "y"),
          ("e", "c"), ("f", "e"), ("a", "d")]
 
 
-# hot_rows=1 spreads every source's edges over salts in the iterative jobs.
-@pytest.mark.parametrize("hot_rows", [5_000, 1])
-def test_connected_components(spark, hot_rows):
-    got = {r.vertex: r.component
-           for r in graph.connected_components(simple_graph(spark, GRAPH), hot_rows=hot_rows).collect()}
+def test_connected_components(spark):
+    got = {r.vertex: r.component for r in graph.connected_components(simple_graph(spark, GRAPH)).collect()}
     assert got == {v: ("a" if v in "abcdef" else "x") for v in "abcdefxy"}
 
 
+def test_long_chain_has_complete_components_and_hops(spark):
+    chain = simple_graph(spark, [(f"v{i:03}", f"v{i + 1:03}") for i in range(40)])
+    assert {r.component for r in graph.connected_components(chain).collect()} == {"v000"}
+    assert {r.vertex: r.hops for r in graph.hops_to(chain, "v040").collect()} == {f"v{i:03}": 40 - i for i in range(41)}
+
+
+# hot_rows=1 spreads every source's edges over salts in the iterative jobs.
 @pytest.mark.parametrize("hot_rows", [5_000, 1])
 def test_hops_bfs(spark, hot_rows):
     got = {r.vertex: r.hops for r in graph.hops_to(simple_graph(spark, GRAPH), "c", hot_rows=hot_rows).collect()}

@@ -21,10 +21,16 @@ from tallygraph.sources.tables import corpus_lines
 from tallygraph.streaming import corpus as corpus_streams
 from tallygraph.streaming import files as file_streams
 from tallygraph.streaming import graph as graph_streams
+from tallygraph.streaming import tables as stream_tables
 
 from conftest import rows
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(stream_tables, "FILES_PER_BATCH", 1)
+
+
 def land(src_base, name, dest_base, order_col, parts, upto):
     """Write parts ``0 .. upto-1`` of ``name`` (split in ``parts`` by ``order_col``)."""
     table = pq.read_table(f"{src_base}/{name}.parquet")
@@ -101,6 +107,12 @@ def test_trending_words_stream(spark, src, scratch):
     assert rows(got) == rows(want)
 
 
+@pytest.mark.parametrize("job", [corpus_streams.stream_windowed_word_count, corpus_streams.stream_trending_words])
+def test_restart_without_new_data_repeats_no_hour(spark, small, scratch, job):
+    first = rows(job(spark, small, root=f"{scratch}/job"))
+    assert rows(job(spark, small, root=f"{scratch}/job")) == first
+
+
 def test_late_lines_stream(spark, src, scratch):
     got = two_sittings(spark, corpus_streams.stream_late_lines, src, scratch, "doc_lines", "arrived_at")
     lines = corpus_lines(spark, src, ("path", "written_at", "arrived_at"))
