@@ -18,17 +18,20 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.llm.row_choice import fold
+from tallygraph.llm.word_hashes import shingle_sets
 from tallygraph.session import stage_table, table_path
 
 #: The classifier is fitted on at most this many labelled documents, and keeps at most this many cues.
 TRAINING_ROWS = 20_000
 MOST_CUES = 5_000
-#: A cue stands in at least this many toxic documents, and its likelihood ratio statistic is at least this.
-LEAST_DOCUMENTS, LEAST_RATIO = 3, 18.0
+#: A cue stands in at least this many toxic documents, which are at least this share of all documents that have it,
+#: and its likelihood ratio statistic is at least the last number.
+LEAST_DOCUMENTS, LEAST_TOXIC_SHARE, LEAST_RATIO = 3, 0.8, 18.0
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 THREAT_WEIGHT = 3.0
 REACH_OF_NEGATION = 3
@@ -46,6 +49,9 @@ KINDS = ("insult", "threat", "aimed", "denied", "quoted")
 _PRIOR = np.array([1.0, 1.0, 1.3, 0.4, 0.4])
 _PRIOR_STRENGTH = 0.5
 
+#: Odd factors that permute the shingle hashes.
+_MINIMA = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
+
 Tagged = list[tuple[str, float]]
 
 
@@ -149,6 +155,26 @@ def _stems(text: Column) -> Column:
     return F.array_distinct(F.concat(F.filter(words, lambda w: F.length(w) >= STEM_LENGTHS[0]), *map(starts, STEM_LENGTHS)))
 
 
+def _without_copies(docs: DataFrame) -> DataFrame:
+    """One document for each of three shingle minima in turn.
+
+    Copies and near copies share minima.  Counted one by one, the copies of a
+    toxic document would make cues of its harmless words.
+    """
+
+    def with_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = [[int((s * k).min().view(np.int64)) if len(s) else 0 for k in _MINIMA] for s in shingle_sets(batch.column("text"))]
+            columns = [pa.array([row[k] for row in low], pa.int64()) for k in range(len(_MINIMA))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, "low_0", "low_1", "low_2"])
+
+    docs = docs.select("text", F.col("toxic").cast("int").alias("toxic"))
+    found = docs.mapInArrow(with_minima, "text string, toxic int, low_0 long, low_1 long, low_2 long")
+    for k in range(len(_MINIMA)):
+        found = found.dropDuplicates([f"low_{k}", "toxic"])
+    return found.select("text", "toxic")
+
+
 def _log_odds(toxic: pd.Series, clean: pd.Series, n_toxic: int, n_clean: int) -> pd.Series:
     ratio = np.log((toxic + 0.5) / (n_toxic + 1.0)) - np.log((clean + 0.5) / (n_clean + 1.0))
     return (ratio * toxic / (toxic + 1.0)).clip(lower=0.0)
@@ -180,9 +206,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
     # Broadcast: at most ``rows`` pairs of numbers.
-    sample = stage_table(
-        docs.select("doc_id", "text").join(F.broadcast(stage_table(chosen, "toxicity_labels")), "doc_id"), "toxicity_sample"
-    )
+    labelled = docs.select("doc_id", "text").join(F.broadcast(stage_table(chosen, "toxicity_labels")), "doc_id")
+    sample = stage_table(_without_copies(labelled), "toxicity_sample")
     size = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = size.get(1, 0), size.get(0, 0)
     share = max(n_toxic, 1) / max(n_toxic + n_clean, 1)
@@ -194,7 +219,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     counted = (
         sample.select("toxic", F.explode(_stems(F.col("text"))).alias("cue"))
         .groupBy("cue").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .where((F.col("in_toxic") >= LEAST_DOCUMENTS) & (F.col("in_toxic") > 4 * expected / 2) & (ratio >= LEAST_RATIO))
+        .where((F.col("in_toxic") >= LEAST_DOCUMENTS) & (F.col("in_toxic") >= LEAST_TOXIC_SHARE * (F.col("in_toxic") + F.col("in_clean"))) & (ratio >= LEAST_RATIO))
         .orderBy(ratio.desc(), "cue").limit(MOST_CUES)
     ).toPandas()
     toxic, clean = counted["in_toxic"].astype(float), counted["in_clean"].astype(float)
