@@ -1,10 +1,10 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its distinct five-word shingles.  512 minima of that
+A document is the set of its distinct five-word shingles.  1024 minima of that
 set are taken.  Groups of four full minima form 32 bands, and documents that
 share a band are candidates: a pair at similarity 0.75 shares none with a
 chance of 5 in a million.  Of every minimum only the two lowest bits are
-kept; packed in 16 64-bit words, they give an estimate of the similarity by
+kept; packed in 32 64-bit words, they give an estimate of the similarity by
 XOR and bit counts, corrected for bits that agree by accident.  Candidates
 whose estimate is far below the threshold go, the others are compared on
 their full shingle sets.
@@ -32,11 +32,11 @@ from tallygraph.operators.components import component_stars
 from tallygraph.session import stage_table, table_path
 
 BANDS, BAND_ROWS = 32, 4
-MINIMA = 512
+MINIMA = 1024
 KEPT_BITS = 2
 SIMILAR_PERCENT = 75
 #: Candidates estimated below this are not compared: four standard errors under the threshold.
-LEAST_ESTIMATE = 0.66
+LEAST_ESTIMATE = 0.685
 
 _seeded = np.random.default_rng(7)
 _FACTORS = _seeded.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -46,11 +46,11 @@ SIGNATURE_WORDS = MINIMA * KEPT_BITS // 64
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of 512 permutations of 32-bit numbers."""
+    """The smallest value of the set under each of 1024 permutations of 32-bit numbers."""
     low = np.full(MINIMA, 0xFFFFFFFF, dtype=np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(values), 256):
-        np.minimum(low, (_FACTORS[:, None] * values[None, at : at + 256]).min(axis=1), out=low)
+    for at in range(0, len(values), 128):
+        np.minimum(low, (_FACTORS[:, None] * values[None, at : at + 128]).min(axis=1), out=low)
     return low
 
 
