@@ -61,10 +61,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     later = seen.join(firsts, "window").where(place != F.col("first"))
     marked = stage_table(later.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("windows")), "repeated_lines")
     found = docs.withColumn("row", own).join(marked, "row", "left")
-    lines = laid_out_lines(F.col("text"))
     removed = F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(w, w + WINDOW_LINES - 1))))
+    # The lines are bound to a name, so that they are laid out once.
     kept = F.transform(
-        F.array(removed), lambda gone: F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(gone, i)), "")
+        F.array(laid_out_lines(F.col("text"))),
+        lambda lines: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda i: F.get(lines, i)), ""
+        ),
     )[0]
     return found.select(
         F.col("id").alias(id_col), F.when(F.col("windows").isNull(), F.col("text")).otherwise(kept).alias(text_col),
