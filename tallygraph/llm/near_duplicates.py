@@ -111,7 +111,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
     named = stage_table(pairs.select("a", "b").distinct(), "similar_pairs")
-    asked = named.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    asked = named.select(F.col("a").alias("node")).distinct().union(named.select("b").distinct()).distinct()
     wanted = nodes.join(asked, "node", "left_semi").select("node", "high", F.col("id").alias("node_id"))
     texts = stage_table(
         docs.join(wanted, F.col("id").eqNullSafe(F.col("node_id")))
