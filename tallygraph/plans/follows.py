@@ -21,10 +21,10 @@ from tallygraph.operators.changes import apply_changes
 from tallygraph.plans.friends import (
     ADJACENCY_CTES,
     common_neighbors_table,
-    mutual_counts_table,
     raw_edges,
+    top_candidates,
 )
-from tallygraph.session import run_folder
+from tallygraph.session import run_folder, stage_table
 from tallygraph.sources import versioned
 from tallygraph.sources.adjacency import simple_edges
 from tallygraph.sources.tables import follow_events
@@ -72,27 +72,31 @@ def common_neighbors_current(spark: SparkSession, base: str) -> DataFrame:
     return common_neighbors_table(current_graph(spark, base), distinct=True)
 
 
+def with_degrees(pairs: DataFrame, graph: DataFrame) -> DataFrame:
+    """``pairs`` (person, candidate, n_common, ...) plus jaccard, out_deg and in_deg in ``graph``."""
+    out_deg = graph.groupBy("person").agg(F.count(F.lit(1)).alias("out_deg"))
+    in_deg = graph.groupBy(F.col("friend").alias("candidate")).agg(F.count(F.lit(1)).alias("in_deg"))
+    cand_out = out_deg.select(F.col("person").alias("candidate"), F.col("out_deg").alias("cand_out"))
+    return (
+        pairs.join(out_deg, "person", "left").join(cand_out, "candidate", "left").join(in_deg, "candidate", "left")
+        .fillna(0, ["out_deg", "cand_out", "in_deg"])
+        .withColumn("jaccard", F.coalesce(F.try_divide(
+            F.col("n_common").cast("double"), F.col("out_deg") + F.col("cand_out") - F.col("n_common")), F.lit(0.0)))
+    )
+
+
 def pair_features(pairs: DataFrame, graph: DataFrame) -> DataFrame:
     """person, candidate plus n_common, jaccard, out_deg, in_deg in ``graph``.
 
     Common friends are found by looking each of the person's friends up in
     the candidate's friend set, so pairs sharing nobody get n_common = 0.
     """
-    out_deg = graph.groupBy("person").agg(F.count(F.lit(1)).alias("out_deg"))
-    in_deg = graph.groupBy(F.col("friend").alias("candidate")).agg(F.count(F.lit(1)).alias("in_deg"))
-    cand_out = out_deg.select(F.col("person").alias("candidate"), F.col("out_deg").alias("cand_out"))
     shared = (
         pairs.join(graph, "person")
         .join(graph.select(F.col("person").alias("candidate"), "friend"), ["candidate", "friend"], "left_semi")
         .groupBy("person", "candidate").agg(F.count(F.lit(1)).alias("n_common"))
     )
-    return (
-        pairs.join(shared, ["person", "candidate"], "left")
-        .join(out_deg, "person", "left").join(cand_out, "candidate", "left").join(in_deg, "candidate", "left")
-        .fillna(0, ["n_common", "out_deg", "cand_out", "in_deg"])
-        .withColumn("jaccard", F.coalesce(F.try_divide(
-            F.col("n_common").cast("double"), F.col("out_deg") + F.col("cand_out") - F.col("n_common")), F.lit(0.0)))
-    )
+    return with_degrees(pairs.join(shared, ["person", "candidate"], "left").fillna(0, ["n_common"]), graph)
 
 
 def negative_pairs(positives: DataFrame, graph: DataFrame, seed: int, bucket_rows: int = 100_000) -> DataFrame:
@@ -149,21 +153,23 @@ def binned_auc(scored: DataFrame, bins: int = 10_000) -> float | None:
     return area / (total_pos * total_neg)
 
 
-def link_prediction_model(spark: SparkSession, base: str, seed: int = 7):
+def link_prediction_model(spark: SparkSession, base: str, seed: int = 7, per_person: int = 100):
     """Fit the follow model; returns (scored candidates, held-out area under ROC).
 
     Training pairs are the follows the change log adds to the stored graph
     (positives) and as many sampled non-edges (negatives), all described by
     their features in the stored graph.  A logistic regression is fitted on a
-    hash split of them and evaluated on the rest.  Candidates are people
-    sharing at least one friend with ``person`` in the stored graph but not yet
-    listed by them; every candidate is scored.
+    hash split of them and evaluated on the rest.  Scored are, for every
+    person, the ``per_person`` people who share the most friends with them in
+    the current graph and whom they don't follow there, with their features in
+    that graph.
     """
-    graph = stored_graph(spark, base)
-    current = current_graph(spark, base)
-    positives = (
+    graph = stage_table(stored_graph(spark, base), "stored_graph")
+    current = stage_table(current_graph(spark, base), "current_graph")
+    positives = stage_table(
         current.join(graph, ["person", "friend"], "left_anti")
-        .select("person", F.col("friend").alias("candidate"))
+        .select("person", F.col("friend").alias("candidate")),
+        "new_follows",
     )
     negatives = negative_pairs(positives, graph, seed)
     training = pair_features(
@@ -180,11 +186,7 @@ def link_prediction_model(spark: SparkSession, base: str, seed: int = 7):
     if auc is not None:
         log.info("link_prediction held-out AUC=%.4f", auc)
 
-    counts = mutual_counts_table(graph)
-    both = counts.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate")).unionByName(
-        counts.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate")))
-    cands = both.join(graph.select("person", F.col("friend").alias("candidate")), ["person", "candidate"], "left_anti")
-    scored = model.transform(pair_features(cands, graph))
+    scored = model.transform(with_degrees(top_candidates(current, per_person), current))
     result = scored.select(
         "person", "candidate", F.col("n_common").cast("bigint"), "jaccard",
         vector_to_array("probability")[1].alias("score"),

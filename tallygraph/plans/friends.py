@@ -181,9 +181,11 @@ def approx_friend_jaccard(spark: SparkSession, base: str) -> DataFrame:
     return minhash_similar_pairs(friend_sets(spark, base))
 
 
-def friend_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """person, rank, candidate, n_common: the top ``k`` people not yet listed."""
-    sets = friend_sets(spark, base)
+def top_candidates(sets: DataFrame, k: int) -> DataFrame:
+    """person, rank, candidate, n_common: the ``k`` people not yet listed who share the most friends.
+
+    ``sets`` has each (person, friend) edge once.
+    """
     counts = mutual_counts_table(sets)
     both = counts.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"), "n_common").unionByName(
         counts.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"), "n_common")
@@ -195,6 +197,11 @@ def friend_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataF
     return top.select("person", F.col("rank").cast("int"), "candidate", F.col("n_common").cast("bigint"))
 
 
+def friend_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """person, rank, candidate, n_common: the top ``k`` people not yet listed."""
+    return top_candidates(friend_sets(spark, base), k)
+
+
 def reciprocal_pairs(spark: SparkSession, base: str) -> DataFrame:
     """person_a < person_b where each lists the other."""
     sets = friend_sets(spark, base)

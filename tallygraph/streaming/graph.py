@@ -75,14 +75,14 @@ def pair_count_deltas(changed: DataFrame, unchanged: DataFrame) -> DataFrame:
     as 0/1; ``unchanged`` holds present edges that did not change.  For each
     friend, a pair's count changes by ``now_a*now_b - was_a*was_b``; pairs of
     two unchanged people do not change.  Only the changed edges' friends are
-    touched, and the join with a popular friend's listers is salted.
+    touched, and both joins split popular friends.
     """
     steady = unchanged.select(F.col("person").alias("b"), "friend")
     ch = changed.select(F.col("person").alias("a"), "friend", "was", "now")
     one_side = salted_join(steady, ch, ["friend"], "b").select(
         "a", "b", (F.col("now") - F.col("was")).alias("d"))
     other = ch.select(F.col("a").alias("b"), "friend", F.col("was").alias("was_b"), F.col("now").alias("now_b"))
-    both = ch.join(other, "friend").where(F.col("a") < F.col("b")).select(
+    both = salted_join(ch, other, ["friend"], "a").where(F.col("a") < F.col("b")).select(
         "a", "b", (F.col("now") * F.col("now_b") - F.col("was") * F.col("was_b")).alias("d"))
     deltas = one_side.where(F.col("a") != F.col("b")).unionByName(both)
     return deltas.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from tallygraph.plans.follows import link_prediction_model
+from tallygraph.plans.follows import current_graph, link_prediction_model
 
 
 def made_up_tables(spark, folder):
@@ -45,3 +45,18 @@ def test_held_out_auc(spark, scratch):
     rows = scored.collect()
     assert rows and all(0.0 <= r.score <= 1.0 for r in rows)
     assert all(r.n_common >= 1 for r in rows)
+
+
+def test_scores_only_pairs_that_do_not_follow_each_other_yet(spark, scratch):
+    base = made_up_tables(spark, scratch)
+    following = {(r.person, r.friend) for r in current_graph(spark, base).collect()}
+    friends = {}
+    for person, friend in following:
+        friends.setdefault(person, set()).add(friend)
+    rows = link_prediction_model(spark, base, per_person=5)[0].collect()
+    assert {r.person for r in rows} == set(friends)
+    for person in friends:
+        mine = {r.candidate: r.n_common for r in rows if r.person == person}
+        shared = {c: len(friends[person] & friends[c]) for c in friends if c != person and c not in friends[person]}
+        best = sorted((c for c in shared if shared[c]), key=lambda c: (-shared[c], c))[:5]
+        assert mine == {c: shared[c] for c in best}
