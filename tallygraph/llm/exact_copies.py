@@ -75,16 +75,16 @@ def copy_index(texts: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFr
     )
 
 
-def _check_bytes(docs: DataFrame, index: DataFrame) -> None:
+def _check_bytes(docs: DataFrame) -> None:
     """Compare the bytes of all texts that share an entry; fail if two differ.
 
     Grouping by the text itself compares bytes, and equal texts merge before
-    the shuffle.
+    the shuffle, so a very common text costs one row per task.
     """
-    shared = index.where("copies > 1").select("address").distinct()
-    texts = docs.select(normalised_text(F.col("text")).alias("text")).withColumn("address", F.xxhash64("text"))
-    different = texts.join(shared, "address", "left_semi").groupBy("address", "text").agg(F.count(F.lit(1)).alias("n"))
-    per_entry = different.groupBy("address", F.unhex(F.sha2("text", 256)).alias("digest")).agg(F.count(F.lit(1)).alias("texts"))
+    different = docs.select(normalised_text(F.col("text")).alias("text")).distinct()
+    per_entry = different.groupBy(F.xxhash64("text").alias("address"), F.unhex(F.sha2("text", 256)).alias("digest")).agg(
+        F.count(F.lit(1)).alias("texts")
+    )
     if not per_entry.where("texts > 1").isEmpty():
         raise ValueError("different texts have the same SHA-256 digest; no document was dropped")
 
@@ -106,7 +106,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "text_addresses",
     )
     index = copy_index(texts)
-    _check_bytes(docs, index)
+    _check_bytes(docs)
     found = texts.join(index.select("address", "digest", "first", "copies"), ["address", "digest"])
     return found.select(
         F.col("id").alias("doc_id"), F.col("first.id").alias("keep_id"), F.col("copies").alias("group_size"),
