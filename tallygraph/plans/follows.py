@@ -67,6 +67,25 @@ def apply_follow_changes(spark: SparkSession, base: str, table: str | None = Non
     return versioned.read_latest(spark, table).select("person", "friend")
 
 
+def follow_periods(events: DataFrame) -> DataFrame:
+    """person, friend, valid_from, valid_to: when each person followed each friend.
+
+    An event counts only if it changes the state that the one before it left;
+    of events at one moment the one with the largest id decides.  ``valid_to``
+    is NULL while a period is open.
+    """
+    moments = events.groupBy("person", "friend", "changed_at").agg(F.max_by("op", "change_id").alias("op"))
+    edge = Window.partitionBy("person", "friend").orderBy("changed_at")
+    changes = moments.withColumn("before", F.coalesce(F.lag("op").over(edge), F.lit("remove"))).where("op != before")
+    ended = changes.withColumn("valid_to", F.lead("changed_at").over(edge)).where("op = 'add'")
+    return ended.select("person", "friend", F.col("changed_at").alias("valid_from"), "valid_to")
+
+
+def follow_history(spark: SparkSession, base: str) -> DataFrame:
+    """The periods of all follows in the change log, from which the graph of any past moment can be read."""
+    return follow_periods(follow_events(spark, base))
+
+
 def common_neighbors_current(spark: SparkSession, base: str) -> DataFrame:
     """person_a < person_b, friends: distinct common friends over the current graph."""
     return common_neighbors_table(current_graph(spark, base), distinct=True)
@@ -220,3 +239,10 @@ COMMON_NEIGHBORS_CURRENT_SQL = (
     "list_sort(list(a.friend)) AS friends FROM cur a JOIN cur b ON a.friend = b.friend "
     "AND a.person < b.person GROUP BY 1, 2"
 )
+FOLLOW_HISTORY_SQL = (
+    "WITH m AS (SELECT person, friend, changed_at, arg_max(op, change_id) AS op FROM follow_changes GROUP BY person, friend, changed_at), "
+    "c AS (SELECT *, coalesce(lag(op) OVER (PARTITION BY person, friend ORDER BY changed_at), 'remove') AS before FROM m), "
+    "t AS (SELECT *, lead(changed_at) OVER (PARTITION BY person, friend ORDER BY changed_at) AS valid_to "
+    "FROM c WHERE op <> before) SELECT person, friend, changed_at AT TIME ZONE 'UTC' AS valid_from, "
+    "valid_to AT TIME ZONE 'UTC' AS valid_to FROM t WHERE op = 'add'"
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tallygraph.plans import corpus, documents, follows, friends, patterns, tallies
+from tallygraph.plans import corpus, documents, follows, friends, patterns, tallies, vocabulary
 from tallygraph.streaming import corpus as corpus_streams
 from tallygraph.streaming import graph as graph_streams
 
@@ -57,6 +57,8 @@ CASES = [
     (friends.two_hop_reach, friends.TWO_HOP_REACH_SQL),
     (follows.apply_follow_changes, follows.APPLY_FOLLOW_CHANGES_SQL),
     (follows.common_neighbors_current, follows.COMMON_NEIGHBORS_CURRENT_SQL),
+    (follows.follow_history, follows.FOLLOW_HISTORY_SQL),
+    (vocabulary.collection_keywords, vocabulary.COLLECTION_KEYWORDS_SQL),
     (corpus_streams.stream_word_count, corpus.WORD_COUNT_SQL),
     (corpus_streams.stream_collection_totals, corpus_streams.STREAM_COLLECTION_TOTALS_SQL),
     (corpus_streams.stream_late_lines, corpus_streams.STREAM_LATE_LINES_SQL),
