@@ -3,9 +3,9 @@
 A document is the set of its distinct five-word shingles.  1024 minima of that
 set are taken.  Groups of four full minima form 32 bands, and documents that
 share a band are candidates: a pair at similarity 0.75 shares none with a
-chance of 5 in a million.  Of every minimum only the two lowest bits are
-kept; packed in 32 64-bit words, they give an estimate of the similarity by
-XOR and bit counts, corrected for bits that agree by accident.  Candidates
+chance of 5 in a million.  Of every minimum only two bits of
+its hash are kept; packed in 32 64-bit words, they give an estimate of the
+similarity by XOR and bit counts, corrected for bits that agree by accident.  Candidates
 whose estimate is far below the threshold go, the others are compared on
 their full shingle sets.
 
@@ -67,7 +67,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             least = minima(shingles).astype(np.uint64)
             bands.append(mix((least[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS) * _BAND_FACTORS).sum(axis=1)).view(np.int64))
-            kept = (least & np.uint64((1 << KEPT_BITS) - 1)).reshape(SIGNATURE_WORDS, -1)
+            # The lowest bits of the minima themselves would agree for all odd factors or for none.
+            kept = (mix(least) & np.uint64((1 << KEPT_BITS) - 1)).reshape(SIGNATURE_WORDS, -1)
             bits.append((kept << _BIT_PLACES).sum(axis=1, dtype=np.uint64).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(n, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),

@@ -60,6 +60,17 @@ def test_near_duplicates(made_up):
     assert drop_near_duplicates(made_up).columns == made_up.columns
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    # Made-up words; k more of them after 3k shingles leave exactly 75% in common.
+    docs = []
+    for pair in range(900):
+        k = 1 + pair % 3
+        words = [f"w{pair}x{n}" for n in range(4 * k + 4)]
+        docs += [(2 * pair, " ".join(words[: 3 * k + 4])), (2 * pair + 1, " ".join(words))]
+    groups = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in groups if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_repeated_passage_goes_where_it_comes_again(spark):
     passage = "First line here.\nSecond line there.\nThird line ends. Fourth one too."
     docs = [(1, f"Alone at first.\n{passage}"), (2, f"Before it.\n{passage}\nAfter it."), (3, "Second line there."), (4, None), (5, "")]
