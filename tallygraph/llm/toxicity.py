@@ -117,10 +117,10 @@ class Grammar:
             first = last - length + 1
             if first < done or (first and text[first - 1].isalpha()):
                 continue
-            begin = max((text.rfind(mark, done, first) + 1 for mark in ".!?;:\n"), default=0)
+            begin = max(done, *(text.rfind(mark, done, first) + 1 for mark in ".!?;:\n"))
             end = _CLAUSE_END.search(text, last)
             done = end.end() if end else len(text)
-            words = [self._tag(w) for w in _WORDS.findall(text, max(begin, 0), done)]
+            words = [self._tag(w) for w in _WORDS.findall(text, begin, done)]
             for transducer in TRANSDUCERS:
                 words = transducer(words)
             for kind, weight in words:
