@@ -6,7 +6,10 @@ lines, and all marked lines go.  Overlapping windows thus merge into one
 removed passage of any length.
 
 Paragraphs without line breaks are laid out in lines first: a line ends with
-its sentence, or after twelve words.  Equal paragraphs fall into equal lines.
+its sentence, and long sentences are broken after words whose hash is the
+smallest among their neighbours.  Where a line ends thus depends only on the
+few words around, and equal passages fall into equal lines whatever stands
+before them.
 """
 
 from __future__ import annotations
@@ -17,15 +20,54 @@ from pyspark.sql import functions as F
 from tallygraph.session import stage_table, table_path
 
 WINDOW_LINES = 3
+#: A sentence is broken after a word whose hash is the smallest among so many words on either side.
+NEIGHBOURS = 3
+#: Where no such word comes, as when one word is repeated, a line ends after so many words.
 LINE_WORDS = 12
 
 _SPACE = r" \t\n\x0B\f\r"
-_LINE = rf"[{_SPACE}]*+[^{_SPACE}]++(?:(?<![.!?])[ \t]++[^{_SPACE}]++){{0,{LINE_WORDS - 1}}}+"
+_WORD = rf"[{_SPACE}]*+[^{_SPACE}]++"
+_SENTENCE = rf"{_WORD}(?:(?<![.!?])[ \t]++[^{_SPACE}]++)*+"
+
+
+def _broken(sentence: Column) -> Column:
+    """The lines of one sentence."""
+
+    def smallest(hashes: Column, i: Column) -> Column:
+        around = F.slice(hashes, i - NEIGHBOURS + 1, 2 * NEIGHBOURS + 1)
+        # Of equal words the first counts, so that a repeated word doesn't end a line each time.
+        return F.array_position(around, F.array_min(around)) == NEIGHBOURS + 1
+
+    def ends(words: Column) -> Column:
+        n = F.size(words)
+        inner = F.transform(
+            F.array(F.transform(words, lambda w: F.xxhash64(w))),
+            lambda hashes: F.filter(F.sequence(F.lit(NEIGHBOURS), n - NEIGHBOURS - 2), lambda i: smallest(hashes, i)),
+        )[0]
+        return F.concat(F.array(F.lit(-1)), inner, F.array(n - 1))
+
+    def short(ends: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(1), F.size(ends) - 1), lambda k: F.sequence(F.get(ends, k - 1), F.get(ends, k) - 1, F.lit(LINE_WORDS)))
+        return F.concat(F.flatten(parts), F.array(F.element_at(ends, -1)))
+
+    def lines(words: Column) -> Column:
+        return F.transform(
+            F.transform(F.array(ends(words)), short),
+            lambda e: F.transform(
+                F.sequence(F.lit(1), F.size(e) - 1),
+                lambda k: F.array_join(F.slice(words, F.get(e, k - 1) + 2, F.get(e, k) - F.get(e, k - 1)), ""),
+            ),
+        )[0]
+
+    return F.transform(
+        F.array(F.regexp_extract_all(sentence, F.lit(_WORD), F.lit(0))),
+        lambda words: F.when(F.size(words) < 2 * NEIGHBOURS + 2, F.array(sentence)).otherwise(lines(words)),
+    )[0]
 
 
 def laid_out_lines(text: Column) -> Column:
     """The lines of a text, each with the white space before it; white space at the end belongs to none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_LINE), F.lit(0))
+    return F.flatten(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SENTENCE), F.lit(0)), _broken))
 
 
 def _windows(lines: Column) -> Column:

@@ -7,9 +7,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallygraph.llm.exact_copies import bucket_directory, drop_exact_copies, exact_copies
-from tallygraph.llm.line_repeats import remove_repeated_lines
+from tallygraph.llm.line_repeats import laid_out_lines, remove_repeated_lines
 from tallygraph.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -78,6 +79,27 @@ def test_repeated_passage_goes_where_it_comes_again(spark):
     assert got == {1: (docs[0][1], 0), 2: ("Before it.\nAfter it.", 4), 3: ("Second line there.", 0), 4: (None, 0), 5: ("", 0)}
 
 
+def test_repeated_passage_goes_from_mid_sentence(spark):
+    # Made-up words without a sentence end, after openings of 0 to 23 other words.
+    passage = [f"p{n * n % 101}" for n in range(70)]
+    docs = [(k, " ".join([*(f"d{k}n{n}" for n in range(k)), *passage, f"e{k}", "ends."])) for k in range(24)]
+    left = {r.doc_id: r.text.split() for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert left[0] == docs[0][1].split()
+    for k in range(1, 24):
+        own = [w for w in docs[k][1].split() if w not in passage]
+        assert [w for w in left[k] if w not in passage] == own and len(left[k]) - len(own) < 35
+
+
+def test_run_of_one_word_is_shortened(spark):
+    docs = spark.createDataFrame([(1, "so " * 120 + "it ends.")], "doc_id long, text string")
+    assert len(remove_repeated_lines(docs).first().text.split()) < 70
+
+
+def test_lines_of_a_text_join_to_the_text(made_up):
+    for r in made_up.select("text", laid_out_lines(F.col("text")).alias("lines")).collect():
+        assert "".join(r.lines) == (r.text or "").rstrip(" \t\n\x0b\f\r")
+
+
 @pytest.mark.parametrize("operator", [exact_copies, near_duplicate_groups, remove_repeated_lines, drop_exact_copies, drop_near_duplicates])
 def test_empty_table(no_documents, operator):
     assert operator(no_documents).count() == 0
