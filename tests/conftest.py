@@ -50,8 +50,3 @@ def odd(data_dir) -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def rows(df):
-    """Collected rows as sorted tuples, for order-free comparison."""
-    return sorted((tuple(r) for r in df.collect()), key=repr)

@@ -15,7 +15,7 @@ from tallygraph.operators.sketches import minhash_similar_pairs
 from tallygraph.plans.friends import common_neighbors_table, invert_adjacency_table, mutual_counts_table
 from tallygraph.sources.adjacency import list_edges, parse_adjacency, simple_edges, well_formed_lists
 
-from conftest import rows
+from compared_rows import rows
 
 
 def adjacency(spark, lines):

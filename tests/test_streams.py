@@ -23,7 +23,7 @@ from tallygraph.streaming import files as file_streams
 from tallygraph.streaming import graph as graph_streams
 from tallygraph.streaming import tables as stream_tables
 
-from conftest import rows
+from compared_rows import rows
 
 
 @pytest.fixture(autouse=True)

@@ -6,7 +6,7 @@ import datetime as dt
 import itertools
 import random
 
-from conftest import rows
+from compared_rows import rows
 
 from tallygraph.plans.follows import follow_periods
 from tallygraph.plans.vocabulary import corrections
