@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions.text import format_list
-from tallygraph.operators import graph
+from tallygraph.operators import graph, strong_components
 from tallygraph.operators.counting import top_k_per_group
 from tallygraph.operators.pairs import collect_repeated, member_pairs
 from tallygraph.operators.sketches import minhash_similar_pairs
-from tallygraph.session import run_folder
+from tallygraph.session import run_folder, stage_table
 from tallygraph.sources import sinks
 from tallygraph.sources.adjacency import (
     list_edges,
@@ -181,16 +181,34 @@ def approx_friend_jaccard(spark: SparkSession, base: str) -> DataFrame:
     return minhash_similar_pairs(friend_sets(spark, base))
 
 
+def shared_counts_per_person(pairs: DataFrame, other: str) -> DataFrame:
+    """person, ``other``, n_common: every pair of ``pairs`` (person_a, person_b, n_common) seen from both sides."""
+    sides = F.array(F.struct(F.col("person_a").alias("person"), F.col("person_b").alias(other)),
+                    F.struct(F.col("person_b").alias("person"), F.col("person_a").alias(other)))
+    return pairs.select(F.explode(sides).alias("side"), "n_common").select("side.*", "n_common")
+
+
+def common_neighbors_top_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """person, rank, other, n_common, friends: the ``k`` people who share the most listed entries with each person.
+
+    The pairs are chosen by their counts alone.  Lists of shared entries are
+    then put together for the chosen pairs only, from the two people's edges.
+    """
+    sets = stage_table(raw_edges(spark, base).distinct(), "listed_entries")
+    per_person = shared_counts_per_person(mutual_counts_table(sets), "other")
+    top = stage_table(top_k_per_group(per_person, ["person"], [F.desc("n_common"), F.asc("other")], k), "top_pairs")
+    entries = top.select("person", "other").join(sets, "person")
+    shared = entries.join(sets.withColumnRenamed("person", "other"), ["other", "friend"], "left_semi")
+    lists = shared.groupBy("person", "other").agg(F.array_sort(F.collect_list("friend")).alias("friends"))
+    return top.join(lists, ["person", "other"]).select("person", F.col("rank").cast("int"), "other", "n_common", "friends")
+
+
 def top_candidates(sets: DataFrame, k: int) -> DataFrame:
     """person, rank, candidate, n_common: the ``k`` people not yet listed who share the most friends.
 
     ``sets`` has each (person, friend) edge once.
     """
-    counts = mutual_counts_table(sets)
-    both = counts.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"), "n_common").unionByName(
-        counts.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"), "n_common")
-    )
-    fresh = both.join(
+    fresh = shared_counts_per_person(mutual_counts_table(sets), "candidate").join(
         sets.select("person", F.col("friend").alias("candidate")), ["person", "candidate"], "left_anti"
     )
     top = top_k_per_group(fresh, ["person"], [F.desc("n_common"), F.asc("candidate")], k, spread=F.col("candidate"))
@@ -250,6 +268,11 @@ def connected_components(spark: SparkSession, base: str) -> DataFrame:
     return graph.connected_components(friend_sets(spark, base))
 
 
+def strongly_connected_components(spark: SparkSession, base: str) -> DataFrame:
+    """vertex, component: circles of people who all reach one another by following, named by their smallest id."""
+    return strong_components.strongly_connected_components(friend_sets(spark, base))
+
+
 def pagerank(spark: SparkSession, base: str) -> DataFrame:
     """vertex, rank: stationary PageRank with damping 0.85."""
     return graph.pagerank(friend_sets(spark, base))
@@ -304,6 +327,13 @@ COMMON_NEIGHBORS_DISTINCT_SQL = _with(
     "SELECT a.person AS person_a, b.person AS person_b, list_sort(list(a.friend)) AS friends "
     "FROM de a JOIN de b ON a.friend = b.friend AND a.person < b.person GROUP BY 1, 2"
 )
+COMMON_NEIGHBORS_TOP_PAIRS_SQL = _with(
+    ", de AS (SELECT DISTINCT person, friend FROM edges), "
+    "pairs AS (SELECT a.person, b.person AS other, count(*) AS n_common, list_sort(list(a.friend)) AS friends "
+    "FROM de a JOIN de b ON a.friend = b.friend AND a.person <> b.person GROUP BY 1, 2) "
+    "SELECT person, rank, other, n_common, friends FROM (SELECT *, CAST(row_number() OVER "
+    "(PARTITION BY person ORDER BY n_common DESC, other) AS INTEGER) AS rank FROM pairs) WHERE rank <= 10"
+)
 FORMAT_COMMON_NEIGHBORS_SQL = _with(
     ", cn AS (SELECT a.person AS person_a, b.person AS person_b, list_sort(list(a.friend)) AS friends "
     "FROM pos a JOIN pos b ON a.friend = b.friend AND a.i < b.i GROUP BY 1, 2) "

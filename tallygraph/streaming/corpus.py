@@ -25,14 +25,8 @@ from tallygraph.functions.text import delimiter_words, fold_case, whitespace_wor
 from tallygraph.operators.counting import top_k_per_group
 from tallygraph.session import run_folder, table_path
 from tallygraph.sources.tables import corpus_lines
-from tallygraph.streaming.tables import (
-    read_current,
-    read_parts,
-    run_available,
-    stream_table,
-    upsert,
-    write_part,
-)
+from tallygraph.streaming.buckets import read_table, upsert
+from tallygraph.streaming.tables import read_parts, run_available, stream_table, write_part
 
 LATENESS = "48 hours"
 LATENESS_MICROS = 48 * 3600 * 1_000_000
@@ -70,10 +64,10 @@ def stream_word_count(spark: SparkSession, base: str, root: str | None = None) -
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id, table, ["word"], ["word", "cnt"])
+        upsert(batch, batch_id, table, ["word"], WORD_COUNT_SCHEMA)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(merge), ckpt)
-    return read_current(spark, table, WORD_COUNT_SCHEMA)
+    return read_table(spark, table, WORD_COUNT_SCHEMA)
 
 
 TOTALS_SCHEMA = T.StructType([
@@ -93,10 +87,10 @@ def stream_collection_totals(spark: SparkSession, base: str, root: str | None =
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id, table, ["collection"], ["collection", "n_lines", "n_words"])
+        upsert(batch, batch_id, table, ["collection"], TOTALS_SCHEMA)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(merge), ckpt)
-    return read_current(spark, table, TOTALS_SCHEMA)
+    return read_table(spark, table, TOTALS_SCHEMA)
 
 
 NEW_WORDS_SCHEMA = T.StructType([
@@ -121,10 +115,10 @@ def stream_new_words(spark: SparkSession, base: str, root: str | None = None) ->
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id, table, ["word"], ["word", "first_seen", "first_line_id"])
+        upsert(batch, batch_id, table, ["word"], NEW_WORDS_SCHEMA)
 
     run_available(first.writeStream.outputMode("update").foreachBatch(merge), ckpt)
-    return read_current(spark, table, NEW_WORDS_SCHEMA)
+    return read_table(spark, table, NEW_WORDS_SCHEMA)
 
 
 # -------------------------------------------------------------- late lines

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallygraph.session import run_folder, table_path
-from tallygraph.sources import versioned
 from tallygraph.sources.files import upload_lines
-from tallygraph.streaming.tables import read_current, run_available, stream_table
+from tallygraph.streaming.buckets import merge_into, read_table, touched_rows, upsert
+from tallygraph.streaming.tables import run_available, stream_table
 
 LINE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
+UPLOAD_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("file_id", T.LongType()),
+])
 
 
 def _hidden(path) -> F.Column:
@@ -39,31 +44,22 @@ def stream_ingest_raw_files(
     )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in versioned.committed_versions(spark, lines_root):
-            return
         newest = batch.groupBy("path").agg(
             F.max_by(F.struct("modified_at", "file_id", "content"), F.struct("modified_at", "file_id")).alias("u")
-        ).select("path", "u.modified_at", "u.file_id", "u.content")
-        stored = versioned.read_before(spark, uploads_root, version)
-        if stored is None:
-            stored = spark.createDataFrame([], "path string, modified_at timestamp, file_id long")
+        ).select("path", "u.modified_at", "u.file_id", "u.content").persist()
+        stored = touched_rows(newest, batch_id, uploads_root, ["path"], UPLOAD_SCHEMA)
         old = stored.select("path", F.struct("modified_at", "file_id").alias("old_key"))
         winners = newest.join(old, "path", "left").where(
             F.col("old_key").isNull() | (F.struct("modified_at", "file_id") > F.col("old_key"))
         ).drop("old_key").persist()
-        prior_lines = versioned.read_before(spark, lines_root, version)
-        if prior_lines is None:
-            prior_lines = spark.createDataFrame([], LINE_SCHEMA)
-        lines = prior_lines.join(winners.select("path"), "path", "left_anti").unionByName(
-            upload_lines(winners.select("path", "content"))
-        )
-        uploads_v = stored.join(winners.select("path"), "path", "left_anti").unionByName(
-            winners.select("path", "modified_at", "file_id")
-        )
-        versioned.write_version(uploads_v, uploads_root, version)
-        versioned.write_version(lines, lines_root, version)
+
+        def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+            return old.join(new, "path", "left_anti").unionByName(upload_lines(new.select("path", "content")))
+
+        merge_into(winners, batch_id, lines_root, ["path"], LINE_SCHEMA, replace)
+        upsert(winners, batch_id, uploads_root, ["path"], UPLOAD_SCHEMA)
         winners.unpersist()
+        newest.unpersist()
 
     run_available(uploads.writeStream.outputMode("append").foreachBatch(ingest), f"{root}/checkpoint")
-    return read_current(spark, lines_root, LINE_SCHEMA)
+    return read_table(spark, lines_root, LINE_SCHEMA)

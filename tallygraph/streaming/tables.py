@@ -4,27 +4,16 @@ Sinks written from ``foreachBatch`` are keyed by the micro-batch id, so a
 batch replayed after a restart rewrites the same output instead of adding it
 twice:
 
-* ``write_part`` appends a batch's rows as the folder ``batch=<id>``;
-* ``upsert`` keeps a table of current rows per key as versions ``v=<id+1>``:
-  each version is the previous one with the batch's keys replaced (or
-  deleted).  A version already committed for a batch is left as it is.
-
-Without a table format that supports MERGE, every upsert rewrites the table;
-with one, ``upsert`` would become a MERGE on the same keys.
+``write_part`` appends a batch's rows as the folder ``batch=<id>``.  Tables of
+current rows per key are in ``tallygraph.streaming.buckets``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallygraph.sources import versioned
-
-
 #: Files that one micro-batch takes; the rest waits for the next.
 FILES_PER_BATCH = 10_000
 
@@ -86,48 +75,3 @@ def read_parts(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     if not fs.exists(jpath):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
-
-
-def _same_keys(keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def upsert(
-    batch: DataFrame,
-    batch_id: int,
-    root: str,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    present: Column | None = None,
-) -> None:
-    """Replace the batch's keys in the versioned table at ``root``.
-
-    Rows of ``batch`` where ``present`` is false delete their key.  Keys match
-    null-safely, so a NULL key is a key like any other.
-    """
-    version = batch_id + 1
-    if version in versioned.committed_versions(batch.sparkSession, root):
-        return
-    prior = [v for v in versioned.committed_versions(batch.sparkSession, root) if v < version]
-    # Kept for both uses below, so the streaming state is read and written once.
-    incoming = batch.select(*columns, (present if present is not None else F.lit(True)).alias("_present")).persist()
-    if prior:
-        old = batch.sparkSession.read.parquet(f"{root.rstrip('/')}/v={prior[-1]:08d}")
-        kept = old.alias("old").join(incoming.alias("new"), _same_keys(keys), "left_anti")
-        merged = kept.select(*columns).unionByName(incoming.where("_present").select(*columns))
-    else:
-        merged = incoming.where("_present").select(*columns)
-    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={version:08d}")
-    incoming.unpersist()
-
-
-def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest version written by ``upsert``, or an empty table of ``schema``."""
-    latest = versioned.read_latest(spark, root)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return latest.select(*schema.fieldNames())

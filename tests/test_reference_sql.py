@@ -46,6 +46,7 @@ CASES = [
     (friends.neighbor_pairs, friends.NEIGHBOR_PAIRS_SQL),
     (friends.common_neighbors, friends.COMMON_NEIGHBORS_SQL),
     (friends.common_neighbors_distinct, friends.COMMON_NEIGHBORS_DISTINCT_SQL),
+    (friends.common_neighbors_top_pairs, friends.COMMON_NEIGHBORS_TOP_PAIRS_SQL),
     (friends.format_common_neighbors, friends.FORMAT_COMMON_NEIGHBORS_SQL),
     (friends.mutual_friend_counts, friends.MUTUAL_FRIEND_COUNTS_SQL),
     (friends.friend_jaccard, friends.FRIEND_JACCARD_SQL),
@@ -63,6 +64,7 @@ CASES = [
     (corpus_streams.stream_collection_totals, corpus_streams.STREAM_COLLECTION_TOTALS_SQL),
     (corpus_streams.stream_late_lines, corpus_streams.STREAM_LATE_LINES_SQL),
     (graph_streams.stream_mutual_friend_counts, graph_streams.STREAM_MUTUAL_FRIEND_COUNTS_SQL),
+    (graph_streams.stream_friend_recommendations, graph_streams.STREAM_FRIEND_RECOMMENDATIONS_SQL),
     (graph_streams.stream_ingest_friend_lists, friends.READ_ADJACENCY_SQL),
 ]
 

@@ -138,6 +138,15 @@ def test_mutual_counts_stream_is_incremental(spark, src, scratch):
     assert rows(got) == rows(friends.mutual_counts_table(edges))
 
 
+@pytest.mark.parametrize("parts", [2, 5])
+def test_recommendations_stream_equals_batch(spark, src, scratch, parts):
+    got = two_sittings(spark, graph_streams.stream_friend_recommendations, src, scratch,
+                       "follow_changes", "arrived_at", parts=parts)
+    events = spark.read.parquet(f"{src}/follow_changes.parquet")
+    edges = latest_events(events, ["person", "friend"]).where(F.col("op") == "add").select("person", "friend")
+    assert rows(got) == rows(friends.top_candidates(edges, 10))
+
+
 def test_ingest_friend_lists_stream(spark, src, scratch):
     got = two_sittings(spark, graph_streams.stream_ingest_friend_lists, src, scratch, "friend_lists", "loaded_at")
     assert rows(got) == rows(friends.read_adjacency(spark, src))
