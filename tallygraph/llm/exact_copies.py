@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygraph.llm.row_choice import without_rows
+from tallygraph.llm.row_choice import without_copies
 from tallygraph.session import stage_table, table_path
 
 BUCKET_ENTRIES = 4096
@@ -120,9 +120,8 @@ def exact_document_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document for each distinct text, the one with the smallest id."""
-    copies = stage_table(exact_copies(docs), "exact_copies")
-    staying = copies.where("kept").select("doc_id")
-    dropped = copies.where("not kept and doc_id != keep_id").select("doc_id").distinct()
-    repeated = copies.where("not kept and doc_id = keep_id").select("doc_id").distinct()
-    return without_rows(docs, dropped.join(staying, "doc_id", "left_anti"), repeated)
+    """``docs`` with one row for each distinct text, the one with the smallest id.
+
+    Of rows that share an id, and of those without one, each is judged by its own text.
+    """
+    return without_copies(docs, exact_copies)

@@ -5,11 +5,8 @@ in the corpus stays where it occurs first; later occurrences mark their three
 lines, and all marked lines go.  Overlapping windows thus merge into one
 removed passage of any length.
 
-Paragraphs without line breaks are laid out in lines first: a line ends with
-its sentence, and long sentences are broken after words whose hash is the
-smallest among their neighbours.  Where a line ends thus depends only on the
-few words around, and equal passages fall into equal lines whatever stands
-before them.
+Many texts have whole paragraphs without a line break.  A line of over 300
+characters counts as such a paragraph and is read one sentence to a line.
 """
 
 from __future__ import annotations
@@ -20,59 +17,24 @@ from pyspark.sql import functions as F
 from tallygraph.session import stage_table, table_path
 
 WINDOW_LINES = 3
-#: A sentence is broken after a word whose hash is the smallest among so many words on either side.
-NEIGHBOURS = 3
-#: Where no such word comes, as when one word is repeated, a line ends after so many words.
-LINE_WORDS = 12
-
-_SPACE = r" \t\n\x0B\f\r"
-_WORD = rf"[{_SPACE}]*+[^{_SPACE}]++"
-_SENTENCE = rf"{_WORD}(?:(?<![.!?])[ \t]++[^{_SPACE}]++)*+"
-
-
-def _broken(sentence: Column) -> Column:
-    """The lines of one sentence."""
-
-    def smallest(hashes: Column, i: Column) -> Column:
-        around = F.slice(hashes, i - NEIGHBOURS + 1, 2 * NEIGHBOURS + 1)
-        # Of equal words the first counts, so that a repeated word doesn't end a line each time.
-        return F.array_position(around, F.array_min(around)) == NEIGHBOURS + 1
-
-    def ends(words: Column) -> Column:
-        n = F.size(words)
-        inner = F.transform(
-            F.array(F.transform(words, lambda w: F.xxhash64(w))),
-            lambda hashes: F.filter(F.sequence(F.lit(NEIGHBOURS), n - NEIGHBOURS - 2), lambda i: smallest(hashes, i)),
-        )[0]
-        return F.concat(F.array(F.lit(-1)), inner, F.array(n - 1))
-
-    def short(ends: Column) -> Column:
-        parts = F.transform(F.sequence(F.lit(1), F.size(ends) - 1), lambda k: F.sequence(F.get(ends, k - 1), F.get(ends, k) - 1, F.lit(LINE_WORDS)))
-        return F.concat(F.flatten(parts), F.array(F.element_at(ends, -1)))
-
-    def lines(words: Column) -> Column:
-        return F.transform(
-            F.transform(F.array(ends(words)), short),
-            lambda e: F.transform(
-                F.sequence(F.lit(1), F.size(e) - 1),
-                lambda k: F.array_join(F.slice(words, F.get(e, k - 1) + 2, F.get(e, k) - F.get(e, k - 1)), ""),
-            ),
-        )[0]
+PARAGRAPH_CHARS = 300
 
-    return F.transform(
-        F.array(F.regexp_extract_all(sentence, F.lit(_WORD), F.lit(0))),
-        lambda words: F.when(F.size(words) < 2 * NEIGHBOURS + 2, F.array(sentence)).otherwise(lines(words)),
-    )[0]
+_SPACES = " \t\n\x0b\f\r"
+#: Where a line begins: after a newline and before the first text that follows.
+_LINE_START = r"(?<=\n)(?=[ \t\x0B\f\r]*[^ \t\n\x0B\f\r])"
+_SENTENCE_START = r"(?<=[.!?][ \t])(?=[^ \t\n\x0B\f\r])"
 
 
 def laid_out_lines(text: Column) -> Column:
-    """The lines of a text, each with the white space before it; white space at the end belongs to none."""
-    return F.flatten(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SENTENCE), F.lit(0)), _broken))
+    """The lines of a text, each with the white space after it; together they are the text."""
+    lines = F.split(F.coalesce(text, F.lit("")), _LINE_START)
+    sentences = lambda line: F.when(F.length(line) > PARAGRAPH_CHARS, F.split(line, _SENTENCE_START)).otherwise(F.array(line))
+    return F.flatten(F.transform(lines, sentences))
 
 
 def _windows(lines: Column) -> Column:
-    """The hash of every window of lines, in order."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.ltrim(line, F.lit(" \t\n\x0b\f\r"))))
+    """The hash of every window of lines, in order; none for fewer than three lines."""
+    hashes = F.transform(lines, lambda line: F.xxhash64(F.btrim(line, F.lit(_SPACES))))
     # The array of hashes is bound to a name, so that it is computed once for all windows.
     return F.transform(
         F.array(hashes),
@@ -94,15 +56,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     own = F.xxhash64("id", "text")
     hashed = stage_table(docs.select("id", own.alias("row"), _windows(laid_out_lines(F.col("text"))).alias("windows")), "line_windows")
+    counted = hashed.select(F.explode("windows").alias("window")).groupBy("window").count()
+    repeated = stage_table(counted.where("count > 1").select("window"), "repeated_windows")
     seen = hashed.select("id", "row", F.posexplode("windows").alias("line", "window"))
+    found = stage_table(seen.join(repeated, "window", "left_semi"), "window_places")
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "line")
-    firsts = stage_table(
-        seen.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"),
-        "repeated_windows",
-    )
-    later = seen.join(firsts, "window").where(place != F.col("first"))
-    marked = stage_table(later.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("windows")), "repeated_lines")
-    found = docs.withColumn("row", own).join(marked, "row", "left")
+    later = found.join(found.groupBy("window").agg(F.min(place).alias("first")), "window").where(place != F.col("first"))
+    marked = stage_table(later.groupBy("row").agg(F.collect_set("line").alias("windows")), "repeated_lines")
     removed = F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(w, w + WINDOW_LINES - 1))))
     # The lines are bound to a name, so that they are laid out once.
     kept = F.transform(
@@ -111,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda i: F.get(lines, i)), ""
         ),
     )[0]
-    return found.select(
+    return docs.withColumn("row", own).join(marked, "row", "left").select(
         F.col("id").alias(id_col), F.when(F.col("windows").isNull(), F.col("text")).otherwise(kept).alias(text_col),
         F.when(F.col("windows").isNull(), 0).otherwise(F.size(removed)).alias("n_removed"),
     )

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.llm.row_choice import without_rows
+from tallygraph.llm.row_choice import without_copies
 from tallygraph.llm.word_hashes import mix, shingle_sets
 from tallygraph.operators.components import component_stars
 from tallygraph.session import stage_table, table_path
@@ -209,8 +209,8 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    groups = stage_table(near_duplicate_groups(docs), "near_duplicates")
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    repeated = groups.where("kept and n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return without_rows(docs, dropped, repeated)
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id.
+
+    Of rows that share an id, and of those without one, each is judged by its own text.
+    """
+    return without_copies(docs, near_duplicate_groups)

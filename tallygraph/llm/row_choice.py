@@ -1,25 +1,29 @@
-"""Choosing rows of a document table by id."""
+"""Choosing rows of a document table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygraph.session import stage_table
+
 
 def fold(id_col: str, folds: int) -> Column:
     """A stable fold of a row: the CRC-32 of its id, written as text, modulo ``folds``; 0 without an id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the ids in ``dropped``, and one row of each id and text for the ids in ``repeated``.
+def without_copies(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``find`` keeps, one by one.
 
-    Both tables have the one column ``id_col`` and no repeats.  ``repeated``
-    names the ids that stand on several rows; it is usually empty, and the
-    rows it names are then not looked for.
+    ``find`` gets doc_id and text and returns doc_id and kept.  Every row has a
+    doc_id of its own there, made of its id and a number, so neither repeated
+    nor missing ids let a row go or stay with another.  Ids come first in order
+    and rows without one last.
     """
-    kept = docs.join(dropped, id_col, "left_anti")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, "text"])
-    return kept.join(repeated, id_col, "left_anti").unionByName(once)
+    rows = stage_table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered_documents")
+    own = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    dropped = find(rows.select(own.alias("doc_id"), "doc.text")).where("not kept").select("doc_id.row")
+    return rows.join(dropped, "row", "left_anti").select(*[F.col("doc")[c].alias(c) for c in docs.columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -30,7 +31,7 @@ def test_exact_copies(made_up):
     assert Counter(r.text_sha256 for r in got if r.kept) == Counter(hashlib.sha256(t.encode()).hexdigest() for t in groups)
     kept = drop_exact_copies(made_up)
     assert kept.columns == made_up.columns
-    assert kept.where("doc_id is not null").count() == len(groups)
+    assert Counter(re.sub(r"[\x20\x09-\x0D]+", " ", r.text or "") for r in kept.collect()) == Counter(list(groups))
 
 
 def test_overfull_buckets_split(spark):
@@ -58,7 +59,19 @@ def test_near_duplicates(made_up):
         members[g].append(row.doc_id)
     want = Counter((r.doc_id, len(s), smallest(members[g]), r.doc_id == smallest(members[g])) for r, s, g in zip(rows, sets, group))
     assert Counter(map(tuple, near_duplicate_groups(made_up).collect())) == want
-    assert drop_near_duplicates(made_up).columns == made_up.columns
+    kept = drop_near_duplicates(made_up)
+    assert kept.columns == made_up.columns
+    apart = sum(1 for s in sets if not s) + len({g for s, g in zip(sets, group) if s})
+    assert kept.count() == apart
+
+
+@pytest.mark.parametrize("drop", [drop_exact_copies, drop_near_duplicates])
+def test_rows_are_dropped_one_by_one(spark, drop):
+    # Made-up texts; an id stands on two rows, of which one is a copy, and copies come without an id.
+    same, own, other = ("one two three four five six seven", "this text stands nowhere else at all", "yet another text for the missing ids")
+    docs = [(1, same), (2, own), (2, same), (None, same), (None, other), (None, other), (None, None)]
+    kept = drop(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, same), (2, own), (None, other), (None, None)], key=repr)
 
 
 def test_short_texts_at_the_threshold_are_linked(spark):
@@ -72,32 +85,44 @@ def test_short_texts_at_the_threshold_are_linked(spark):
     assert [r.doc_id for r in groups if r.component_id != r.doc_id // 2 * 2] == []
 
 
-def test_repeated_passage_goes_where_it_comes_again(spark):
-    passage = "First line here.\nSecond line there.\nThird line ends. Fourth one too."
-    docs = [(1, f"Alone at first.\n{passage}"), (2, f"Before it.\n{passage}\nAfter it."), (3, "Second line there."), (4, None), (5, "")]
-    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    assert got == {1: (docs[0][1], 0), 2: ("Before it.\nAfter it.", 4), 3: ("Second line there.", 0), 4: (None, 0), 5: ("", 0)}
-
-
-def test_repeated_passage_goes_from_mid_sentence(spark):
-    # Made-up words without a sentence end, after openings of 0 to 23 other words.
-    passage = [f"p{n * n % 101}" for n in range(70)]
-    docs = [(k, " ".join([*(f"d{k}n{n}" for n in range(k)), *passage, f"e{k}", "ends."])) for k in range(24)]
-    left = {r.doc_id: r.text.split() for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    assert left[0] == docs[0][1].split()
-    for k in range(1, 24):
-        own = [w for w in docs[k][1].split() if w not in passage]
-        assert [w for w in left[k] if w not in passage] == own and len(left[k]) - len(own) < 35
-
-
-def test_run_of_one_word_is_shortened(spark):
-    docs = spark.createDataFrame([(1, "so " * 120 + "it ends.")], "doc_id long, text string")
-    assert len(remove_repeated_lines(docs).first().text.split()) < 70
+def plain_lines(text: str | None) -> list[str]:
+    """Lines with the white space after them; one of over 300 characters falls into sentences."""
+    lines: list[str] = []
+    for line in re.findall(r"[^\n]*\n|[^\n]+", text or ""):
+        if lines and not line.strip(" \t\n\x0b\f\r"):
+            lines[-1] += line
+        else:
+            lines.append(line)
+    return [part for line in lines for part in (re.split(r"(?<=[.!?][ \t])(?=[^ \t\n\x0b\f\r])", line) if len(line) > 300 else [line])]
+
+
+def without_repeats(docs: list[tuple[int, str | None]]) -> dict:
+    seen, out = set(), {}
+    for doc_id, text in sorted(docs):
+        lines = plain_lines(text)
+        marked = set()
+        for k in range(len(lines) - 2):
+            window = tuple(line.strip(" \t\n\x0b\f\r") for line in lines[k : k + 3])
+            if window in seen:
+                marked |= {k, k + 1, k + 2}
+            seen.add(window)
+        out[doc_id] = (text if not marked else "".join(line for k, line in enumerate(lines) if k not in marked), len(marked))
+    return out
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(11)
+    line = lambda: f"Line {rng.randrange(12)} of them." + rng.choice(["", " ", "  It has two parts. " * rng.choice([0, 9])])
+    docs = [(k, "".join(line() + rng.choice(["\n", "\n\n", " \n"]) for _ in range(rng.randrange(12)))) for k in range(150)]
+    docs += [(150, None), (151, ""), (152, "\n"), (153, "Yes. No. See you."), (154, "Well. Yes. No. See you. " + docs[3][1])]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()}
+    assert got == without_repeats(docs)
+    assert sum(n > 0 for _, n in got.values()) > 20 and got[153][1] == 0
 
 
 def test_lines_of_a_text_join_to_the_text(made_up):
     for r in made_up.select("text", laid_out_lines(F.col("text")).alias("lines")).collect():
-        assert "".join(r.lines) == (r.text or "").rstrip(" \t\n\x0b\f\r")
+        assert "".join(r.lines) == (r.text or "")
 
 
 @pytest.mark.parametrize("operator", [exact_copies, near_duplicate_groups, remove_repeated_lines, drop_exact_copies, drop_near_duplicates])
