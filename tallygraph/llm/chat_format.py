@@ -1,8 +1,9 @@
 """Chat conversations as training text, with typed content parts and a loss mask.
 
 A message is a list of parts: text, images, audio and documents.  A visitor
-turns each part into text: texts are escaped, attachments become placeholders,
-and what they refer to is recorded with the tokens they will expand to.  Turns
+goes through them and flattens them into one text: texts are escaped,
+attachments become placeholders, and what they refer to is recorded with the
+tokens they will expand to.  Turns
 are marked as in
 
     <|im_start|>user
@@ -34,12 +35,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def visit_part(part: Column) -> Column:
-    """The text that stands for one part; parts of unknown types count as text."""
-    shown = escape(F.coalesce(part["text"], F.lit("")))
-    for kind in TOKENS_PER_UNIT:
-        shown = F.when(part["type"] == kind, F.lit(f"<|{kind}|>")).otherwise(shown)
-    return shown
+def visited_text(parts: Column) -> Column:
+    """The text that stands for all parts; parts of unknown types count as text.
+
+    Neighbouring texts are joined before they are escaped, so a control string
+    can't come together from the ends of two parts.
+    """
+    def visit(seen: Column, part: Column) -> Column:
+        text = F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))
+        attached = F.concat(seen["done"], escape(seen["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        return F.when(part["type"].isin(*TOKENS_PER_UNIT), F.struct(attached.alias("done"), F.lit("").alias("text"))).otherwise(
+            F.struct(seen["done"].alias("done"), text.alias("text")))
+
+    begin = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, begin, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def attachments(parts: Column) -> Column:
@@ -69,7 +78,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     without a conv_id form one conversation.  Other columns are ignored.
     """
     role = F.url_encode(F.coalesce("role", F.lit("")))
-    content = F.array_join(F.transform(F.coalesce("parts", F.array().cast(f"array<{PART_TYPE}>")), visit_part), "")
+    content = visited_text(F.coalesce("parts", F.array().cast(f"array<{PART_TYPE}>")))
     shown = messages.select("conv_id", "turn", role.alias("role"), content.alias("content"), attachments(F.col("parts")).alias("attached"))
     head = F.concat(F.lit(START), F.col("role"), F.lit("\n"))
     shown = shown.withColumn("block", F.concat(head, "content", F.lit(f"{END}\n")))

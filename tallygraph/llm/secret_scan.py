@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from itertools import product
+from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,63 +50,56 @@ MOST_LITERALS = 64
 Query = list[list[frozenset[str]]]
 
 
-def _split_alternatives(pattern: str) -> list[str]:
-    parts, depth, begin, at = [], 0, 0, 0
-    while at < len(pattern):
-        if pattern[at] == "\\":
-            at += 1
-        elif pattern[at] == "[":
-            at = pattern.index("]", at + 2)
-        else:
-            depth += {"(": 1, ")": -1}.get(pattern[at], 0)
-            if pattern[at] == "|" and not depth:
-                parts.append(pattern[begin:at])
-                begin = at + 1
-        at += 1
-    return [*parts, pattern[begin:]]
-
-
-_PART = re.compile(r"\\x([0-9A-Fa-f]{2})|\\(.)|(\[\^?\]?[^\]]*\])|(.)", re.DOTALL)
-_TIMES = re.compile(r"[?*+]|\{(\d+)(?:,\d*)?\}")
-
-
-def _literals(pattern: str) -> list[list[str]]:
-    """The runs of literal text in a pattern, in order, each as the list of its possible spellings."""
-    runs, now, at = [], [""], 0
-    while at < len(pattern):
-        if pattern[at] == "(":
-            depth, end = 1, at + 1
-            while depth:
-                end += 2 if pattern[end] == "\\" else 1
-                depth += {"(": 1, ")": -1}.get(pattern[end - 1], 0) if pattern[end - 2] != "\\" else 0
-            inner = [_literals(p) for p in _split_alternatives(pattern[at + 1 : end - 1])]
-            spelled = [s for option in inner for s in option[0]] if all(len(option) == 1 for option in inner) else None
-        else:
-            part = _PART.match(pattern, at)
-            end = part.end()
-            spelled = None
-            if part[3] is None and part[0] not in (".", "^", "$") and not re.fullmatch(r"\\[A-Za-z]", part[0]):
-                spelled = [chr(int(part[1], 16)) if part[1] else part[2] or part[4]]
-        times = _TIMES.match(pattern, end)
-        if times:
-            end = times.end()
-            if spelled is not None and times[0] == "?":
-                spelled = ["", *spelled]
+def _literals(parsed) -> list[list[str]]:
+    """The runs of literal text in a parsed expression, in order, each as the list of its possible spellings.
+
+    A single run means that the expression matches these spellings and nothing else.
+    """
+    runs, now = [], [""]
+    for kind, detail in parsed:
+        spelled = None
+        if kind is syntax.LITERAL:
+            spelled = [chr(detail)]
+        elif kind is syntax.SUBPATTERN:
+            inner = _literals(detail[-1])
+            spelled = inner[0] if len(inner) == 1 else None
+            if spelled is None:
+                runs += [now, *inner[:-1]]
+                now = inner[-1]
+                continue
+        elif kind is syntax.BRANCH:
+            options = [_literals(option) for option in detail[1]]
+            if all(len(option) == 1 for option in options):
+                spelled = [s for option in options for s in option[0]]
             else:
-                spelled = None
+                # Of every alternative the run that asks for most; one of them has to be met.
+                runs.append([s for option in options for s in max(option, key=lambda run: min(map(len, run)))])
+        elif kind in (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT):
+            inner = _literals(detail[-1])
+            if detail[:2] == (0, 1) and len(inner) == 1:
+                spelled = ["", *inner[0]]
+            elif detail[0]:
+                runs += inner
         if spelled is not None and len(now) * len(spelled) <= MOST_LITERALS:
             now = [a + b for a, b in product(now, spelled)]
         else:
             runs.append(now)
-            now = [""]
-        at = end
-    return [*runs, now] if now != [""] or not runs else runs + [[""]]
+            now = [""] if spelled is None or len(spelled) > MOST_LITERALS else spelled
+    return [*runs, now]
 
 
 def trigram_query(pattern: str) -> Query:
-    """The trigrams, in lower case, that every match of ``pattern`` must have; empty if there are none."""
+    """The trigrams, in lower case, that every match of ``pattern`` must have.
+
+    It is empty if there are none, and also for expressions that Python's
+    parser doesn't know; their rules search every text.
+    """
+    try:
+        runs = _literals(syntax.parse(pattern))
+    except re.error:
+        return []
     query = []
-    for spellings in _literals(pattern.removeprefix("(?i)")):
+    for spellings in runs:
         sets = [frozenset(s.lower()[k : k + 3] for k in range(len(s) - 2)) for s in spellings]
         if all(sets):
             query.append(list(dict.fromkeys(sets)))
@@ -178,9 +172,11 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     asked = sorted({t for r in rules for clause in trigram_query(r.pattern) for s in clause for t in s})
-    index = stage_table(trigram_index(docs, asked), "trigram_index")
-    chosen = stage_table(candidates(index, rules).withColumnRenamed("id", "found_id"), "secret_candidates")
-    searched = docs.join(chosen, F.col("id").eqNullSafe(F.col("found_id")), "left")
+    searched = docs
+    if asked:
+        index = stage_table(trigram_index(docs, asked), "trigram_index")
+        chosen = stage_table(candidates(index, rules).withColumnRenamed("id", "found_id"), "secret_candidates")
+        searched = docs.join(chosen, F.col("id").eqNullSafe(F.col("found_id")), "left")
     spans = []
     for order, rule in enumerate(rules):
         found = rule_spans(F.col("text"), rule, order)

@@ -4,9 +4,12 @@ A sequence is filled greedily, always with the longest waiting piece that
 fits.  If room is left, the smallest piece in it gives way to two waiting
 pieces that together fill the larger gap more tightly.
 
-Each task packs the documents of its own partition, so nothing is shuffled.
-Pieces wait in a pool of bounded size and go on waiting until better partners
-come; only the last sequence of a partition can be left half empty.
+Each task first packs the documents of its own partition.  Pieces wait in a
+pool of bounded size and go on waiting until better partners come.  At the end
+of a partition the pieces of sequences that would stay loosely filled are left
+over; those of all partitions are packed again together, in as few tasks as
+their pools allow.  The number of sequences thus hardly depends on how the
+table is divided.
 """
 
 from __future__ import annotations
@@ -19,14 +22,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tallygraph.llm.tokens import PieceTokenizer
-from tallygraph.session import table_path
+from tallygraph.session import stage_table, table_path
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Tokens that may wait in a task; half of them are packed when it is full.
 POOL_TOKENS = 8_000_000
+#: A sequence with more room than this is loosely filled.
+LOOSE_ROOM = 8
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 PACKED_COLUMNS = "piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -90,34 +96,58 @@ class Pool:
         return chosen
 
 
-def pack_partition(
-    documents: Iterator[tuple[int, np.ndarray]], capacity: int = SEQUENCE_TOKENS, pool_tokens: int = POOL_TOKENS
-) -> Iterator[list[tuple[int, int, int, np.ndarray, int]]]:
-    """Sequences of (document, piece, start, ids, offset) from documents given as (number, ids).
+#: Name of the document, number of the piece, its start in the document, and its ids.
+Piece = tuple[object, int, int, np.ndarray]
 
-    A document longer than a sequence is cut from its end into full pieces,
-    so only its first piece can be shorter.
-    """
+
+def cut_document(name: object, ids: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> Iterator[Piece]:
+    """The pieces of a document.  It is cut from its end into full ones, so only the first can be shorter."""
+    first = len(ids) % capacity
+    starts = [0] * bool(first) + list(range(first, len(ids), capacity))
+    for k, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+        yield name, k, start, ids[start:end]
+
+
+def fill_sequences(
+    pieces: Iterator[Piece], capacity: int = SEQUENCE_TOKENS, pool_tokens: int = POOL_TOKENS, loose_room: int = LOOSE_ROOM
+) -> Iterator[tuple[list[tuple[Piece, int]], bool]]:
+    """Sequences of pieces and their offsets, and whether each is loosely filled, which only the last ones can be."""
     pool = Pool(capacity)
 
-    def sequence() -> list[tuple[int, int, int, np.ndarray, int]]:
+    def sequence() -> tuple[list[tuple[Piece, int]], int]:
         placed, offset = [], 0
-        for length, (document, piece, start, ids) in pool.fill():
-            placed.append((document, piece, start, ids, offset))
+        for length, piece in pool.fill():
+            placed.append((piece, offset))
             offset += length
-        return placed
-
-    for document, ids in documents:
-        first = len(ids) % capacity
-        if first:
-            pool.add(first, (document, 0, 0, ids[:first]))
-        for k, start in enumerate(range(first, len(ids), capacity), start=bool(first)):
-            yield [(document, k, start, ids[start : start + capacity], 0)]
+        return placed, capacity - offset
+
+    for piece in pieces:
+        if len(piece[3]) == capacity:
+            yield [(piece, 0)], False
+            continue
+        pool.add(len(piece[3]), piece)
         if pool.tokens > pool_tokens:
             while pool.tokens > pool_tokens // 2:
-                yield sequence()
+                yield sequence()[0], False
     while pool.tokens:
-        yield sequence()
+        placed, room = sequence()
+        yield placed, room > loose_room
+
+
+def _pack(pieces: Iterator[Piece], first_sequence: int, keep_loose: bool, types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
+    """Rows of the packed pieces; loosely filled sequences have no number unless ``keep_loose``."""
+    rows: list[tuple] = []
+    names = ["id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    batch = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+    for number, (placed, loose) in enumerate(fill_sequences(pieces), start=first_sequence):
+        sequence = None if loose and not keep_loose else number
+        for (name, piece, start, ids), offset in placed:
+            rows.append((name, piece, start, len(ids), ids.astype("<u4").tobytes(), sequence, offset))
+        if len(rows) >= 2000:
+            yield batch()
+            rows.clear()
+    if rows:
+        yield batch()
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,39 +162,35 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     """
     with open(vocabulary, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = docs.schema["id"].dataType
+    schema = f"id {id_type.simpleString()}, {PACKED_COLUMNS}"
+    types = [to_arrow_type(id_type), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = PieceTokenizer(sent.value)
-        names: dict[int, object] = {}
         end = np.array([END_OF_DOCUMENT], dtype=np.uint32)
-
-        def documents() -> Iterator[tuple[int, np.ndarray]]:
-            n = 0
-            for batch in batches:
-                for name, ids in zip(batch.column("id"), tokenizer.encode(batch.column("text"))):
-                    names[n] = name.as_py()
-                    yield n, np.concatenate((ids, end))
-                    n += 1
-
-        rows: list[tuple] = []
-        sequence_id = TaskContext.get().partitionId() << 40
-        for placed in pack_partition(documents()):
-            for document, piece, start, ids, offset in placed:
-                rows.append((names[document], piece, start, len(ids), ids.astype("<u4").tobytes(), sequence_id, offset))
-            sequence_id += 1
-            if len(rows) >= 2000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=columns)
-                rows.clear()
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=columns)
-
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = docs.schema["id"].dataType
-    columns = ["id", "piece", "start", "length", "ids", "sequence_id", "offset"]
-    types = [to_arrow_type(id_type), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-    return docs.mapInArrow(pack, f"id {id_type.simpleString()}, {PACKED_COLUMNS}").withColumnRenamed("id", id_col)
+        pieces = (
+            piece for batch in batches for name, ids in zip(batch.column("id"), tokenizer.encode(batch.column("text")))
+            for piece in cut_document(name.as_py(), np.concatenate((ids, end)))
+        )
+        return _pack(pieces, TaskContext.get().partitionId() << 40, False, types)
+
+    def pack_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ("id", "piece", "start", "ids")
+        pieces = (
+            (name, piece, start, np.frombuffer(ids, "<u4"))
+            for batch in batches for name, piece, start, ids in zip(*(batch.column(c).to_pylist() for c in columns))
+        )
+        # Numbers above those of all partitions before.
+        return _pack(pieces, (1 << 62) + (TaskContext.get().partitionId() << 40), True, types)
+
+    packed = stage_table(docs.mapInArrow(pack, schema), "packed_pieces")
+    left = packed.where("sequence_id is null")
+    tasks = -(-(left.agg(F.sum("length")).first()[0] or 0) // POOL_TOKENS)
+    if tasks:
+        packed = packed.where("sequence_id is not null").unionByName(left.repartition(tasks).mapInArrow(pack_again, schema))
+    return packed.withColumnRenamed("id", id_col)
 
 
 def default_vocabulary() -> str:

@@ -38,11 +38,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{_SPACE}]++")), F.lit(0)).cast("long")
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The beginning of a text up to the end of its ``n``-th word, white space as it was."""
-    return F.array_join(F.slice(F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}])"), F.lit(1), n.cast("int")), "")
-
-
 def source_targets(
     sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE, most: float = MOST_PASSES
 ) -> DataFrame:
@@ -113,9 +108,9 @@ def drawn_documents(
     """doc, size, source_size, target, taken and shards, one row per document; ``doc`` holds the columns of ``docs``.
 
     ``taken`` is the number of words that the mix takes of a document, with
-    repeats, and ``shards`` names the shard of each copy.  The words taken of
-    a source equal its target, rounded: where it ends within a pass, the last
-    document is cut.  Null texts have no words.  Null is a source like any
+    repeats, and ``shards`` names the shard of each copy.  Documents are taken
+    whole.  Where a source's target ends within a document, that is taken if
+    this brings the source nearer to its target.  Null texts have no words.  Null is a source like any
     other.  Identical rows are treated one by one.
     """
     spark = docs.sparkSession
@@ -160,31 +155,20 @@ def drawn_documents(
         "drawn_blocks",
     )
     drawn = dealt.join(plan, ["number", "block"], "left").withColumn("shards", F.coalesce("shards", F.array().cast("array<long>")))
-    whole = drawn.where("cut_after is null").withColumn("taken", F.col("words") * F.size("shards"))
+    whole = drawn.where("cut_after is null")
     within = Window.partitionBy("number", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    room = F.greatest(F.lit(0), F.col("cut_after") - F.sum("words").over(within) + F.col("words"))
-    cut = drawn.where("cut_after is not null").withColumn(
-        "taken", F.col("words") * (F.size("shards") - 1) + F.least(F.col("words"), room)
+    middle = F.sum("words").over(within) - F.col("words") / 2
+    last = drawn.where("cut_after is not null").withColumn("in_last", middle < F.col("cut_after")).withColumn(
+        "shards", F.when(F.col("in_last"), F.col("shards")).otherwise(F.slice("shards", F.lit(1), F.size("shards") - 1))
     )
-    return whole.unionByName(cut).select("doc", F.col("words").alias("size"), "source_size", "target", "taken", "shards")
+    taken = (F.col("words") * F.size("shards")).alias("taken")
+    return whole.unionByName(last.drop("in_last")).select("doc", F.col("words").alias("size"), "source_size", "target", taken, "shards")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus in the columns of ``docs``: every copy a row, shuffled within its shard.
-
-    ``n_chars``, where there is such a column, follows the text of a cut
-    document.
-    """
-    copy = drawn_documents(docs).select("*", F.posexplode("shards").alias("copy", "shard"))
-    words = F.least(F.col("size"), F.greatest(F.lit(0), F.col("taken") - F.col("copy") * F.col("size")))
-    copy = copy.withColumn("words", words).where("words > 0 or size = 0")
-    cut, text = F.col("words") < F.col("size"), F.col("doc.text")
-    text = F.when(cut, first_words(text, F.col("words"))).otherwise(text)
-    written = {"text": text, "n_chars": F.when(cut, F.length(text)).otherwise(F.col("doc")["n_chars"]) if "n_chars" in docs.columns else None}
-    shown = copy.select(
-        "shard", F.xxhash64(F.lit(SEED), "copy", "doc.doc_id", "doc.text").alias("turn"),
-        F.struct(*[written.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]).alias("doc"),
-    )
+    """The mixed corpus in the columns of ``docs``: every copy a row, shuffled within its shard."""
+    copies = drawn_documents(docs).select("doc", F.posexplode("shards").alias("copy", "shard"))
+    shown = copies.select("shard", F.xxhash64(F.lit(SEED), "copy", "doc.doc_id", "doc.text").alias("turn"), "doc")
     shuffled = shown.repartitionByRange("shard", "turn").sortWithinPartitions("shard", "turn")
     return shuffled.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 

@@ -38,16 +38,16 @@ def byte_encoder(vocabulary: str) -> tiktoken.Encoding:
     """An encoder from the text of a byte-level BPE ``tokenizer.json`` whose ids follow its merges.
 
     The file writes bytes as visible characters: printable ones stand for
-    themselves, the others follow from code point 256 on.  Names of special
-    tokens in a text are ordinary text.
+    themselves, the others follow from code point 256 on.  The name of a special
+    token in a text gives that token.
     """
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(shown)]
     byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
     parts = json.loads(vocabulary)
-    special = {t["content"] for t in parts["added_tokens"]}
+    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -70,6 +70,9 @@ class PieceTokenizer:
         self.first, self.size = np.zeros(KNOWN_PIECES, dtype=np.int64), np.zeros(KNOWN_PIECES, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
+    def _ids(self, text: str) -> list[int]:
+        return self.encoder.encode(text, allowed_special="all")
+
     def _encode_pieces(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces ``starts[i]:ends[i]`` one after the other, and their numbers.
 
@@ -80,12 +83,12 @@ class PieceTokenizer:
         plain &= ~_BLOCKS_AFTER[raw[np.minimum(starts + 1, len(raw) - 1)]]
         lengths = ends - starts
         text = raw[_spread(starts[plain], lengths[plain])].tobytes().decode()
-        joined = np.array(self.encoder.encode_ordinary(text), dtype=np.uint32)
+        joined = np.array(self._ids(text), dtype=np.uint32)
         token_ends = np.cumsum(self.token_bytes[joined])
         upto = np.searchsorted(token_ends, np.cumsum(lengths[plain])) + 1
         size = np.zeros(len(starts), dtype=np.int64)
         size[plain] = np.diff(upto, prepend=0)
-        others = [self.encoder.encode_ordinary(raw[a:b].tobytes().decode()) for a, b in zip(starts[~plain], ends[~plain])]
+        others = [self._ids(raw[a:b].tobytes().decode()) for a, b in zip(starts[~plain], ends[~plain])]
         size[~plain] = [len(ids) for ids in others]
         ids = np.empty(int(size.sum()), dtype=np.uint32)
         first = np.cumsum(size) - size

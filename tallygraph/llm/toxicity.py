@@ -2,11 +2,12 @@
 
 An automaton finds the cues of a text: insults, which are learned from
 labelled documents as words or beginnings of words, and threats.  A clause
-that holds a cue is tagged word by word and passes through a chain of
-transducers.  They turn an insult or threat into a denied one after a
+that holds a cue is tagged word by word.  Its tags pass through one transducer,
+composed of three: they turn an insult or threat into a denied one after a
 negation, into a quoted one in reported speech, and into an aimed one when the
-clause addresses somebody.  Each kind of match has a learned weight, so what
-counts is how a clause uses a word, not the word alone.
+clause addresses the reader.  Every cue carries its own weight through, and each
+kind of match has a learned one, so what counts is how a clause uses a word, not
+the word alone.
 """
 
 from __future__ import annotations
@@ -26,9 +27,8 @@ from tallygraph.llm.row_choice import fold
 from tallygraph.llm.word_hashes import shingle_sets
 from tallygraph.session import stage_table, table_path
 
-#: The classifier is fitted on at most this many labelled documents, and keeps at most this many cues.
+#: The classifier is fitted on at most this many labelled documents.
 TRAINING_ROWS = 20_000
-MOST_CUES = 5_000
 #: A cue stands in at least this many toxic documents, which are at least this share of all documents that have it,
 #: and its likelihood ratio statistic is at least the last number.
 LEAST_DOCUMENTS, LEAST_TOXIC_SHARE, LEAST_RATIO = 3, 0.8, 18.0
@@ -39,11 +39,13 @@ REACH_OF_NEGATION = 3
 # Words that set the tone of a clause, in English, German, French and Spanish.
 NEGATIONS = frozenset("not never no don't doesn't isn't aren't nicht kein keine nie pas jamais nunca jamás".split())
 REPORTING = frozenset("said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
-TARGETS = frozenset("you your you're they them he she him her du dich dein ihr euch tu toi vous ton tú usted ustedes ellos".split())
+TARGETS = frozenset("you your you're du dich dein ihr euch tu toi vous ton tú usted ustedes".split())
 THREATS = frozenset("kill hurt destroy strangle töten umbringen verletzen tuer frapper détruire matar golpear destruir".split())
 
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
-_WORDS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[\"“”«»„]")
+CLAUSE_ENDS = ".!?;\n"
+QUOTATION_MARKS = '"“”«»„'
+_CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
+_WORDS = re.compile(rf"[^\W\d_]+(?:['’][^\W\d_]+)*|[{QUOTATION_MARKS}]")
 KINDS = ("insult", "threat", "aimed", "denied", "quoted")
 #: Weights of the kinds before any label is seen; the fit moves away from them as far as the labels ask for.
 _PRIOR = np.array([1.0, 1.0, 1.3, 0.4, 0.4])
@@ -52,37 +54,63 @@ _PRIOR_STRENGTH = 0.5
 #: Odd factors that permute the shingle hashes.
 _MINIMA = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
-Tagged = list[tuple[str, float]]
+CUES = ("insult", "threat")
+#: What the transducers read.  A clause begins with one of the first four, which say whether it lies within quotation
+#: marks and whether it addresses the reader.
+TAGS = ("clause", "clause to you", "quoted clause", "quoted clause to you", *CUES, "negation", "reporting", "mark", "other", "denied", "quoted")
 
+State = object
+#: The next state and the tag written, for each state and tag read.
+Transducer = dict[tuple[State, str], tuple[State, str]]
 
-def deny(words: Tagged) -> Tagged:
-    """Cues within reach of a negation become denied."""
-    out, reach = [], 0
-    for kind, weight in words:
-        out.append(("denied", weight) if reach and kind in ("insult", "threat") else (kind, weight))
-        reach = REACH_OF_NEGATION if kind == "negation" else max(0, reach - 1)
-    return out
 
+def transducer(start: State, step: Callable[[State, str], tuple[State, str]]) -> Transducer:
+    """The table of ``step`` over all states that can be reached from ``start``."""
+    table: Transducer = {}
+    waiting = [start]
+    while waiting:
+        state = waiting.pop()
+        if (state, TAGS[0]) not in table:
+            table |= {(state, tag): step(state, tag) for tag in TAGS}
+            waiting += [table[state, tag][0] for tag in TAGS]
+    return table
 
-def quote(words: Tagged) -> Tagged:
-    """Cues after a verb of speech, or between quotation marks, become quoted."""
-    out, inside, reported = [], False, False
-    for kind, weight in words:
-        inside ^= kind == "mark"
-        reported |= kind == "reporting"
-        out.append(("quoted", weight) if (inside or reported) and kind in ("insult", "threat") else (kind, weight))
-    return out
 
+def composed(first: Transducer, second: Transducer, start: tuple[State, State]) -> Transducer:
+    """The transducer that gives what ``first`` writes to ``second``."""
 
-def aim(words: Tagged) -> Tagged:
-    """Cues in a clause that addresses somebody become aimed."""
-    if not any(kind == "target" for kind, _ in words):
-        return words
-    return [("aimed", weight) if kind in ("insult", "threat") else (kind, weight) for kind, weight in words]
+    def step(state: tuple[State, State], tag: str) -> tuple[tuple[State, State], str]:
+        left, between = first[state[0], tag]
+        right, written = second[state[1], between]
+        return (left, right), written
 
+    return transducer(start, step)
 
-#: Applied in this order; a cue that one of them has changed passes the later ones as it is.
-TRANSDUCERS: tuple[Callable[[Tagged], Tagged], ...] = (deny, quote, aim)
+
+def _deny(reach: int, tag: str) -> tuple[int, str]:
+    """Cues within reach of a negation are denied."""
+    left = 0 if tag in TAGS[:4] else REACH_OF_NEGATION if tag == "negation" else max(0, reach - 1)
+    return left, "denied" if reach and tag in CUES else tag
+
+
+def _quote(state: tuple[bool, bool], tag: str) -> tuple[tuple[bool, bool], str]:
+    """Cues between quotation marks, or after a verb of speech in their clause, are quoted."""
+    inside, reported = state
+    if tag in TAGS[:4]:
+        return (tag.startswith("quoted"), False), tag
+    return (inside ^ (tag == "mark"), reported or tag == "reporting"), "quoted" if (inside or reported) and tag in CUES else tag
+
+
+def _aim(to_you: bool, tag: str) -> tuple[bool, str]:
+    """Cues in a clause that addresses the reader are aimed."""
+    if tag in TAGS[:4]:
+        return tag.endswith("to you"), tag
+    return to_you, "aimed" if to_you and tag in CUES else tag
+
+
+_QUOTED_DENIALS = composed(transducer(0, _deny), transducer((False, False), _quote), (0, (False, False)))
+START = ((0, (False, False)), False)
+CLAUSE_GRAMMAR = composed(_QUOTED_DENIALS, transducer(False, _aim), START)
 
 
 class Grammar:
@@ -112,20 +140,26 @@ class Grammar:
         """The summed weight of each kind of match, on a logarithmic scale."""
         found = np.zeros(len(KINDS))
         text = (text or "").lower()
-        done = 0
+        done, inside = 0, False
         for last, length in self.automaton.iter(text):
             first = last - length + 1
             if first < done or (first and text[first - 1].isalpha()):
                 continue
-            begin = max(done, *(text.rfind(mark, done, first) + 1 for mark in ".!?;:\n"))
+            begin = max(done, *(text.rfind(mark, done, first) + 1 for mark in CLAUSE_ENDS))
+            # A quotation goes on over the ends of clauses, but not of lines.
+            line = text.rfind("\n", done, begin) + 1
+            inside = (inside and not line) ^ (sum(text.count(mark, max(line, done), begin) for mark in QUOTATION_MARKS) % 2 == 1)
             end = _CLAUSE_END.search(text, last)
             done = end.end() if end else len(text)
             words = [self._tag(w) for w in _WORDS.findall(text, begin, done)]
-            for transducer in TRANSDUCERS:
-                words = transducer(words)
-            for kind, weight in words:
-                if kind in KINDS:
-                    found[KINDS.index(kind)] += weight
+            to_you = any(tag == "target" for tag, _ in words)
+            state, _ = CLAUSE_GRAMMAR[START, TAGS[2 * inside + to_you]]
+            for tag, weight in words:
+                state, match = CLAUSE_GRAMMAR[state, "other" if tag == "target" else tag]
+                if match in KINDS:
+                    found[KINDS.index(match)] += weight
+                inside ^= tag == "mark"
+            inside &= not text.endswith("\n", begin, done)
         return np.log1p(found)
 
 
@@ -220,7 +254,6 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         sample.select("toxic", F.explode(_stems(F.col("text"))).alias("cue"))
         .groupBy("cue").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
         .where((F.col("in_toxic") >= LEAST_DOCUMENTS) & (F.col("in_toxic") >= LEAST_TOXIC_SHARE * (F.col("in_toxic") + F.col("in_clean"))) & (ratio >= LEAST_RATIO))
-        .orderBy(ratio.desc(), "cue").limit(MOST_CUES)
     ).toPandas()
     toxic, clean = counted["in_toxic"].astype(float), counted["in_clean"].astype(float)
 
