@@ -1,27 +1,34 @@
 """Exact copies of documents, found through an extendible hash index on shared files.
 
 Texts are copies when they are equal after every run of ASCII white space is
-replaced by one space.  A text's address is a 64-bit hash.  The index has one
-entry for each distinct text: its address, its SHA-256 digest, the row that
-stays and the number of copies.  Entries lie in buckets named by the leading
-bits of the address.  A directory lists them; while a bucket is overfull, the
-directory doubles and the bucket splits on the next bit.  The index is stored
-in address order, so every task that writes it owns a range of buckets.
-
-Entries that share an address are chained and told apart by their digests.
-Before a document counts as a copy, the bytes of all texts under its entry
-are compared.
+replaced by one space.  A text's address is a 64-bit hash.  Entries of the index
+lie in buckets named by the leading bits of the address.  A directory lists
+them; while a bucket is overfull, the directory doubles and the bucket splits
+on the next bit.
+
+The directory sends every text to the task that owns its bucket.  Texts reach it
+in the order of their addresses.  Those that share one are chained: each is
+compared byte by byte with the entry it falls on, and a new text gets the next
+place in the chain.  The index is written to the shared work folder.  Every
+document then looks up its entry there, and documents with one entry are
+copies.  A task sends on a text that it has just sent before only once, so a
+very common text costs its owner one row for each task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph.llm.row_choice import without_copies
 from tallygraph.session import stage_table, table_path
 
-BUCKET_ENTRIES = 4096
+BUCKET_ENTRIES = 1024
+#: Texts that a task remembers to have sent to their owners.
+SENT_TEXTS = 1_000_000
 
 
 def normalised_text(text: Column) -> Column:
@@ -56,37 +63,48 @@ def bucket_directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -
     return fitting.agg(F.min(F.struct("depth", "bucket")).alias("b")).select("cell", "b.depth", "b.bucket"), bits
 
 
-def copy_index(texts: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """bucket, depth, address, digest, first, copies: one entry per distinct text, stored in address order.
-
-    ``texts`` has the columns address, digest, id and row.  Copies are counted
-    before the shuffle, so a text that makes up a third of all rows costs one
-    row per task.
-    """
-    entries = stage_table(
-        texts.groupBy("address", "digest")
-        .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("copies")),
-        "index_entries",
-    )
-    directory, bits = bucket_directory(entries, bucket_entries)
-    owned = entries.withColumn("cell", _cell(bits)).join(directory, "cell").drop("cell")
-    return stage_table(
-        owned.repartitionByRange("bucket", "address").sortWithinPartitions("bucket", "address"), "copy_index"
-    )
-
-
-def _check_bytes(docs: DataFrame) -> None:
-    """Compare the bytes of all texts that share an entry; fail if two differ.
-
-    Grouping by the text itself compares bytes, and equal texts merge before
-    the shuffle, so a very common text costs one row per task.
+def _sent_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out texts that the task has lately sent."""
+    sent: set[bytes] = set()
+    for batch in batches:
+        new = []
+        for digest in batch.column("digest").to_pylist():
+            new.append(digest not in sent)
+            sent.add(digest)
+        if len(sent) > SENT_TEXTS:
+            sent.clear()
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
+def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One entry for each different text, with its place in the chain of its address; texts come by address."""
+    current, chain = None, {}
+    for batch in batches:
+        entries = []
+        rows = zip(*(batch.column(c).to_pylist() for c in ("bucket", "depth", "address", "digest")), batch.column("text"))
+        for bucket, depth, address, digest, text in rows:
+            if address != current:
+                current, chain = address, {}
+            if digest not in chain:
+                entries.append((bucket, depth, address, digest, len(chain)))
+                chain[digest] = text.as_py()
+            elif chain[digest] != text.as_py():
+                raise ValueError("different texts have the same SHA-256 digest; no document was dropped")
+        if entries:
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*entries), types)], names=["bucket", "depth", "address", "digest", "place"])
+
+
+def copy_index(texts: DataFrame, addresses: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
+    """bucket, depth, address, digest, place: one entry per different text, each bucket in address order.
+
+    ``texts`` has the columns address, digest and text, ``addresses`` each address once.
     """
-    different = docs.select(normalised_text(F.col("text")).alias("text")).distinct()
-    per_entry = different.groupBy(F.xxhash64("text").alias("address"), F.unhex(F.sha2("text", 256)).alias("digest")).agg(
-        F.count(F.lit(1)).alias("texts")
-    )
-    if not per_entry.where("texts > 1").isEmpty():
-        raise ValueError("different texts have the same SHA-256 digest; no document was dropped")
+    directory, bits = bucket_directory(addresses, bucket_entries)
+    routed = texts.mapInArrow(_sent_once, texts.schema).withColumn("cell", _cell(bits)).join(directory, "cell")
+    owned = routed.select("bucket", "depth", "address", "digest", "text").repartition("bucket")
+    chained = owned.sortWithinPartitions("bucket", "address").mapInArrow(_chained, "bucket long, depth int, address long, digest binary, place int")
+    return stage_table(chained, "copy_index")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -98,17 +116,14 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A row without an id stays only if no copy of it has one.  Columns other
     than the two named are ignored.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    text = docs.select("id", normalised_text(F.col("text")).alias("text"))
-    texts = stage_table(
-        text.select("id", F.xxhash64("text").alias("address"), F.unhex(F.sha2("text", 256)).alias("digest"),
-                    F.monotonically_increasing_id().alias("row")),
-        "text_addresses",
-    )
-    index = copy_index(texts)
-    _check_bytes(docs)
-    found = texts.join(index.select("address", "digest", "first", "copies"), ["address", "digest"])
-    return found.select(
+    text = docs.select(F.col(id_col).alias("id"), normalised_text(F.col(text_col)).alias("text"))
+    address, digest = F.xxhash64("text").alias("address"), F.unhex(F.sha2("text", 256)).alias("digest")
+    rows = stage_table(text.select("id", address, digest, F.monotonically_increasing_id().alias("row")), "text_addresses")
+    index = copy_index(text.select(address, digest, "text"), stage_table(rows.select("address").distinct(), "index_addresses"))
+    found = stage_table(rows.join(index.select("address", "digest", "place"), ["address", "digest"]), "found_entries")
+    groups = found.groupBy("address", "place").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    return found.join(groups, ["address", "place"]).select(
         F.col("id").alias("doc_id"), F.col("first.id").alias("keep_id"), F.col("copies").alias("group_size"),
         (F.col("row") == F.col("first.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
     )

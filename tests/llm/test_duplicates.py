@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallygraph.llm.exact_copies import bucket_directory, drop_exact_copies, exact_copies
+from tallygraph.llm.exact_copies import bucket_directory, copy_index, drop_exact_copies, exact_copies
 from tallygraph.llm.line_repeats import laid_out_lines, remove_repeated_lines
 from tallygraph.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -42,6 +42,16 @@ def test_overfull_buckets_split(spark):
     assert sum(held.values()) == 3000 and max(held.values()) <= 40
 
 
+def test_texts_with_one_address_are_chained(spark):
+    # Made-up addresses: three texts share one.
+    texts = [(7, "a"), (7, "b"), (7, "a"), (9, "c"), (7, "d"), (9, "c")]
+    rows = [(address, hashlib.sha256(t.encode()).digest(), t) for address, t in texts]
+    table = spark.createDataFrame(rows, "address long, digest binary, text string").repartition(3)
+    index = copy_index(table, table.select("address").distinct(), bucket_entries=1).collect()
+    assert sorted((r.address, r.place) for r in index) == [(7, 0), (7, 1), (7, 2), (9, 0)]
+    assert {bytes(r.digest) for r in index} == {d for _, d, _ in rows}
+
+
 def test_near_duplicates(made_up):
     rows = made_up.select("doc_id", "text").collect()
     sets = []
