@@ -1,55 +1,30 @@
 """Bounded-memory summaries: heavy hitters and similarity sketches.
 
-Distinct counts and quantiles use Spark's built-in HyperLogLog++ and
-Greenwald-Khanna aggregates directly in the plans.  This module adds two
-summaries Spark does not ship:
+Distinct counts, quantiles and heavy hitters use Spark's built-in aggregates.
+This module gives the last a plain interface and adds a summary that Spark does
+not ship:
 
-* ``heavy_hitters``: Misra-Gries counters kept per partition in a bounded
-  dictionary, then merged by summing.  Every estimate is a lower bound within
-  ``N / (capacity + 1)`` of the true count (Agarwal et al., "Mergeable
-  Summaries", 2012).
 * ``minhash_similar_pairs``: banded MinHash locality-sensitive hashing to find
   pairs of sets with high Jaccard similarity without forming all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.operators.pairs import member_pairs
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        batch = pdf["word"].value_counts()
-        counters = counters.add(batch, fill_value=0).astype("int64")
-        if len(counters) > capacity:
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    if len(counters):
-        yield pd.DataFrame({"word": counters.index.astype(object), "est": counters.values.astype("int64")})
-
-
-def heavy_hitters(words: DataFrame, k: int, capacity: int = 4096) -> DataFrame:
+def heavy_hitters(words: DataFrame, k: int, capacity: int = 8192) -> DataFrame:
     """The ``k`` words with the largest estimated counts: word, est_cnt.
 
-    Each partition keeps at most ``capacity`` counters; summaries are merged
-    by a sum per word over at most ``partitions * capacity`` rows.  The
-    estimate undercounts by at most ``N / (capacity + 1)``.
+    Spark's frequent-items sketch keeps at most ``capacity`` words per task and
+    merges them; an estimate is off by at most about ``3.5 / capacity`` of all
+    words.
     """
-    cap = int(capacity)
-    summaries = words.select("word").mapInPandas(
-        lambda it: _misra_gries(it, cap), "word string, est bigint"
-    )
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est_cnt"))
-    return merged.orderBy(F.desc("est_cnt"), F.asc("word")).limit(k)
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(capacity)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), F.col("t.count").alias("est_cnt"))
 
 
 def minhash_similar_pairs(

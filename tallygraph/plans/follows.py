@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph.operators.changes import apply_changes
+from tallygraph.operators.pairs import member_pairs
 from tallygraph.plans.friends import (
     ADJACENCY_CTES,
+    candidates,
     common_neighbors_table,
     raw_edges,
     top_candidates,
@@ -86,6 +88,34 @@ def follow_history(spark: SparkSession, base: str) -> DataFrame:
     return follow_periods(follow_events(spark, base))
 
 
+def common_friend_periods(periods: DataFrame) -> DataFrame:
+    """person_a < person_b, valid_from, valid_to, n_common: how many friends two people had in common, and when.
+
+    A friend is common while both people's periods overlap.  Each overlap adds
+    one where it begins and takes one away where it ends; what cancels out at
+    one moment ends no stretch.
+    """
+    spans = periods.select("person", "friend", F.struct("valid_from", "valid_to").alias("span"))
+    pairs = member_pairs(spans, ["friend"], "person", member_extra=["span"], with_repeats=False)
+    begin = F.greatest("span_a.valid_from", "span_b.valid_from")
+    end = F.least("span_a.valid_to", "span_b.valid_to")
+    shared = pairs.select("person_a", "person_b", begin.alias("begin"), end.alias("end")).where("end is null or begin < end")
+    steps = F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("d")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("d")))
+    moments = (
+        shared.select("person_a", "person_b", F.explode(steps).alias("s")).where("s.at is not null")
+        .groupBy("person_a", "person_b", F.col("s.at").alias("valid_from")).agg(F.sum("s.d").alias("d")).where("d != 0")
+    )
+    pair = Window.partitionBy("person_a", "person_b").orderBy("valid_from")
+    stretches = moments.select(
+        "person_a", "person_b", "valid_from", F.lead("valid_from").over(pair).alias("valid_to"), F.sum("d").over(pair).alias("n_common"))
+    return stretches.where("n_common > 0")
+
+
+def mutual_friend_history(spark: SparkSession, base: str) -> DataFrame:
+    """How many friends each two people had in common at any moment of the change log."""
+    return common_friend_periods(follow_history(spark, base))
+
+
 def common_neighbors_current(spark: SparkSession, base: str) -> DataFrame:
     """person_a < person_b, friends: distinct common friends over the current graph."""
     return common_neighbors_table(current_graph(spark, base), distinct=True)
@@ -172,7 +202,7 @@ def binned_auc(scored: DataFrame, bins: int = 10_000) -> float | None:
     return area / (total_pos * total_neg)
 
 
-def link_prediction_model(spark: SparkSession, base: str, seed: int = 7, per_person: int = 100):
+def link_prediction_model(spark: SparkSession, base: str, seed: int = 7, per_person: int | None = 100):
     """Fit the follow model; returns (scored candidates, held-out area under ROC).
 
     Training pairs are the follows the change log adds to the stored graph
@@ -181,7 +211,7 @@ def link_prediction_model(spark: SparkSession, base: str, seed: int = 7, per_per
     hash split of them and evaluated on the rest.  Scored are, for every
     person, the ``per_person`` people who share the most friends with them in
     the current graph and whom they don't follow there, with their features in
-    that graph.
+    that graph; None scores everyone who shares a friend with them.
     """
     graph = stage_table(stored_graph(spark, base), "stored_graph")
     current = stage_table(current_graph(spark, base), "current_graph")
@@ -205,7 +235,8 @@ def link_prediction_model(spark: SparkSession, base: str, seed: int = 7, per_per
     if auc is not None:
         log.info("link_prediction held-out AUC=%.4f", auc)
 
-    scored = model.transform(with_degrees(top_candidates(current, per_person), current))
+    chosen = candidates(current) if per_person is None else top_candidates(current, per_person)
+    scored = model.transform(with_degrees(chosen, current))
     result = scored.select(
         "person", "candidate", F.col("n_common").cast("bigint"), "jaccard",
         vector_to_array("probability")[1].alias("score"),
@@ -213,9 +244,9 @@ def link_prediction_model(spark: SparkSession, base: str, seed: int = 7, per_per
     return result, auc
 
 
-def link_prediction(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
+def link_prediction(spark: SparkSession, base: str, seed: int = 7, per_person: int | None = 100) -> DataFrame:
     """person, candidate, n_common, jaccard, score: how likely the person follows the candidate next."""
-    return link_prediction_model(spark, base, seed)[0]
+    return link_prediction_model(spark, base, seed, per_person)[0]
 
 
 # ------------------------------------------------------------ reference SQL
@@ -239,10 +270,22 @@ COMMON_NEIGHBORS_CURRENT_SQL = (
     "list_sort(list(a.friend)) AS friends FROM cur a JOIN cur b ON a.friend = b.friend "
     "AND a.person < b.person GROUP BY 1, 2"
 )
-FOLLOW_HISTORY_SQL = (
+_PERIODS_CTES = (
     "WITH m AS (SELECT person, friend, changed_at, arg_max(op, change_id) AS op FROM follow_changes GROUP BY person, friend, changed_at), "
     "c AS (SELECT *, coalesce(lag(op) OVER (PARTITION BY person, friend ORDER BY changed_at), 'remove') AS before FROM m), "
     "t AS (SELECT *, lead(changed_at) OVER (PARTITION BY person, friend ORDER BY changed_at) AS valid_to "
-    "FROM c WHERE op <> before) SELECT person, friend, changed_at AT TIME ZONE 'UTC' AS valid_from, "
-    "valid_to AT TIME ZONE 'UTC' AS valid_to FROM t WHERE op = 'add'"
+    "FROM c WHERE op <> before)"
+)
+MUTUAL_FRIEND_HISTORY_SQL = _PERIODS_CTES + (
+    ", p AS (SELECT person, friend, changed_at AS t0, coalesce(valid_to, 'infinity') AS t1 FROM t WHERE op = 'add'), "
+    "o AS (SELECT a.person AS person_a, b.person AS person_b, greatest(a.t0, b.t0) AS t0, least(a.t1, b.t1) AS t1 "
+    "FROM p a JOIN p b ON a.friend = b.friend AND a.person < b.person AND a.t0 < b.t1 AND b.t0 < a.t1), "
+    "e AS (SELECT person_a, person_b, t0 AS since, 1 AS d FROM o UNION ALL SELECT person_a, person_b, t1, -1 FROM o WHERE t1 < 'infinity'), "
+    "g AS (SELECT person_a, person_b, since, sum(d) AS d FROM e GROUP BY ALL HAVING sum(d) <> 0), "
+    "s AS (SELECT person_a, person_b, since, lead(since) OVER w AS until, CAST(sum(d) OVER w AS BIGINT) AS n_common FROM g "
+    "WINDOW w AS (PARTITION BY person_a, person_b ORDER BY since)) "
+    "SELECT person_a, person_b, since AT TIME ZONE 'UTC' AS valid_from, until AT TIME ZONE 'UTC' AS valid_to, n_common FROM s WHERE n_common > 0"
+)
+FOLLOW_HISTORY_SQL = _PERIODS_CTES + (
+    " SELECT person, friend, changed_at AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to FROM t WHERE op = 'add'"
 )

@@ -12,6 +12,8 @@ point, so ``'10' < '9'``.  Two edge views exist:
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tallygraph.functions.text import format_list
 from tallygraph.operators import graph, strong_components
 from tallygraph.operators.counting import top_k_per_group
 from tallygraph.operators.pairs import collect_repeated, member_pairs
+from tallygraph.operators.reach import widest_reach
 from tallygraph.operators.sketches import minhash_similar_pairs
 from tallygraph.session import run_folder, stage_table
 from tallygraph.sources import sinks
@@ -203,15 +206,19 @@ def common_neighbors_top_pairs(spark: SparkSession, base: str, k: int = 10) -> D
     return top.join(lists, ["person", "other"]).select("person", F.col("rank").cast("int"), "other", "n_common", "friends")
 
 
+def candidates(sets: DataFrame) -> DataFrame:
+    """person, candidate, n_common: everyone who shares a friend with a person and isn't listed by them yet."""
+    return shared_counts_per_person(mutual_counts_table(sets), "candidate").join(
+        sets.select("person", F.col("friend").alias("candidate")), ["person", "candidate"], "left_anti"
+    )
+
+
 def top_candidates(sets: DataFrame, k: int) -> DataFrame:
     """person, rank, candidate, n_common: the ``k`` people not yet listed who share the most friends.
 
     ``sets`` has each (person, friend) edge once.
     """
-    fresh = shared_counts_per_person(mutual_counts_table(sets), "candidate").join(
-        sets.select("person", F.col("friend").alias("candidate")), ["person", "candidate"], "left_anti"
-    )
-    top = top_k_per_group(fresh, ["person"], [F.desc("n_common"), F.asc("candidate")], k, spread=F.col("candidate"))
+    top = top_k_per_group(candidates(sets), ["person"], [F.desc("n_common"), F.asc("candidate")], k, spread=F.col("candidate"))
     return top.select("person", F.col("rank").cast("int"), "candidate", F.col("n_common").cast("bigint"))
 
 
@@ -251,6 +258,14 @@ def most_listed_friends(spark: SparkSession, base: str, k: int = 100) -> DataFra
     return ranked.select(F.col("rank").cast("int"), "friend", F.col("n_listers").cast("bigint"))
 
 
+def announcement_accounts(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """rank, account, n_new, n_reached: accounts that together reach the most people, each adding as many as possible."""
+    chosen = widest_reach(friend_sets(spark, base), k)
+    reached = accumulate(n for _, n in chosen)
+    rows = [(rank, account, n, total) for rank, ((account, n), total) in enumerate(zip(chosen, reached), start=1)]
+    return spark.createDataFrame(rows, "rank int, account string, n_new long, n_reached long")
+
+
 # ------------------------------------------------------------ graph algorithms
 
 def triangle_count(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.operators.counting import sort_by_key
 from tallygraph.plans.corpus import input_words, normalized_word_counts
 from tallygraph.plans.friends import common_neighbor_records, common_neighbors_table
 from tallygraph.sources import sinks
@@ -33,7 +34,7 @@ def count_text_folder(
     """
     patterns = read_pattern_file(spark, pattern_file) if pattern_file else []
     counts = normalized_word_counts(read_text_files(spark, folder), patterns, case_sensitive)
-    sinks.write_key_value(counts.orderBy("word"), out, sinks.FAIL_IF_EXISTS, input_paths=[folder])
+    sinks.write_key_value(sort_by_key(counts, "word"), out, sinks.FAIL_IF_EXISTS, input_paths=[folder])
     written = sinks.split_last_tab(sinks.read_records(spark, out), "word", "cnt")
     total = input_words(written)
     sinks.write_counters(spark, out, {"input_words": total})

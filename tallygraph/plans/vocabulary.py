@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph.functions.text import delimiter_words, fold_case
 from tallygraph.operators.counting import column_total, count_tokens, sum_by_key
-from tallygraph.plans.corpus import normalized_word_counts
+from tallygraph.plans.corpus import daily_word_counts, normalized_word_counts
 from tallygraph.session import stage_table
 from tallygraph.sources.patterns import load_pattern_set
 from tallygraph.sources.tables import corpus_lines, skip_pattern_rows
@@ -42,6 +42,28 @@ def collection_keywords(spark: SparkSession, base: str) -> DataFrame:
     return keywords(count_tokens(lines, lambda line: F.transform(delimiter_words(line), fold_case), keep=["collection"]))
 
 
+def surges(counts: DataFrame, days_before: int = 7, least: float = LEAST_KEYNESS) -> DataFrame:
+    """day, word, cnt, cnt_before, surge from day, word, cnt: words more frequent on a day than in the week before.
+
+    ``surge`` is the log-likelihood ratio of the two frequencies.
+    """
+    number = F.datediff(F.col("day").cast("date"), F.lit("1970-01-01"))
+    counts = stage_table(counts.withColumn("number", number), "daily_words")
+    before = lambda window: F.coalesce(F.sum("cnt").over(window.rangeBetween(-days_before, -1)), F.lit(0))
+    days = sum_by_key(counts, "number", "cnt")  # one row a day
+    sizes = days.select("number", F.col("cnt").alias("size"), before(Window.orderBy("number")).alias("size_before"))
+    seen = counts.withColumn("cnt_before", before(Window.partitionBy("word").orderBy("number"))).join(F.broadcast(sizes), "number")
+    a, b, n, m = (F.col(c).cast("double") for c in ("cnt", "cnt_before", "size", "size_before"))
+    share = F.try_divide(a + b, n + m)
+    surge = 2 * (a * F.ln(a / (n * share)) + F.when(b > 0, b * F.ln(F.try_divide(b, m * share))).otherwise(0.0))
+    return seen.where((m > 0) & (a / n > F.try_divide(b, m))).select("day", "word", "cnt", "cnt_before", surge.alias("surge")).where(F.col("surge") >= least)
+
+
+def surging_words(spark: SparkSession, base: str) -> DataFrame:
+    """The lower-cased words that became frequent from one week to the next day."""
+    return surges(daily_word_counts(spark, base))
+
+
 def _meeting(kind: str, place: Column, text: Column, asks: bool, offers: bool) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"), place.alias("place"), F.unhex(F.md5(text)).alias("key"),
@@ -97,3 +119,14 @@ k AS (SELECT collection, word, a AS cnt, 2 * (a * ln(a / (n * (a + b) / (n + m))
       FROM s WHERE m > 0 AND a / n > b / m)
 SELECT * FROM k WHERE keyness >= 10.83
 """
+SURGING_WORDS_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, line, CAST(written_at AS DATE) AS day FROM doc_lines WHERE line IS NOT NULL),
+t AS (SELECT day, lower(unnest(regexp_extract_all(line, '[^ ,.":\t\n]+'))) AS word FROM l),
+c AS (SELECT day, word, count(*) AS a FROM t GROUP BY ALL),
+s AS (SELECT day, sum(a) AS n FROM c GROUP BY day),
+k AS (SELECT day, word, a, n, coalesce(sum(a) OVER (PARTITION BY word ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS b,
+      (SELECT sum(n) FROM s p WHERE p.day BETWEEN c.day - 7 AND c.day - 1) AS m FROM c JOIN s USING (day)),
+g AS (SELECT strftime(day, '%Y-%m-%d') AS day, word, a AS cnt, CAST(b AS BIGINT) AS cnt_before, 2 * (a * ln(a / (n * (a + b) / (n + m)))
+      + CASE WHEN b > 0 THEN b * ln(b / (m * (a + b) / (n + m))) ELSE 0 END) AS surge FROM k WHERE m > 0 AND a / n > b / m)
+SELECT * FROM g WHERE surge >= 10.83
+"""

@@ -111,22 +111,19 @@ def key_value_files(spark: SparkSession, base: str, prefix: str = "index/") -> D
 INT_MAX = 2**31 - 1
 
 
-def _checked_pair(word: str, cnt: int) -> tuple[str, int]:
-    if cnt is None or not (-(2**31) <= cnt <= INT_MAX):
-        raise ValueError(f"count {cnt} of {word!r} does not fit a 32-bit integer record")
-    return word, int(cnt)
-
-
 def write_int_tally_file(df: DataFrame, path: str, key: str = "word", value: str = "cnt") -> None:
-    """Write (text key, 32-bit integer value) records as a Hadoop SequenceFile.
+    """Write (text key, 32-bit integer value) records as a SequenceFile.
 
     A value outside the signed 32-bit range fails the write instead of
     wrapping.  SequenceFiles have no DataFrame source, so this goes through the
-    RDD API; the records stay distributed.
+    RDD API; the records stay distributed, and Python only passes them on.
     """
-    rdd = df.select(key, value).rdd.map(lambda r: _checked_pair(r[0], r[1]))
+    fits = F.col(value).between(-INT_MAX - 1, INT_MAX)
+    message = F.concat(F.lit("count "), F.coalesce(F.col(value).cast("string"), F.lit("null")), F.lit(" of "), F.col(key),
+                       F.lit(" does not fit a 32-bit integer record"))
+    number = F.when(fits, F.col(value).cast("int")).otherwise(F.raise_error(message).cast("int"))
     # The classes are named, since an empty file has no record to infer them from.
-    rdd.saveAsNewAPIHadoopFile(
+    df.select(key, number.alias(value)).rdd.map(tuple).saveAsNewAPIHadoopFile(
         path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
         keyClass="org.apache.hadoop.io.Text", valueClass="org.apache.hadoop.io.IntWritable",
     )

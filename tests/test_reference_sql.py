@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tallygraph.plans import corpus, documents, follows, friends, patterns, tallies, vocabulary
+from tallygraph.plans import corpus, documents, follows, friends, patterns, search, tallies, vocabulary
 from tallygraph.streaming import corpus as corpus_streams
 from tallygraph.streaming import graph as graph_streams
 
@@ -59,6 +59,9 @@ CASES = [
     (follows.apply_follow_changes, follows.APPLY_FOLLOW_CHANGES_SQL),
     (follows.common_neighbors_current, follows.COMMON_NEIGHBORS_CURRENT_SQL),
     (follows.follow_history, follows.FOLLOW_HISTORY_SQL),
+    (follows.mutual_friend_history, follows.MUTUAL_FRIEND_HISTORY_SQL),
+    (search.search_files, search.SEARCH_FILES_SQL),
+    (vocabulary.surging_words, vocabulary.SURGING_WORDS_SQL),
     (vocabulary.collection_keywords, vocabulary.COLLECTION_KEYWORDS_SQL),
     (corpus_streams.stream_word_count, corpus.WORD_COUNT_SQL),
     (corpus_streams.stream_collection_totals, corpus_streams.STREAM_COLLECTION_TOTALS_SQL),
