@@ -61,7 +61,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     seen = hashed.select("id", "row", F.posexplode("windows").alias("line", "window"))
     found = stage_table(seen.join(repeated, "window", "left_semi"), "window_places")
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "line")
-    later = found.join(found.groupBy("window").agg(F.min(place).alias("first")), "window").where(place != F.col("first"))
+    firsts = stage_table(found.groupBy("window").agg(F.min(place).alias("first")), "first_places")
+    later = found.join(firsts, "window").where(place != F.col("first"))
     marked = stage_table(later.groupBy("row").agg(F.collect_set("line").alias("windows")), "repeated_lines")
     removed = F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(w, w + WINDOW_LINES - 1))))
     # The lines are bound to a name, so that they are laid out once.
