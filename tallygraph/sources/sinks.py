@@ -15,6 +15,8 @@ from tallygraph.session import work_dir
 
 OVERWRITE = "overwrite"
 FAIL_IF_EXISTS = "errorifexists"
+#: The capability of file systems that join files without copying them.
+JOINS_FILES = "fs.capability.paths.concat"
 
 
 def _normalize(path: str) -> str:
@@ -68,13 +70,34 @@ def write_sorted_file(
 ) -> None:
     """Write the rows as one totally ordered text file.
 
-    A parallel sort writes its partitions to the checkpoint folder first.
-    One task then copies them in order into the file, without sorting.
+    The rows are sorted in parallel.  Where the file system can join files, as
+    HDFS can, every task writes its part and the parts are joined there, so no
+    data moves again.  Elsewhere the parts go to the checkpoint folder first,
+    and one task copies them in order into the file.
     """
     refuse_overlap(path, input_paths)
+    spark = df.sparkSession
     records = df.orderBy(*order).select(key_value_record(*df.columns).alias("value"))
-    work_dir(df.sparkSession)
-    write_records(records.checkpoint().coalesce(1), path, mode)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.hasPathCapability(folder, JOINS_FILES):
+        write_records(records, path, mode)
+        sizes = {s.getPath().getName(): s.getLen() for s in fs.listStatus(folder)}
+        parts = parts_in_order(sizes)
+        if len(parts) > 1:
+            paths = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+            for k, name in enumerate(parts[1:]):
+                paths[k] = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)
+            fs.concat(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, parts[0]), paths)
+    else:
+        work_dir(spark)
+        write_records(records.checkpoint().coalesce(1), path, mode)
+
+
+def parts_in_order(sizes: dict[str, int]) -> list[str]:
+    """Names of the part files that hold data, in the order of the tasks that wrote them."""
+    parts = [name for name, size in sizes.items() if name.startswith("part-") and size]
+    return sorted(parts, key=lambda name: (int(name.split("-")[1].split(".")[0]), name))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -101,7 +124,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     order = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_off", F.coalesce(F.sum("_n").over(order), F.lit(0)))
-    return rows.join(F.broadcast(offsets), ["_file", "_blk"]).select(
+    return rows.join(offsets, ["_file", "_blk"]).select(
         (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("bigint").alias("line_no"),
         "value",
     )

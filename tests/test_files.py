@@ -157,3 +157,8 @@ def test_line_word_totals_reports_counters(spark, small, scratch):
     totals = line_word_totals(spark, small, out=f"{scratch}/totals").first()
     with open(f"{scratch}/totals/_COUNTERS") as f:
         assert f.read() == f"n_lines\t{totals.n_lines}\nn_words\t{totals.n_words}\n"
+
+
+def test_parts_are_joined_in_task_order():
+    sizes = {"part-99999-x-c000.txt": 3, "part-100000-x-c000.txt": 2, "_SUCCESS": 0, "part-00002-x-c001.txt": 1, "part-00002-x-c000.txt": 1, "part-00001-x-c000.txt": 0}
+    assert sinks.parts_in_order(sizes) == ["part-00002-x-c000.txt", "part-00002-x-c001.txt", "part-99999-x-c000.txt", "part-100000-x-c000.txt"]
