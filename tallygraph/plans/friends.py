@@ -21,7 +21,7 @@ from tallygraph.functions.text import format_list
 from tallygraph.operators import graph, strong_components
 from tallygraph.operators.counting import top_k_per_group
 from tallygraph.operators.pairs import collect_repeated, member_pairs
-from tallygraph.operators.reach import widest_reach
+from tallygraph.operators.reach import reached_pairs, widest_reach
 from tallygraph.operators.sketches import minhash_similar_pairs
 from tallygraph.session import run_folder, stage_table
 from tallygraph.sources import sinks
@@ -293,6 +293,11 @@ def pagerank(spark: SparkSession, base: str) -> DataFrame:
     return graph.pagerank(friend_sets(spark, base))
 
 
+def degrees_of_separation(spark: SparkSession, base: str) -> DataFrame:
+    """steps, approx_pairs: how many pairs of people are connected within one, two, three and more follow steps."""
+    return reached_pairs(friend_sets(spark, base))
+
+
 def hops_to_popular(spark: SparkSession, base: str, target: str = POPULAR_ACCOUNT) -> DataFrame:
     """vertex, hops: fewest follow steps to the popular account."""
     return graph.hops_to(friend_sets(spark, base), target)
