@@ -59,9 +59,10 @@ def stage_table(df, job: str):
 
     Cuts the lineage: every later use reads the written files once instead
     of recomputing the input, and a lost executor costs no recomputation of
-    what came before.  The files stay until this process ends.
+    what came before.  The files stay until this process ends, so they are
+    packed tightly.
     """
     path = run_folder(df.sparkSession, job)
     atexit.register(_remove_staged, df.sparkSession, path)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
