@@ -296,5 +296,9 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those likelier toxic than not, by a grammar fitted to ``labels``."""
+    """``docs`` without those likelier toxic than not, by a grammar fitted to ``labels``.
+
+    Every row is judged by its own text, whether its id is missing or repeated.
+    Null and empty texts stay.
+    """
     return docs.where(toxicity_score(F.col("text"), learn_toxicity(docs, labels)) < 0.5)
