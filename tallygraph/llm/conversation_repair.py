@@ -234,12 +234,11 @@ def repair_conversations(messages: DataFrame, conversations: DataFrame | None =
     those to report even if they have no messages.  Other columns are ignored.
     """
     rows = stage_table(examined_messages(messages), "conversation_messages")
-    total = lambda condition: F.count_if(condition)
-    turns = F.max("turn") - F.min("turn") + 1 - total(F.col("new_turn"))
+    turns = F.max("turn") - F.min("turn") + 1 - F.count_if("new_turn")
     faults = rows.groupBy("conv_id").agg(
         F.coalesce(turns, F.lit(0)).cast("long").alias("gaps"),
-        *[total(F.col("fault") == name).alias(name) for name in ("blank", "duplicate", "truncated")],
-        total(F.col("illegal")).alias("illegal"),
+        *[F.count_if(F.col("fault") == name).alias(name) for name in ("blank", "duplicate", "truncated")],
+        F.count_if("illegal").alias("illegal"),
     )
     codes = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "code"))), lambda m: m["code"]), "")
     segments = rows.groupBy("conv_id", F.floor(F.col("place") / SEGMENT_MESSAGES).alias("segment")).agg(codes.alias("codes"), F.max("last").alias("last"))
