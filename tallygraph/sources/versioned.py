@@ -47,16 +47,3 @@ def commit(df: DataFrame, root: str) -> int:
     n = (versions[-1] + 1) if versions else 1
     df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/v={n:08d}")
     return n
-
-
-def read_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
-    """The newest committed version older than ``version``, or None."""
-    older = [v for v in committed_versions(spark, root) if v < version]
-    if not older:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/v={older[-1]:08d}")
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version``, replacing an interrupted attempt at it."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={version:08d}")

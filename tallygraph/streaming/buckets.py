@@ -78,7 +78,10 @@ def _read_buckets(spark: SparkSession, root: str, index: dict, schema: StructTyp
 
 
 def read_table(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest version of the table, or the newest older than ``before``; empty without one."""
+    """The newest version of the table, or the newest older than ``before``; empty without one.
+
+    Its files stay until two further batches have replaced them.
+    """
     versions = [v for v in table_versions(spark, root) if before is None or v < before]
     return _read_buckets(spark, root, _read_index(spark, root, versions[-1]), schema) if versions else spark.createDataFrame([], schema)
 
