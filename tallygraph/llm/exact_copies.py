@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallygraph.llm.row_choice import without_copies
 from tallygraph.session import stage_table, table_path
 
-BUCKET_ENTRIES = 1024
+BUCKET_ENTRIES = 256
 #: Texts that a task remembers to have sent to their owners.
 SENT_TEXTS = 1_000_000
 
@@ -121,8 +121,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = stage_table(text.select("id", address, digest, F.monotonically_increasing_id().alias("row")), "text_addresses")
     index = copy_index(text.select(address, digest, "text"), stage_table(rows.select("address").distinct(), "index_addresses"))
     found = stage_table(rows.join(index.select("address", "digest", "place"), ["address", "digest"]), "found_entries")
-    groups = found.groupBy("address", "place").agg(
-        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    groups = stage_table(found.groupBy("address", "place").agg(first, F.count(F.lit(1)).alias("copies")), "copy_groups")
     return found.join(groups, ["address", "place"]).select(
         F.col("id").alias("doc_id"), F.col("first.id").alias("keep_id"), F.col("copies").alias("group_size"),
         (F.col("row") == F.col("first.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
