@@ -10,10 +10,11 @@ not ship:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygraph.operators.pairs import member_pairs
+from tallygraph.session import stage_table
 
 
 def heavy_hitters(words: DataFrame, k: int, capacity: int = 8192) -> DataFrame:
@@ -43,20 +44,22 @@ def minhash_similar_pairs(
     candidate with probability ``1 - (1 - s**r)**b``; with the defaults it is
     missed at ``s = 0.6`` once in 300 million.
     """
-    n_hash = bands * rows_per_band
-    elems = sets.select("person", "friend").distinct()
-    hashed = elems.select(
-        "person", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(n_hash - 1)),
-                                           lambda i: F.xxhash64(F.col("friend"), i))).alias("h", "hv")
+    elems = stage_table(sets.select("person", "friend").distinct(), "set_elements")
+    # With a person's elements in one task, the minima need no shuffle of their own.
+    signatures = elems.repartition("person").groupBy("person").agg(
+        *[F.min(F.xxhash64("friend", F.lit(h))).alias(f"h{h}") for h in range(bands * rows_per_band)]
     )
-    sig = hashed.groupBy("person", "h").agg(F.min("hv").alias("mh"))
+    buckets = F.array(*[
+        F.xxhash64(F.lit(band), *[f"h{band * rows_per_band + row}" for row in range(rows_per_band)]) for band in range(bands)
+    ])
+    # Most buckets hold one person; only the others go on to be paired.
     band_keys = (
-        sig.withColumn("band", (F.col("h") / rows_per_band).cast("int"))
-        .groupBy("person", "band")
-        .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("h", "mh")))).alias("bucket"))
+        signatures.select("person", F.explode(buckets).alias("bucket"))
+        .withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
+        .where("held > 1").select("bucket", "person")
     )
     candidates = (
-        member_pairs(band_keys, ["band", "bucket"], "person", with_repeats=False)
+        member_pairs(band_keys, ["bucket"], "person", with_repeats=False)
         .select("person_a", "person_b").distinct()
     )
     sizes = elems.groupBy("person").agg(F.count(F.lit(1)).alias("n"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygraph.functions.text import delimiter_words, fold_case, whitespace_words
+from tallygraph.operators import pairs, sketches
 from tallygraph.operators.sketches import heavy_hitters
 from tallygraph.plans import corpus
 from tallygraph.sources.tables import corpus_lines
@@ -74,3 +75,13 @@ def test_line_length_quantiles_rank_error(spark, base):
             lo = sum(1 for x in values if x < v) + 1
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * size <= target <= hi + 0.01 * size
+
+
+def test_only_shared_buckets_are_paired(spark, monkeypatch):
+    paired = []
+    monkeypatch.setattr(sketches, "member_pairs", lambda keys, *a, **k: paired.append(keys) or pairs.member_pairs(keys, *a, **k))
+    rows = [(p, str(f)) for p, first in (("a", 0), ("b", 0), ("c", 1), ("d", 100), ("e", 200)) for f in range(first, first + 20)]
+    found = sketches.minhash_similar_pairs(spark.createDataFrame(rows, "person string, friend string"))
+    assert {(r.person_a, r.person_b, round(r.est_jaccard, 6)) for r in found.collect()} == {
+        ("a", "b", 1.0), ("a", "c", round(19 / 21, 6)), ("b", "c", round(19 / 21, 6))}
+    assert {r.person for r in paired[0].select("person").distinct().collect()} == {"a", "b", "c"}
