@@ -111,6 +111,8 @@ def common_neighbors_table(edges: DataFrame, distinct: bool = False) -> DataFram
     the self-pair); with ``distinct`` edges count once and self-pairs vanish.
     """
     pairs = member_pairs(edges, ["friend"], "person", with_repeats=not distinct)
+    # Lists don't shrink before the shuffle, and plain rows are smaller there than lists of one.
+    pairs = pairs.select("person_a", "person_b", "friend", "k").repartition("person_a", "person_b")
     return pairs.groupBy("person_a", "person_b").agg(collect_repeated("friend", "k").alias("friends"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,15 @@ def test_pagerank_round_plan(spark, hot_rows):
     # Each round reads the values once, so the plan (one line per node) grows
     # linearly with the rounds chained between checkpoints, not exponentially.
     assert nodes[8] - nodes[4] < 2 * (nodes[4] - nodes[1])
+
+
+@pytest.mark.parametrize("job, keys", [
+    (friends.common_neighbors_table, ("person_a", "person_b")),
+])
+def test_pairs_are_dealt_out_before_they_are_grouped(spark, job, keys):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "b"), ("a", "c")], "person string, friend string")
+    nodes = plan(job(edges)).splitlines()
+    by_pair = r"hashpartitioning\(" + ", ".join(rf"{key}#\d+" for key in keys) + ", "
+    dealt = [n for n, line in enumerate(nodes) if re.search(by_pair, line)]
+    assert dealt
+    assert not any("Aggregate" in nodes[n + 1] for n in dealt)
