@@ -296,5 +296,8 @@ def two_hop_reach(edges: DataFrame, hot_rows: int = 20_000) -> DataFrame:
     second = edges.select(F.col("person").alias("u"), F.col("friend").alias("w"))
     two = salted_join(first, second, ["u"], "p", hot_rows=hot_rows).select("p", F.col("w").alias("r"))
     one = first.select("p", F.col("u").alias("r"))
-    reach = one.unionByName(two).where(F.col("r") != F.col("p")).distinct()
+    # Few pairs repeat within a task of the join, so it keeps none in memory:
+    # they are dealt out first, and each part is made distinct on its own.
+    n_parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reach = one.unionByName(two).where(F.col("r") != F.col("p")).repartition(n_parts, "p", "r").distinct()
     return reach.groupBy(F.col("p").alias("person")).agg(F.count(F.lit(1)).cast("bigint").alias("n_reach"))

@@ -116,6 +116,7 @@ def test_pagerank_round_plan(spark, hot_rows):
 
 @pytest.mark.parametrize("job, keys", [
     (friends.common_neighbors_table, ("person_a", "person_b")),
+    (graph.two_hop_reach, ("p", "r")),
 ])
 def test_pairs_are_dealt_out_before_they_are_grouped(spark, job, keys):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "b"), ("a", "c")], "person string, friend string")
