@@ -22,6 +22,7 @@ from tallygraph.operators import graph, strong_components
 from tallygraph.operators.counting import top_k_per_group
 from tallygraph.operators.pairs import collect_repeated, member_pairs
 from tallygraph.operators.reach import reached_pairs, widest_reach
+from tallygraph.operators.shared_friends import most_shared
 from tallygraph.operators.sketches import minhash_similar_pairs
 from tallygraph.session import run_folder, stage_table
 from tallygraph.sources import sinks
@@ -220,8 +221,8 @@ def top_candidates(sets: DataFrame, k: int) -> DataFrame:
 
     ``sets`` has each (person, friend) edge once.
     """
-    top = top_k_per_group(candidates(sets), ["person"], [F.desc("n_common"), F.asc("candidate")], k, spread=F.col("candidate"))
-    return top.select("person", F.col("rank").cast("int"), "candidate", F.col("n_common").cast("bigint"))
+    top = most_shared(sets, k, leave_out_listed=True)
+    return top.select("person", F.col("rank").cast("int"), F.col("other").alias("candidate"), F.col("n_common").cast("bigint"))
 
 
 def friend_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
