@@ -22,7 +22,7 @@ from tallygraph.operators import graph, strong_components
 from tallygraph.operators.counting import top_k_per_group
 from tallygraph.operators.pairs import collect_repeated, member_pairs
 from tallygraph.operators.reach import reached_pairs, widest_reach
-from tallygraph.operators.shared_friends import most_shared
+from tallygraph.operators.shared_friends import deal_out, most_shared
 from tallygraph.operators.sketches import minhash_similar_pairs
 from tallygraph.session import run_folder, stage_table
 from tallygraph.sources import sinks
@@ -201,10 +201,9 @@ def common_neighbors_top_pairs(spark: SparkSession, base: str, k: int = 10) -> D
     then put together for the chosen pairs only, from the two people's edges.
     """
     sets = stage_table(raw_edges(spark, base).distinct(), "listed_entries")
-    per_person = shared_counts_per_person(mutual_counts_table(sets), "other")
-    top = stage_table(top_k_per_group(per_person, ["person"], [F.desc("n_common"), F.asc("other")], k), "top_pairs")
+    top = stage_table(most_shared(sets, k), "top_pairs")
     entries = top.select("person", "other").join(sets, "person")
-    shared = entries.join(sets.withColumnRenamed("person", "other"), ["other", "friend"], "left_semi")
+    shared = deal_out(entries, k * sets.count(), "other", "friend").join(sets.withColumnRenamed("person", "other"), ["other", "friend"], "left_semi")
     lists = shared.groupBy("person", "other").agg(F.array_sort(F.collect_list("friend")).alias("friends"))
     return top.join(lists, ["person", "other"]).select("person", F.col("rank").cast("int"), "other", "n_common", "friends")
 
