@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.operators.counting import sort_by_key
+from tallygraph.operators.pairs import collect_repeated, member_pairs
 from tallygraph.plans.corpus import input_words, normalized_word_counts
-from tallygraph.plans.friends import common_neighbor_records, common_neighbors_table
+from tallygraph.plans.friends import common_neighbor_records
 from tallygraph.sources import sinks
 from tallygraph.sources.adjacency import list_edges, parse_adjacency
 from tallygraph.sources.files import read_text_files
@@ -42,6 +43,17 @@ def count_text_folder(
     return written
 
 
+def sorted_common_friends(edges: DataFrame) -> DataFrame:
+    """person_a, person_b, friends of every pair, sorted by ``a-b``.
+
+    The pairs are dealt out in that order before they are collected, so that they
+    are shuffled once.
+    """
+    pairs = member_pairs(edges, ["friend"], "person").select(F.concat("person_a", F.lit("-"), "person_b").alias("pair"), "person_a", "person_b", "friend", "k")
+    lists = pairs.repartitionByRange("pair").groupBy("pair", "person_a", "person_b").agg(collect_repeated("friend", "k").alias("friends"))
+    return lists.sortWithinPartitions("pair").drop("pair")
+
+
 def common_friends_text_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Common friends of every pair, from ``person:friend,...`` files to ``a-b<TAB>f1 f2 `` lines sorted by pair.
 
@@ -51,8 +63,7 @@ def common_friends_text_folder(spark: SparkSession, folder: str, out: str) -> Da
     """
     sinks.refuse_overlap(out, [folder])
     lines = parse_adjacency(read_text_files(spark, folder))
-    pairs = common_neighbors_table(list_edges(lines.where("well_formed")))
-    in_order = pairs.orderBy(F.concat("person_a", F.lit("-"), "person_b"))
+    in_order = sorted_common_friends(list_edges(lines.where("well_formed")))
     sinks.write_records(common_neighbor_records(in_order), out, sinks.OVERWRITE)
     sinks.write_records(lines.where(~F.col("well_formed")).select("line"), f"{out}/_malformed", sinks.OVERWRITE)
     return sinks.read_records(spark, out).select(F.col("value").alias("record"))

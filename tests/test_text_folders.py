@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tallygraph.plans.text_folders import common_friends_text_folder, count_text_folder
+from tallygraph.plans.text_folders import common_friends_text_folder, count_text_folder, sorted_common_friends
 
 
 def written(out: str) -> list[str]:
@@ -41,3 +41,11 @@ def test_common_friends_text_folder(spark, scratch):
         common_friends_text_folder(spark, str(folder), f"{scratch}/out")
         assert written(f"{scratch}/out") == ["a!-b\tx ", "a-a\tx ", "a-a!\tx x ", "a-b\tx x ", "a-c\ty "]
         assert written(f"{scratch}/out/_malformed") == ["broken"]
+
+
+def test_pairs_are_shuffled_once_for_their_order(spark):
+    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y"), ("c", "y")], "person string, friend string")
+    in_order = sorted_common_friends(edges)
+    plan = in_order._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1 and "hashpartitioning(person_a" not in plan and "hashpartitioning(pair" not in plan
+    assert [tuple(r) for r in in_order.collect()] == [("a", "b", ["x"]), ("b", "c", ["y"])]
