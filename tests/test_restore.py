@@ -8,6 +8,7 @@ from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallygraph.plans.restore import joined_crc32, restore_text_files, write_files
 
@@ -53,6 +54,19 @@ def test_long_file_is_written_by_several_tasks(spark, scratch):
     assert len(list(Path(scratch, "files", "path=a%2Flong.txt").glob("part-*"))) > 1
 
 
+def test_tasks_write_what_the_text_writer_writes(spark, scratch):
+    # Made-up paths with characters that folder names can't have or that Spark escapes.
+    paths = ["", " ", "a/b:c=d.txt", "50%25 'x' \"y\"", "[1]{2}^*?#\\", "tab\tend\x7f", "é\u4e00", "..", "a|b<c>~}"]
+    rows = [(p, n, 10 * k + n, f"{p} {n}") for k, p in enumerate(paths) for n in range(3)]
+    lines = spark.createDataFrame(rows, "path string, line_no long, line_id long, line string")
+    by_tasks = manifest(write_files(lines, f"{scratch}/tasks"))
+    assert by_tasks == manifest(write_files(lines, f"{scratch}/spark", local=False))
+    assert len(by_tasks) == len(paths)
+    assert restored(f"{scratch}/tasks") == restored(f"{scratch}/spark")
+    with pytest.raises(AnalysisException):
+        write_files(lines, f"{scratch}/tasks")
+
+
 @pytest.mark.parametrize("name", ["small", "odd"])
 def test_restore_text_files(spark, request, scratch, name):
     base = request.getfixturevalue(name)
