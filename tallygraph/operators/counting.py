@@ -12,6 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows are dealt out to so many tasks that each gets about this many, whatever the size of the input.
+ROWS_PER_TASK = 1_000_000
+
+
+def deal_out(df: DataFrame, rows: int, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df``, which has about ``rows`` rows, in partitions by ``keys`` that fit a task's memory."""
+    return df.repartition(rows // rows_per_task + 1, *keys)
+
 
 def explode_words(df: DataFrame, tokens: Column, keep: Sequence[str] = (), name: str = "word") -> DataFrame:
     """One row per token, keeping the ``keep`` columns."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.operators.counting import top_k_per_group
+from tallygraph.operators.counting import deal_out, top_k_per_group
 from tallygraph.operators.pairs import member_pairs, salted_join
 from tallygraph.session import stage_table
 
@@ -19,13 +19,6 @@ from tallygraph.session import stage_table
 POPULAR = 8
 #: Accounts listed by fewer people are always paired.
 POPULAR_LISTERS = 200
-#: Pairs are dealt out to so many tasks that each gets about this many, whatever the size of the input.
-ROWS_PER_TASK = 1_000_000
-
-
-def deal_out(df: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """``df``, which has about ``rows`` rows, in partitions by ``keys`` that fit a task's memory."""
-    return df.repartition(rows // ROWS_PER_TASK + 1, *keys)
 
 
 def closest_kinds(people: DataFrame, k: int) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.text import format_list
 from tallygraph.operators import graph, strong_components
-from tallygraph.operators.counting import top_k_per_group
+from tallygraph.operators.counting import deal_out, top_k_per_group
 from tallygraph.operators.pairs import collect_repeated, member_pairs
 from tallygraph.operators.reach import reached_pairs, widest_reach
-from tallygraph.operators.shared_friends import deal_out, most_shared
+from tallygraph.operators.shared_friends import most_shared
 from tallygraph.operators.sketches import minhash_similar_pairs
 from tallygraph.session import run_folder, stage_table
 from tallygraph.sources import sinks
