@@ -221,10 +221,12 @@ def link_prediction_model(spark: SparkSession, base: str, seed: int = 7, per_per
         "new_follows",
     )
     negatives = negative_pairs(positives, graph, seed)
-    training = pair_features(
+    features = pair_features(
         positives.withColumn("label", F.lit(1.0)).unionByName(negatives.withColumn("label", F.lit(0.0))),
         graph,
-    ).withColumn("_fold", F.pmod(F.xxhash64("person", "candidate", F.lit(seed)), F.lit(5)))
+    )
+    # Fitting and evaluating read these rows several times.
+    training = stage_table(features.withColumn("_fold", F.pmod(F.xxhash64("person", "candidate", F.lit(seed)), F.lit(5))), "training_pairs")
     cols = ["n_common", "jaccard", "out_deg", "in_deg"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.ml import Pipeline
+
 from tallygraph.plans.follows import current_graph, link_prediction_model
 
 
@@ -60,3 +62,12 @@ def test_scores_only_pairs_that_do_not_follow_each_other_yet(spark, scratch):
         shared = {c: len(friends[person] & friends[c]) for c in friends if c != person and c not in friends[person]}
         best = sorted((c for c in shared if shared[c]), key=lambda c: (-shared[c], c))[:5]
         assert mine == {c: shared[c] for c in best}
+
+
+def test_features_are_not_computed_again_in_each_pass_of_the_fit(spark, scratch, monkeypatch):
+    fitted = []
+    fit = Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+    link_prediction_model(spark, made_up_tables(spark, scratch))
+    plan = fitted[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Join" not in plan and "Exchange" not in plan
