@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.functions.text import delimiter_words, fold_case
-from tallygraph.operators.counting import count_tokens, top_k_per_group
+from tallygraph.operators.counting import column_total, count_tokens, deal_out, sum_by_key, top_k_per_group
+from tallygraph.operators.pairs import hot_side, spread_side, tag_salts
 from tallygraph.session import stage_table
-from tallygraph.sources.tables import corpus_lines
+from tallygraph.sources.tables import LINES_PER_TASK, corpus_lines
 
 #: How fast repeats of a word stop counting, and how much a file's length matters (BM25's k1 and b).
 SATURATION, LENGTH_SHARE = 1.2, 0.75
@@ -23,6 +24,24 @@ def _tokens(line):
     return F.transform(delimiter_words(line), fold_case)
 
 
+def words_of_files(lines: DataFrame, sizes: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
+    """path, word, cnt of ``lines`` (line_id, path, line), counted where the lines of a file are.
+
+    ``sizes`` has path and cnt, the number of its lines.  Lines take less room
+    than their counts, so the lines are dealt out, in tasks of about
+    ``lines_per_task``.  Only files longer than that are split, and the counts
+    of their pieces added up.
+    """
+    pieces = F.ceil(F.col("cnt") / lines_per_task).cast("int")
+    long_files = hot_side(sizes.where(F.col("cnt") > lines_per_task).select("path", pieces.alias("_n_salt")))
+    tagged = tag_salts(lines, ["path"], long_files).withColumn("split", F.col("_n_salt") > 1)
+    dealt = deal_out(spread_side(tagged, "line_id"), column_total(sizes, "cnt"), "path", "_salt", rows_per_task=lines_per_task)
+    counts = stage_table(count_tokens(dealt, _tokens, keep=["path", "split", "_salt"]), "searched_words")
+    parts = counts.where("split")
+    added = sum_by_key(deal_out(parts, parts.count(), "path", "word"), ["path", "word"], "cnt")
+    return counts.where("not split").select("path", "word", "cnt").unionByName(stage_table(added, "words_of_long_files"))
+
+
 def _best_in_part(k: int):
     """For one part of the paths: the ``k`` best of them for every search."""
     def best(paths: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
@@ -54,14 +73,14 @@ def _best_in_part(k: int):
 def search(counts: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
     """search, rank, path, score: the ``k`` paths that match each search best.
 
-    ``counts`` has path, word and cnt, ``searches`` has search and words.  A
+    ``counts`` has path, word and cnt and is read several times, so it should be
+    a stored table.  ``searches`` has search and words.  A
     path's score adds up, for each distinct word of the search that it holds,
     how rare the word is among paths times how much of the path it makes up.
     Searches for the same words are answered once.  Paths are dealt into parts;
     each part scores its paths for every search and passes on the best ``k``
     only, so scores of common words, which most paths hold, are never shuffled.
     """
-    counts = stage_table(counts, "searched_words")
     lengths = counts.groupBy("path").agg(F.sum("cnt").alias("length"))
     paths, mean_length = lengths.agg(F.count(F.lit(1)), F.avg("length")).first()
     if not paths:
@@ -93,7 +112,8 @@ def search(counts: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
 
 def search_files(spark: SparkSession, base: str, collection: str = "subtitles") -> DataFrame:
     """The ten source files that match each short line of ``collection`` best."""
-    counts = count_tokens(corpus_lines(spark, base, ("line", "path")), _tokens, keep=["path"])
+    sizes = stage_table(sum_by_key(corpus_lines(spark, base, ("path",)), "path"), "lines_of_files")
+    counts = words_of_files(corpus_lines(spark, base, ("line", "path")), sizes)
     lines = corpus_lines(spark, base, ("line", "collection")).where(F.col("collection") == collection)
     searches = lines.select(F.col("line").alias("search"), _tokens(F.col("line")).alias("words")).distinct()
     return search(counts, searches.where(F.size("words").between(1, MOST_WORDS)))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
+from tallygraph.operators.counting import sum_by_key
 from tallygraph.plans import search
 
 
@@ -39,3 +41,19 @@ def test_parts_pass_on_their_best_paths_only(spark, monkeypatch):
     assert got.keys() == want.keys()
     assert all(got[key][0] == path and abs(got[key][1] - score) < 2e-6 for key, (path, score) in want.items())
     assert passed[0].count() <= 3 * 5 * 3  # three searches with matches, five parts, three paths each
+
+
+def test_words_are_counted_where_the_lines_of_a_file_are(spark, monkeypatch):
+    staged = {}
+    stage = search.stage_table
+    monkeypatch.setattr(search, "stage_table", lambda df, job: staged.setdefault(job, df) and stage(df, job))
+    texts = [("long", f"All w{n % 3}, all") for n in range(10)] + [("short", "all w1"), ("short", None), ("empty", ""), (None, "w1 w1")]
+    lines = spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], "line_id long, path string, line string")
+    found = search.words_of_files(lines, sum_by_key(lines, "path"), lines_per_task=4).collect()
+    words = Counter((path, word) for path, line in texts for word in (line or "").lower().replace(",", "").split())
+    assert len(found) == len(words) and {(r.path, r.word): r.cnt for r in found} == words
+    # Only lines are shuffled before the words are taken from them, to as many tasks as their number asks for.
+    counts = staged["searched_words"]
+    counted, _, dealt = counts._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+    assert "Exchange" not in counted and "Exchange hashpartitioning(path" in dealt
+    assert counts.rdd.getNumPartitions() == len(texts) // 4 + 1
