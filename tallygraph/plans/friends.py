@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.text import format_list
 from tallygraph.operators import graph, strong_components
-from tallygraph.operators.counting import deal_out, top_k_per_group
+from tallygraph.operators.counting import top_k_per_group
 from tallygraph.operators.pairs import collect_repeated, member_pairs
 from tallygraph.operators.reach import reached_pairs, widest_reach
 from tallygraph.operators.shared_friends import most_shared
 from tallygraph.operators.sketches import minhash_similar_pairs
-from tallygraph.session import run_folder, stage_table
+from tallygraph.session import run_folder
 from tallygraph.sources import sinks
 from tallygraph.sources.adjacency import (
     list_edges,
@@ -197,15 +197,10 @@ def shared_counts_per_person(pairs: DataFrame, other: str) -> DataFrame:
 def common_neighbors_top_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """person, rank, other, n_common, friends: the ``k`` people who share the most listed entries with each person.
 
-    The pairs are chosen by their counts alone.  Lists of shared entries are
-    then put together for the chosen pairs only, from the two people's edges.
+    The shared entries come along with the pairs, which are made from them.
     """
-    sets = stage_table(raw_edges(spark, base).distinct(), "listed_entries")
-    top = stage_table(most_shared(sets, k), "top_pairs")
-    entries = top.select("person", "other").join(sets, "person")
-    shared = deal_out(entries, k * sets.count(), "other", "friend").join(sets.withColumnRenamed("person", "other"), ["other", "friend"], "left_semi")
-    lists = shared.groupBy("person", "other").agg(F.array_sort(F.collect_list("friend")).alias("friends"))
-    return top.join(lists, ["person", "other"]).select("person", F.col("rank").cast("int"), "other", "n_common", "friends")
+    top = most_shared(raw_edges(spark, base).distinct(), k, with_friends=True)
+    return top.select("person", F.col("rank").cast("int"), "other", "n_common", "friends")
 
 
 def candidates(sets: DataFrame) -> DataFrame:

@@ -39,3 +39,18 @@ def test_people_who_list_a_popular_account_are_not_all_paired(spark, monkeypatch
     table = spark.createDataFrame(sorted(edges), "person string, friend string")
     assert shared_friends.most_shared(table, 3).count() == 1800
     assert paired[0].count() == 300
+
+
+@pytest.mark.parametrize(("popular", "leave_out_listed"), [(0, False), (2, False), (2, True)])
+def test_shared_accounts_come_with_the_pairs(spark, popular, leave_out_listed):
+    rng = random.Random(5)
+    edges = {(str(rng.randrange(90)), str(int(rng.paretovariate(0.5)) % 90)) for _ in range(600)}
+    lists = {p: {friend for person, friend in edges if person == p} for p, _ in edges}
+    table = spark.createDataFrame([*sorted(edges), (None, "1"), ("1", None)], "person string, friend string")
+    top = shared_friends.most_shared(table, 4, leave_out_listed, popular, listers=10, with_friends=True)
+    got = top.select("person", "other", "n_common", "rank", "friends").collect()
+    assert {tuple(r)[:4] for r in got} == brute_force(edges, 4, leave_out_listed)
+    assert all(r.friends == sorted(lists[r.person] & lists[r.other]) for r in got)
+    # Once paired, people are shuffled a single time, for the ranks and the shared accounts alike.
+    ranked, _, _ = top._jdf.queryExecution().optimizedPlan().toString().partition("Join")
+    assert ranked.count("Repartition") == 1 and ranked.count("Aggregate") == 1
